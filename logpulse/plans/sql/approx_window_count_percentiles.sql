@@ -1,0 +1,18 @@
+-- Exact per-run window percentiles; the job's approximate values must lie near them.
+WITH cw AS (
+  SELECT run_id, window_start, max(window_end) AS window_end,
+         max(request_count) AS request_count,
+         coalesce(max(error_404s), 0) AS error_404s,
+         max(batch_id) AS last_batch_id,
+         count(DISTINCT batch_id) AS updates,
+         max(request_count) / 5.0::DOUBLE AS rate,
+         (max(request_count) > 15 OR max(request_count) / 5.0::DOUBLE > 3.0) AS is_spike,
+         coalesce(max(error_404s), 0) > 5 AS is_flood
+  FROM window_updates
+  GROUP BY run_id, window_start
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS windows,
+       quantile_disc(request_count, 0.5) AS p50,
+       quantile_disc(request_count, 0.9) AS p90,
+       quantile_disc(request_count, 0.99) AS p99
+FROM cw GROUP BY run_id
