@@ -36,11 +36,11 @@ t AS (
   SELECT *,
     CAST(try_strptime(coalesce(a.time, e.time), '%d/%b/%Y/%H/%M/%S') AS TIMESTAMP) AS ets,
     TRY_CAST(coalesce(a.status_code, e.status_code) AS INTEGER) AS st,
-    TRY_CAST(a.bytes_sent AS BIGINT) AS by
+    TRY_CAST(a.bytes_sent AS BIGINT) AS nbytes
   FROM f
 ),
 g AS (
-  SELECT *, (is_acc OR is_err) AND ets IS NOT NULL AND st IS NOT NULL AND (NOT is_acc OR by IS NOT NULL) AS good
+  SELECT *, (is_acc OR is_err) AND ets IS NOT NULL AND st IS NOT NULL AND (NOT is_acc OR nbytes IS NOT NULL) AS good
   FROM t
 ),
 parsed AS (
@@ -53,7 +53,7 @@ parsed AS (
     CASE WHEN good THEN coalesce(a.endpoint, e.endpoint) END AS endpoint,
     CASE WHEN good THEN a.protocol END AS protocol,
     CASE WHEN good THEN st END AS status_code,
-    CASE WHEN good THEN by END AS bytes_sent,
+    CASE WHEN good THEN nbytes END AS bytes_sent,
     CASE WHEN good THEN coalesce(a.referrer, e.referrer) END AS referrer,
     CASE WHEN good THEN coalesce(a.user_agent, e.user_agent) END AS user_agent,
     CASE WHEN good THEN e.error_type END AS error_type,
