@@ -45,6 +45,22 @@ def decode_records(records: DataFrame, *, keep_payload: bool = False) -> DataFra
     )
 
 
+# Joins the capture groups of one match into one string; lines that contain
+# it take a slower path that extracts each group on its own.
+GROUP_SEP = "\u0000"
+
+
+def _groups_in_one_pass(line, pattern: str, count: int):
+    """All capture groups of ``pattern`` from one regex evaluation.
+
+    The match is replaced by the groups joined with ``GROUP_SEP`` (led by one
+    separator), then split.  Returns (matched, parts) where parts[i] is group i.
+    """
+    replacement = GROUP_SEP + GROUP_SEP.join(f"${i}" for i in range(1, count + 1))
+    joined = F.regexp_replace(line, pattern + r"\n?", replacement)
+    return joined
+
+
 def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
     """Add typed log fields parsed from the text column ``line``.
 
@@ -52,24 +68,51 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
     ``bad_time``).  A line is ``access`` if it matches the access layout, else
     ``error`` if it matches the error layout, else ``malformed``; an unreadable
     time or number also makes it ``malformed``.  Fields a kind lacks are NULL.
+
+    Each layout's regular expression runs once per line: one replacement
+    emits all capture groups.  The finished row comes out of a generator, so
+    the optimizer cannot copy the expressions into later filters and run them
+    again.
     """
     base = df.columns
     text = F.col(line)
+    has_sep = F.coalesce(text.contains(GROUP_SEP), F.lit(False))
     staged = df.select(
         *base,
-        F.coalesce(text.rlike(L.ACCESS_LINE), F.lit(False)).alias("_acc"),
+        has_sep.alias("_slow"),
+        F.when(~has_sep, _groups_in_one_pass(text, L.ACCESS_LINE, len(L.ACCESS_GROUPS))).alias("_a"),
+    )
+    staged = staged.select(
+        *base, "_slow", "_a",
+        F.when(F.col("_slow"), text.rlike(L.ACCESS_LINE))
+        .otherwise(F.col("_a").startswith(GROUP_SEP)).alias("_acc0"),
     ).select(
-        *base, "_acc",
-        (~F.col("_acc") & F.coalesce(text.rlike(L.ERROR_LINE), F.lit(False))).alias("_err"),
+        *base, "_slow", F.split("_a", GROUP_SEP, -1).alias("_ap"),
+        F.coalesce(F.col("_acc0"), F.lit(False)).alias("_acc"),
     )
-    acc, err = F.col("_acc"), F.col("_err")
+    staged = staged.select(
+        *base, "_slow", "_ap", "_acc",
+        F.when(~F.col("_acc") & ~F.col("_slow"),
+               _groups_in_one_pass(text, L.ERROR_LINE, len(L.ERROR_GROUPS))).alias("_e"),
+    ).select(
+        *base, "_slow", "_ap", "_acc", F.split("_e", GROUP_SEP, -1).alias("_ep"),
+        F.coalesce(
+            ~F.col("_acc") & F.when(F.col("_slow"), text.rlike(L.ERROR_LINE))
+            .otherwise(F.col("_e").startswith(GROUP_SEP)),
+            F.lit(False),
+        ).alias("_err"),
+    )
+    acc, err, slow = F.col("_acc"), F.col("_err"), F.col("_slow")
+
+    def group(parts: str, groups: list[str], name: str, slow_value):
+        return F.when(slow, slow_value).otherwise(F.get(F.col(parts), groups.index(name) + 1))
 
     def field(name: str):
         out = None
         if name in L.ACCESS_GROUPS:
-            out = F.when(acc, L.access_field(text, name))
+            out = F.when(acc, group("_ap", L.ACCESS_GROUPS, name, L.access_field(text, name)))
         if name in L.ERROR_GROUPS:
-            e = L.error_field(text, name)
+            e = group("_ep", L.ERROR_GROUPS, name, L.error_field(text, name))
             out = out.when(err, e) if out is not None else F.when(err, e)
         return out.alias(f"_{name}")
 
@@ -92,8 +135,8 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
     def keep(c, name):
         return F.when(good, c).alias(name)
 
-    return typed.select(
-        *base,
+    row = F.struct(
+        *[F.col(c) for c in base],
         F.when(good & acc, F.lit("access")).when(good & err, F.lit("error"))
         .otherwise(F.lit("malformed")).alias("kind"),
         keep(F.col("_ip"), "ip"),
@@ -110,6 +153,7 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
         keep(F.col("_error_message"), "error_message"),
         F.when(~laid_out, F.lit("no_layout")).when(~readable, F.lit("bad_time")).alias("parse_failure"),
     )
+    return typed.select(F.inline(F.array(row)))
 
 
 PARSED_COLUMNS = [
@@ -119,6 +163,21 @@ PARSED_COLUMNS = [
 ]
 
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer splits than cores over all cores.
+
+    Parsing is CPU-bound, so a few large unsplittable files would leave most
+    cores idle.  Large inputs already have more splits than cores and pass
+    through untouched, so at scale this adds no shuffle.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def parse_records(records: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decode and parse topic records: one typed row per record.
 
@@ -128,8 +187,8 @@ def parse_records(records: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFra
     """
     keep_payload = "payload" in extra
     cols = ["kafka_partition", "kafka_offset", "broker_ts"] + (["payload"] if keep_payload else [])
-    decoded = decode_records(records.select(*cols, *([] if keep_payload else ["payload"])),
-                             keep_payload=keep_payload)
+    source = spread_for_parsing(records.select(*cols, *([] if keep_payload else ["payload"])))
+    decoded = decode_records(source, keep_payload=keep_payload)
     parsed = parse_lines(decoded)
     wanted = PARSED_COLUMNS + [c for c in extra if c not in PARSED_COLUMNS]
     return parsed.select(*wanted)

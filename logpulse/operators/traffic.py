@@ -172,7 +172,8 @@ def client_flood_offenders(parsed: DataFrame, max_errors: int = W.FLOOD_COUNT,
         F.sum("n").alias("not_found"),
         F.count_if(F.col("n") > max_errors).alias("flood_windows"),
     )
-    total = hits.select(F.count(F.lit(1))).scalar()
+    # Summed from the per-window counts, whose shuffle the main query reuses.
+    total = per_window.agg(F.sum("n")).scalar()
     return per_ip.select("ip", "not_found", (F.col("not_found") / total).alias("share"), "flood_windows")
 
 
@@ -188,7 +189,8 @@ def late_arrival_profile(parsed: DataFrame) -> DataFrame:
     """How long parsed lines take to reach the broker, bucketed, with shares."""
     lines = parsed.filter(F.col("kind").isin("access", "error"))
     counts = lines.groupBy(lag_bucket(lag_seconds()).alias("lag_bucket")).agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.select(F.count(F.lit(1))).scalar()
+    # At most six bucket rows remain, so one unpartitioned window is enough.
+    total = F.sum("lines").over(Window.partitionBy())
     return counts.select("lag_bucket", "lines", (F.col("lines") / total).alias("share"))
 
 
