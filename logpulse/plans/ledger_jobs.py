@@ -96,3 +96,10 @@ def approx_window_count_percentiles(spark: SparkSession, folder: str) -> DataFra
     """Approximate percentiles of window traffic per run, to tune thresholds."""
     return metrics.window_percentiles(_current(spark, folder))
 
+
+
+def learned_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose request or 404 counts stray from the learned time-of-day baseline."""
+    from logpulse.operators.anomalies import traffic_anomalies
+
+    return traffic_anomalies(_current(spark, folder))

@@ -113,3 +113,10 @@ def access_log_publisher(spark: SparkSession, folder: str) -> DataFrame:
     from logpulse.operators import publish
 
     return publish.log_lines_for_topic(_requests(spark, folder), _catalog(spark, folder))
+
+
+def client_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Client addresses clustered by behaviour into browsers, crawlers, tools and scanners."""
+    from logpulse.operators.clusters import client_clusters
+
+    return client_clusters(_requests(spark, folder))

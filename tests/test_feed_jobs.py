@@ -104,3 +104,12 @@ def test_made_up_edge_lines(spark):
     got = {r.line_no: r.reason for r in feed.classify_feed_lines(df).collect()}
     want = {i: reason(line)[0] for i, line in enumerate(lines)}
     assert got == want
+
+
+def test_feed_jobs_match_sql(spark, mid_dir, odd_dir):
+    from tests.compare import assert_same, duck, sql_text
+
+    for folder in (mid_dir, odd_dir):
+        con = duck(folder)
+        assert_same(J.feed_line_quarantine(spark, folder), con, sql_text("feed_line_quarantine"))
+        assert_same(J.dashboard_refresh(spark, folder), con, sql_text("dashboard_refresh"))
