@@ -151,66 +151,62 @@ def match_errors_to_access(parsed: DataFrame) -> DataFrame:
 def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Root and depth of every follow-up request, by pointer jumping.
 
-    Each request links to the stored request named by its ``follows_id``.
-    Every round composes each request's jump with the jump of the request it
-    reaches, doubling the distance covered, so a chain of length d resolves in
-    about log2(d) rounds of distributed joins.  A round that resolves nothing
-    new proves the rest lead into cycles; those get NULL results.  Each round's
+    Each request links to the stored request named by its ``follows_id``; a
+    request whose ``follows_id`` is NULL or names no stored request is a root.
+    Every round replaces each unfinished request's jump by its jump composed
+    with the jump of the request it reaches, doubling the distance covered, so
+    a chain of length d resolves in about log2(d) rounds of one join each.
+    Along a chain every distance occurs, so a round that finishes nothing new
+    proves the rest lead into cycles; those get NULL results.  Each round's
     table is checkpointed to the shared checkpoint folder to cut lineage.
     """
     checkpoint_root(requests.sparkSession)
     reqs = distinct_requests(requests, "follows_id", "status_code")
     nodes = reqs.select(
-        F.col("request_id").alias("id"),
-        "follows_id",
-        is_redirect(F.col("status_code")).alias("redirect"),
+        F.col("request_id").alias("id"), "follows_id", is_redirect(F.col("status_code")).alias("redirect"),
     )
     parents = nodes.select(F.col("id").alias("follows_id"), F.col("redirect").alias("parent_redirect"))
-    # One link per request whose follows_id names a stored request.
     linked = nodes.join(parents, "follows_id", "left")
-    # jump: from id, after `depth` links we stand at `target`; `done` when target is a root.
+    stored_parent = F.col("parent_redirect").isNotNull()
+    # target: where the jump from id lands; depth: links followed; done: target is a root.
     state = linked.select(
         "id",
-        F.when(F.col("parent_redirect").isNotNull(), F.col("follows_id")).alias("target"),
-        F.when(F.col("parent_redirect").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"),
+        F.when(stored_parent, F.col("follows_id")).otherwise(F.col("id")).alias("target"),
+        F.when(stored_parent, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
         F.coalesce(F.col("parent_redirect"), F.lit(True)).alias("all_redirects"),
+        (~stored_parent).alias("is_root"),
+        F.lit(False).alias("done"),
         F.col("follows_id").isNotNull().alias("is_followup"),
-        (F.col("follows_id").isNotNull() & F.col("parent_redirect").isNull()).alias("dangling"),
-    )
-    # A node with no stored parent is a root: its jump stays where it is.
-    state = state.select(
-        "id",
-        F.coalesce("target", "id").alias("target"),
-        "depth", "all_redirects", "is_followup", "dangling",
-        F.col("target").isNull().alias("is_root"),
+        (F.col("follows_id").isNotNull() & ~stored_parent).alias("dangling"),
     ).checkpoint()
-    roots = state.filter("is_root").select(F.col("id").alias("target"))
+    open_rows = F.col("done") | F.col("is_root")
     pending_before = None
     for _ in range(max_rounds):
-        done = state.join(roots.withColumn("at_root", F.lit(True)), "target", "left")
-        pending = done.filter(F.col("at_root").isNull()).count()
+        pending = state.filter(~open_rows).count()
         if pending == 0 or pending == pending_before:
             break
         pending_before = pending
         hop = state.select(
             F.col("id").alias("target"),
-            F.col("target").alias("next_target"),
-            F.col("depth").alias("next_depth"),
-            F.col("all_redirects").alias("next_redirects"),
+            F.col("target").alias("h_target"),
+            F.col("depth").alias("h_depth"),
+            F.col("all_redirects").alias("h_redirects"),
+            (F.col("is_root") | F.col("done")).alias("h_finishes"),
+            F.col("is_root").alias("h_root"),
         )
-        state = (
-            state.join(hop, "target", "left")
-            .select(
-                "id",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-                (F.col("all_redirects") & F.coalesce("next_redirects", F.lit(True))).alias("all_redirects"),
-                "is_followup", "dangling", "is_root",
-            )
-            .checkpoint()
+        finished = state.filter(open_rows)
+        moved = state.filter(~open_rows).join(hop, "target", "left").select(
+            "id",
+            F.when(F.col("h_root"), F.col("target")).otherwise(F.col("h_target")).alias("target"),
+            (F.col("depth") + F.when(F.col("h_root"), F.lit(0)).otherwise(F.col("h_depth"))).alias("depth"),
+            (F.col("all_redirects") & (F.col("h_root") | F.col("h_redirects"))).alias("all_redirects"),
+            "is_root",
+            F.col("h_finishes").alias("done"),
+            "is_followup", "dangling",
         )
-    final = state.join(roots.withColumn("at_root", F.lit(True)), "target", "left").filter("is_followup")
-    resolved = F.col("at_root").isNotNull()
+        state = finished.unionByName(moved).checkpoint()
+    final = state.filter("is_followup")
+    resolved = F.col("done")
     return final.select(
         F.col("id").alias("request_id"),
         F.when(F.col("dangling"), F.lit(None).cast("long")).when(resolved, F.col("target")).alias("root_id"),

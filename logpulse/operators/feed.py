@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions import windows as W
+from logpulse.operators.common import evaluate_once
 
 INTEGER_FIELDS = ["total_messages", "spikes_detected", "flood_404"]
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -63,14 +64,14 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
         .when(~F.coalesce(_is_integer(tt["seq"]), F.lit(False)), F.lit("no_seq"))
         .when(bad_type, F.lit("bad_type"))
     )
-    return typed.select(
+    return evaluate_once(typed.select(
         *feed.columns,
         reason.alias("reason"),
         F.try_variant_get(v, "$.seq", "bigint").alias("seq"),
         *[F.try_variant_get(v, f"$.{k}", "bigint").alias(k) for k in INTEGER_FIELDS],
         F.try_variant_get(v, "$.latest_rate", "double").alias("latest_rate"),
         F.try_variant_get(v, "$.latest_window", "string").alias("latest_window"),
-    )
+    ))
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:

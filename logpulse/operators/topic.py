@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions import loglines as L
 from logpulse.functions.payloads import JSON_SPACE_EDGES, JSON_STRING_LITERAL
+from logpulse.operators.common import evaluate_once
 
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
 
@@ -70,9 +71,8 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
     time or number also makes it ``malformed``.  Fields a kind lacks are NULL.
 
     Each layout's regular expression runs once per line: one replacement
-    emits all capture groups.  The finished row comes out of a generator, so
-    the optimizer cannot copy the expressions into later filters and run them
-    again.
+    emits all capture groups.  The finished row goes through
+    ``evaluate_once``, so later filters do not run the expressions again.
     """
     base = df.columns
     text = F.col(line)
@@ -135,7 +135,7 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
     def keep(c, name):
         return F.when(good, c).alias(name)
 
-    row = F.struct(
+    return evaluate_once(typed.select(
         *[F.col(c) for c in base],
         F.when(good & acc, F.lit("access")).when(good & err, F.lit("error"))
         .otherwise(F.lit("malformed")).alias("kind"),
@@ -152,8 +152,7 @@ def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
         keep(F.col("_error_type"), "error_type"),
         keep(F.col("_error_message"), "error_message"),
         F.when(~laid_out, F.lit("no_layout")).when(~readable, F.lit("bad_time")).alias("parse_failure"),
-    )
-    return typed.select(F.inline(F.array(row)))
+    ))
 
 
 PARSED_COLUMNS = [
@@ -168,14 +167,16 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
 
     Parsing is CPU-bound, so a few large unsplittable files would leave most
     cores idle.  Large inputs already have more splits than cores and pass
-    through untouched, so at scale this adds no shuffle.
+    through untouched, so at scale this adds no shuffle.  Rows are hashed on
+    their topic position, which spreads them evenly without the sort that a
+    round-robin repartition needs.
     """
     if records.isStreaming:
         return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores)
+    return records.repartition(cores, *TOPIC_KEY)
 
 
 def parse_records(records: DataFrame, *, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -81,7 +81,7 @@ def stream_error_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_table(spark, folder, "status_catalog")
     _run(enrichment.start_enrichment(_topic_stream(spark, folder), catalog, f"{root}/table",
                                      f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/table")
+    return enrichment.read_enriched(spark, f"{root}/table")
 
 
 def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,9 +81,15 @@ def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int
 
 def _window_batch_writer(ledger_path: str, report_path: str | None, measure: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, ledger_path, batch_id)
-        if report_path:
+        if not report_path:
+            write_batch(batch, ledger_path, batch_id)
+            return
+        batch.persist()  # written twice: keep the batch's windows instead of recomputing them
+        try:
+            write_batch(batch, ledger_path, batch_id)
             write_batch(monitor_report_lines(batch, measure), report_path, batch_id, fmt="text")
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -149,7 +155,8 @@ def current_monitor_windows(ledger: DataFrame, seconds: int = W.WINDOW_SECONDS)
 
 def _event_batch_writer(ledger_path: str, late_path: str, quarantine_path: str,
                         seconds: int, after_seconds: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(records: DataFrame, batch_id: int) -> None:
+        batch = T.parse_records(records, extra=("log_line", "payload", "decode_failure", "parse_failure"))
         batch.persist()
         try:
             lines = batch.filter(F.col("kind").isin("access", "error"))
@@ -181,7 +188,8 @@ def start_event_time_monitor(records: DataFrame, out_path: str, checkpoint: str,
                              name: str | None = None) -> StreamingQuery:
     """Start the event-time monitor: parse lines, count them by their own time.
 
-    Each micro-batch is decoded and parsed once and split three ways:
+    Each micro-batch is decoded and parsed once (spread over all cores when
+    the batch arrives in few partitions) and split three ways:
     in-time lines add their per-window counts to ``{out}/ledger``, lines that
     reached the broker more than ``late_after_seconds`` after their event time
     go to ``{out}/late``, unreadable records go to ``{out}/quarantine``.  The
@@ -189,8 +197,7 @@ def start_event_time_monitor(records: DataFrame, out_path: str, checkpoint: str,
     records are cut into batches.  The ledger holds each batch's additions;
     the current count of a window is their sum.
     """
-    parsed = T.parse_records(records, extra=("log_line", "payload", "decode_failure", "parse_failure"))
-    writer = parsed.writeStream.foreachBatch(
+    writer = records.writeStream.foreachBatch(
         _event_batch_writer(f"{out_path}/ledger", f"{out_path}/late", f"{out_path}/quarantine",
                             seconds, late_after_seconds)
     )
