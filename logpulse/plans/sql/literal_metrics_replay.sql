@@ -9,7 +9,7 @@ SELECT run_id,
        CAST(sum(request_count) AS BIGINT) AS total_messages,
        CAST(count_if(request_count > 15 OR request_count / 5.0::DOUBLE > 3.0) AS BIGINT) AS spikes_detected,
        arg_max(request_count / 5.0::DOUBLE, (written_at, batch_id, window_start)) AS latest_rate,
-       arg_max(strftime(window_start, '%H:%M:%S') || ' - ' || strftime(window_end, '%H:%M:%S'),
+       arg_max(strftime(timezone('UTC', window_start), '%H:%M:%S') || ' - ' || strftime(timezone('UTC', window_end), '%H:%M:%S'),
                (written_at, batch_id, window_start)) AS latest_window,
        CAST(count_if(error_404s IS NOT NULL AND error_404s > 0 AND (earlier IS NULL OR error_404s > earlier)) AS BIGINT) AS flood_404
 FROM r GROUP BY run_id

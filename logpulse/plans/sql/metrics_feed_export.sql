@@ -16,7 +16,7 @@ h AS (
          CAST(sum(request_count) OVER w AS BIGINT) AS total_messages,
          CAST(sum(CAST(is_spike AS INT)) OVER w AS BIGINT) AS spikes_detected,
          rate AS latest_rate,
-         strftime(window_start, '%H:%M:%S') || ' - ' || strftime(window_end, '%H:%M:%S') AS latest_window,
+         strftime(timezone('UTC', window_start), '%H:%M:%S') || ' - ' || strftime(timezone('UTC', window_end), '%H:%M:%S') AS latest_window,
          CAST(sum(CAST(error_404s > 0 AS INT)) OVER w AS BIGINT) AS flood_404
   FROM cw
   WINDOW w AS (PARTITION BY run_id ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

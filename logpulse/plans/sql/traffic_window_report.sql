@@ -12,8 +12,8 @@ WITH cw AS (
   GROUP BY run_id, window_start
 )
 SELECT run_id, window_start,
-       chr(10) || '----> Window ' || strftime(window_start, '%Y-%m-%d %H:%M:%S') || ' - '
-         || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10) || 'Total requests: ' || request_count
+       chr(10) || '----> Window ' || strftime(timezone('UTC', window_start), '%Y-%m-%d %H:%M:%S') || ' - '
+         || strftime(timezone('UTC', window_end), '%Y-%m-%d %H:%M:%S') || chr(10) || 'Total requests: ' || request_count
          || chr(10) || 'Rate: ' || printf('%.2f', rate) || ' msgs/sec' AS report,
        CASE WHEN is_spike THEN 'TRAFFIC SPIKE DETECTED — ' || request_count || ' requests ('
          || printf('%.2f', rate) || ' msg/sec)' END AS alert
