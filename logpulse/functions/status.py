@@ -18,9 +18,14 @@ def status_class(status: Column) -> Column:
 
 
 def is_failure(status: Column) -> Column:
-    """A failed request: status 400 to 599."""
-    return F.coalesce(status.between(400, 599), F.lit(False))
+    """A failed request: status 400 to 599 (NULL for a NULL status).
+
+    Kept as a plain range so that, used as a filter, it reaches the Parquet
+    scan as pushed-down bounds.
+    """
+    return status.between(400, 599)
 
 
 def is_redirect(status: Column) -> Column:
-    return F.coalesce(status.between(300, 399), F.lit(False))
+    """A redirect: status 300 to 399 (NULL for a NULL status)."""
+    return status.between(300, 399)

@@ -163,7 +163,8 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
     checkpoint_root(requests.sparkSession)
     reqs = distinct_requests(requests, "follows_id", "status_code")
     nodes = reqs.select(
-        F.col("request_id").alias("id"), "follows_id", is_redirect(F.col("status_code")).alias("redirect"),
+        F.col("request_id").alias("id"), "follows_id",
+        F.coalesce(is_redirect(F.col("status_code")), F.lit(False)).alias("redirect"),
     )
     parents = nodes.select(F.col("id").alias("follows_id"), F.col("redirect").alias("parent_redirect"))
     linked = nodes.join(parents, "follows_id", "left")

@@ -18,9 +18,15 @@ from logpulse.functions import windows as W
 
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per request_id, keeping ``columns`` (all when none are given)."""
+    """One row per request_id, keeping ``columns`` (all when none are given).
+
+    Copies agree on every column, so a plain ``distinct`` over the projected
+    columns (request_id among them) removes them.  It plans as a hash
+    aggregate on all kept columns, with no sort; ``dropDuplicates`` on the id
+    alone would have to sort every row to pick a ``first`` of each text column.
+    """
     df = requests.select("request_id", *[c for c in columns if c != "request_id"]) if columns else requests
-    return df.dropDuplicates(["request_id"])
+    return df.distinct()
 
 
 def duplicate_requests(requests: DataFrame) -> DataFrame:
