@@ -95,10 +95,10 @@ def match_errors_to_access(parsed: DataFrame) -> DataFrame:
 
     Candidates share every identity field; the one nearest in broker time wins,
     ties to the smaller (partition, offset).  This is an as-of join: both kinds
-    are merged per identity and scanned in broker-time order, once forward for
-    the last access line at or before each error line and once backward for the
-    first one after it.  No pairs are enumerated, so a burst of identical
-    requests costs linear time.
+    are merged per identity and scanned once in broker-time order, taking the
+    last access line at or before each error line and the first one after it.  No pairs are enumerated, so a burst of identical
+    requests costs linear time.  Access lines with the same identity and
+    broker time are first reduced to the one with the smallest position.
     """
     access = (
         parsed.filter(F.col("kind") == "access")
@@ -118,17 +118,14 @@ def match_errors_to_access(parsed: DataFrame) -> DataFrame:
         F.col("kafka_offset").alias("err_offset"),
     )
     both = access.unionByName(errors)
-    forward = Window.partitionBy(*REQUEST_IDENTITY).orderBy("broker_ts", "side", "err_partition", "err_offset")
-    backward = Window.partitionBy(*REQUEST_IDENTITY).orderBy(
-        F.col("broker_ts").desc(), F.col("side").asc(), "err_partition", "err_offset"
-    )
-    running = Window.unboundedPreceding, Window.currentRow
+    # One ordering serves both directions: the last access line so far, and
+    # the next access line after the current row.  Access lines sort before
+    # error lines at the same broker time, so an equal time counts as before.
+    order = Window.partitionBy(*REQUEST_IDENTITY).orderBy("broker_ts", "side", "err_partition", "err_offset")
     scanned = both.select(
         "*",
-        F.last("acc", ignorenulls=True).over(forward.rowsBetween(*running)).alias("before"),
-    ).select(
-        "*",
-        F.last("acc", ignorenulls=True).over(backward.rowsBetween(*running)).alias("after"),
+        F.last("acc", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("before"),
+        F.expr("lead(acc, 1) IGNORE NULLS").over(order).alias("after"),
     ).filter(F.col("side") == 1)
     gap_before = F.unix_micros("broker_ts") - F.unix_micros("before.ts")
     gap_after = F.unix_micros("after.ts") - F.unix_micros("broker_ts")
