@@ -93,3 +93,41 @@ def read_logs(
     if format == "text":
         return text_to_records(_reader(spark.read, "text", options).load(path), topic)
     return _reader(spark.read.schema(TOPIC_RECORDS), format, options).load(path)
+
+
+def to_log_lines(records: DataFrame) -> DataFrame:
+    """The payload cast to text, as a plain monitor reads it: ``log_line`` only.
+
+    The JSON string encoding is not undone (``operators.topic.decode_records``
+    does that); substring matching works on either form.
+    """
+    return records.select(F.col("payload").cast("string").alias("log_line"))
+
+
+def with_ingest_time(df: DataFrame, column: str = "ts") -> DataFrame:
+    """Stamp rows with processing time.  Every row of a micro-batch gets the
+    same value, so windows on it count arrivals per trigger, not event time."""
+    return df.withColumn(column, F.current_timestamp())
+
+
+def write_logs(lines: DataFrame, format: str = "kafka", path: str | None = None,
+               topic: str = DEFAULT_TOPIC, checkpoint: str | None = None, **options: str):
+    """Publish encoded payloads (column ``payload``) without a key.
+
+    Works on tables and on streams: a stream needs ``checkpoint`` and returns
+    its running query.  ``format="kafka"`` writes to ``topic``; any file format
+    writes to ``path``.
+    """
+    values = lines.select(F.col("payload").alias("value"))
+    writer = values.writeStream if lines.isStreaming else values.write
+    writer = writer.format(format)
+    if format == "kafka":
+        writer = writer.option("topic", topic)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if lines.isStreaming:
+        writer = writer.option("checkpointLocation", checkpoint)
+        return writer.start(path) if path else writer.start()
+    if format != "kafka":
+        writer = writer.mode("append")
+    return writer.save(path) if path else writer.save()

@@ -48,21 +48,24 @@ def start_query(stream_writer, checkpoint: str, trigger: str | None = "5 seconds
 
 
 def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int = W.WINDOW_SECONDS,
-                         watermark: str = "10 seconds", needle: str = traffic.NOT_FOUND_TEXT) -> DataFrame:
+                         watermark: str = "10 seconds", needle: str = traffic.NOT_FOUND_TEXT,
+                         time_col: str = "broker_ts") -> DataFrame:
     """Stateful ingest-time window counts of records and/or ``needle`` matches.
 
     ``measure`` is ``requests`` (all records), ``not_found`` (only records
     whose text contains ``needle``) or ``both`` in one aggregate, which reads
-    the topic once.  The watermark on broker time lets Spark drop the state of
-    windows that can no longer change.
+    the topic once.  Windows follow ``time_col``: the broker time by default,
+    or a processing-time stamp from ``sources.topic.with_ingest_time``.  The
+    watermark on it lets Spark drop the state of windows that can no longer
+    change.
     """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
     matches = traffic.contains_text(F.col("payload"), needle)
-    src = records.withWatermark("broker_ts", watermark)
+    src = records.withWatermark(time_col, watermark)
     if measure == "not_found":
         src = src.filter(matches)
-    window = F.window("broker_ts", f"{seconds} seconds").alias("window")
+    window = F.window(time_col, f"{seconds} seconds").alias("window")
     if measure == "both":
         counted = src.groupBy(window).agg(
             F.count(F.lit(1)).alias("request_count"), F.count_if(matches).alias("error_404s")
@@ -119,14 +122,14 @@ def start_window_monitor(records: DataFrame, ledger_path: str, checkpoint: str,
                          measure: str = "both", seconds: int = W.WINDOW_SECONDS,
                          watermark: str = "10 seconds", trigger: str = "5 seconds",
                          available_now: bool = False, report_path: str | None = None,
-                         name: str | None = None) -> StreamingQuery:
+                         name: str | None = None, time_col: str = "broker_ts") -> StreamingQuery:
     """Start the spike and/or 404 monitor on a stream of topic records.
 
     Every trigger emits the windows that changed, with cumulative counts
     (update mode), and writes them to ``{ledger_path}/batch_id=N``.  Report
     texts go to ``report_path`` when given.  Stop it with ``query.stop()``.
     """
-    counts = window_counts_stream(records, measure, seconds, watermark)
+    counts = window_counts_stream(records, measure, seconds, watermark, time_col=time_col)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         _window_batch_writer(ledger_path, report_path, measure)
     )

@@ -115,3 +115,19 @@ def test_quarantine_split_passes_the_rest_unchanged(spark, small_dir, scratch_di
     n_bad = spark.read.parquet(bad).count()
     assert n_bad == R.invalid_request_quarantine(spark, small_dir).count()
     assert spark.read.parquet(good).count() + n_bad == reqs.count()
+
+
+def test_text_topic_round_trip(spark, small_dir, scratch_dir):
+    from logpulse.operators.topic import decode_records
+    from logpulse.sources.topic import read_logs, to_log_lines, write_logs
+
+    path = os.path.join(scratch_dir, "topic-text")
+    published = R.access_log_publisher(spark, small_dir)
+    encoded = published.select(F.col("payload").cast("string").alias("value"))
+    encoded.write.text(path)
+    records = read_logs(spark, "text", path)
+    assert _rows(decode_records(records).select("log_line")) == _rows(published.select("log_line"))
+    assert to_log_lines(records).filter(F.col("log_line").startswith('"')).count() == published.count()
+    out = os.path.join(scratch_dir, "topic-out")
+    write_logs(published, format="parquet", path=out)
+    assert spark.read.parquet(out).count() == published.count()
