@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space allowed around a value: space, tab, line feed, carriage return.
-JSON_SPACE_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+JSON_SPACE = " \t\n\r"
 
 # One JSON string literal and nothing else: unescaped characters other than
 # quote, backslash and control characters, or one of the JSON escapes.  Written
@@ -22,7 +22,8 @@ def payload_text(payload: Column) -> Column:
 
 
 def trimmed_json(payload: Column) -> Column:
-    return F.regexp_replace(payload_text(payload), JSON_SPACE_EDGES, "")
+    """The payload text without JSON white space around it."""
+    return F.trim(payload_text(payload), F.lit(JSON_SPACE))
 
 
 def is_json_string(payload: Column) -> Column:

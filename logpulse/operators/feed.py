@@ -42,7 +42,7 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
 
     Reasons, first that applies: blank, not_json, not_object, no_seq, bad_type.
     """
-    trimmed = F.regexp_replace(F.col("line"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    trimmed = F.trim(F.col("line"), F.lit(" \t\r\n"))
     staged = feed.select("*", trimmed.alias("_text")).select(
         "*", F.try_parse_json("_text").alias("_v")
     ).select("*", F.schema_of_variant("_v").alias("_type"))

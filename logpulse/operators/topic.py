@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions import loglines as L
-from logpulse.functions.payloads import JSON_SPACE_EDGES, JSON_STRING_LITERAL
+from logpulse.functions.payloads import JSON_SPACE, JSON_STRING_LITERAL
 from logpulse.operators.common import evaluate_once
 
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
@@ -29,7 +29,7 @@ def decode_records(records: DataFrame, *, keep_payload: bool = False) -> DataFra
         *base,
         F.col("payload").isNull().alias("_null"),
         F.coalesce(F.is_valid_utf8(F.col("payload").cast("string")), F.lit(False)).alias("_utf8"),
-        F.regexp_replace(F.col("payload").cast("string"), JSON_SPACE_EDGES, "").alias("_trimmed"),
+        F.trim(F.col("payload").cast("string"), F.lit(JSON_SPACE)).alias("_trimmed"),
     )
     staged = staged.select(
         *base, "_null", "_utf8", "_trimmed",
