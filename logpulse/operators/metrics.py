@@ -93,3 +93,19 @@ def window_percentiles(windows: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy:
     pct = F.percentile_approx("request_count", list(quantiles), accuracy)
     agg = windows.groupBy("run_id").agg(F.count(F.lit(1)).alias("windows"), pct.alias("_p"))
     return agg.select("run_id", "windows", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def fleet_snapshot(windows: DataFrame) -> DataFrame:
+    """One snapshot over all windows given, as a monitor starts it.
+
+    An aggregate without grouping always returns one row, so empty input
+    gives the initial snapshot ``0, 0, 0.0, '', 0``.
+    """
+    label = W.clock_range(F.col("window_start"), F.col("window_end"))
+    return windows.agg(
+        F.coalesce(F.sum("request_count"), F.lit(0)).cast("long").alias("total_messages"),
+        F.count_if("is_spike").alias("spikes_detected"),
+        F.coalesce(F.max_by("rate", "window_start"), F.lit(0.0)).alias("latest_rate"),
+        F.coalesce(F.max_by(label, "window_start"), F.lit("")).alias("latest_window"),
+        F.count_if(F.col("error_404s") > 0).alias("flood_404"),
+    )

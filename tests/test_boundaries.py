@@ -116,3 +116,11 @@ def test_parsing_inverts_rendering(spark, ip, user, method, endpoint, status, si
     assert parsed.kind == "access"
     assert (parsed.ip, parsed.user_name, parsed.event_ts, parsed.method, parsed.endpoint) == (ip, user, ts, method, endpoint)
     assert (parsed.status_code, parsed.bytes_sent, parsed.referrer, parsed.user_agent) == (status, size, referrer, agent)
+
+
+def test_fleet_snapshot_starts_at_zero(spark):
+    empty = ledger.current_windows(_ledger(spark, []).limit(0))
+    row = metrics.fleet_snapshot(empty).collect()
+    assert [tuple(r) for r in row] == [(0, 0, 0.0, "", 0)]
+    full = ledger.current_windows(_ledger(spark, [(0, 0, 16, 6), (1, 5, 2, 0)]))
+    assert tuple(metrics.fleet_snapshot(full).collect()[0]) == (18, 1, 0.4, "00:00:05 - 00:00:10", 1)
