@@ -137,3 +137,42 @@ def literal_metrics(ledger: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataF
         F.max_by(W.clock_range(F.col("window_start"), F.col("window_end")), order).alias("latest_window"),
         F.count_if(rose).alias("flood_404"),
     )
+
+
+def restart_audit(ledger: DataFrame) -> DataFrame:
+    """Per run: batches written more than once, and how many extra writes.
+
+    A batch written again after a restart carries a later ``written_at``; a
+    batch stored twice repeats its rows.  Both are harmless to the upserted
+    ledger but show how often a monitor restarted or retried.
+    """
+    writes = ledger.groupBy("run_id", "batch_id").agg(
+        F.count_distinct("written_at").alias("writes"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("window_start").alias("windows"),
+    )
+    return writes.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(F.col("writes") > 1).alias("rewritten_batches"),
+        F.sum(F.col("writes") - 1).alias("extra_writes"),
+        F.count_if(F.col("rows") > F.col("writes") * F.col("windows")).alias("repeated_batches"),
+    )
+
+
+def window_final_latency(ledger: DataFrame) -> DataFrame:
+    """Per window: seconds from its end to the first write of its final count.
+
+    Long latencies mean windows keep changing well after they close: late
+    arrivals, or a trigger too slow for the watermark.
+    """
+    final = ledger.groupBy("run_id", "window_start").agg(
+        F.max("window_end").alias("window_end"),
+        F.max("request_count").alias("request_count"),
+        F.min_by("written_at", F.struct(-F.col("request_count"), F.col("written_at"))).alias("final_written_at"),
+        F.min("written_at").alias("first_written_at"),
+    )
+    return final.select(
+        "run_id", "window_start", "request_count",
+        ((F.unix_micros("first_written_at") - F.unix_micros("window_end")) / 1_000_000.0).alias("first_latency_seconds"),
+        ((F.unix_micros("final_written_at") - F.unix_micros("window_end")) / 1_000_000.0).alias("final_latency_seconds"),
+    )

@@ -103,3 +103,13 @@ def learned_traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from logpulse.operators.anomalies import traffic_anomalies
 
     return traffic_anomalies(_current(spark, folder))
+
+
+def monitor_restart_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: batches rewritten after restarts and batches stored twice."""
+    return ledger.restart_audit(_ledger(spark, folder))
+
+
+def window_update_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window: seconds from its end to the first and to the final write."""
+    return ledger.window_final_latency(_ledger(spark, folder))

@@ -22,6 +22,8 @@ EXACT = [
     "updates_per_batch",
     "literal_metrics_replay",
     "ledger_batch_gaps",
+    "monitor_restart_audit",
+    "window_update_latency",
 ]
 
 
