@@ -62,11 +62,13 @@ def append_feed_lines(lines: DataFrame, path: str) -> int:
     """Append feed lines (run_id, seq, line) to JSON-lines folders, one per run.
 
     Lines already stored for the same (run, seq) are skipped, so a rerun adds
-    nothing twice.  Returns the number of lines appended.
+    nothing twice.  Only the folders of runs being appended are read back.
+    Returns the number of lines appended.
     """
     new = lines.select("run_id", "seq", "line")
     if path_exists(lines.sparkSession, path):
-        stored = lines.sparkSession.read.text(path).select(
+        runs = new.select("run_id").distinct()
+        stored = lines.sparkSession.read.text(path).join(runs, "run_id", "left_semi").select(
             F.col("run_id").cast("long").alias("run_id"),
             F.get_json_object("value", "$.seq").cast("long").alias("seq"),
         )

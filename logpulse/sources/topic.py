@@ -32,11 +32,12 @@ def text_to_records(df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Turn text-file lines into topic records, each line its own payload.
 
     Text files carry no broker time or offsets: the file's modification time
-    stands in for the broker time, and the offset is the position of the line
-    within the read.
+    stands in for the broker time, a hash of the file name for the partition,
+    and an id unique within the read for the offset.  A stream reads each file
+    whole in one batch, so positions never repeat across batches.
     """
     return df.select(
-        F.lit(0).alias("kafka_partition"),
+        F.pmod(F.xxhash64(F.col("_metadata.file_path")), F.lit(2**31 - 1)).cast("int").alias("kafka_partition"),
         F.monotonically_increasing_id().alias("kafka_offset"),
         F.col("_metadata.file_modification_time").alias("broker_ts"),
         F.lit(topic).alias("topic_name"),
