@@ -74,15 +74,6 @@ METRIC_FEED = _schema(
     ("line", StringType()),
 )
 
-# A monitor's window ledger as its stream writes it: one folder per batch id.
-MONITOR_LEDGER = _schema(
-    ("window_start", TimestampType()),
-    ("window_end", TimestampType()),
-    ("request_count", LongType()),
-    ("error_404s", LongType()),
-    ("batch_id", LongType()),
-)
-
 # Parsed log line: access and error layouts share one row shape.
 PARSED_LINE_FIELDS = [
     ("kind", StringType()),
@@ -116,7 +107,6 @@ __all__ = [
     "STATUS_CATALOG",
     "WINDOW_UPDATES",
     "METRIC_FEED",
-    "MONITOR_LEDGER",
     "PARSED_LINE_FIELDS",
     "SNAPSHOT",
 ]

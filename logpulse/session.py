@@ -47,15 +47,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/logpulse/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
