@@ -27,14 +27,16 @@ def upsert_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger as idempotent per-batch writes leave it.
 
     Of each (run_id, batch_id) only the latest write survives; identical rows
-    of that write count once.  A batch holds one row per window changed by one
-    trigger, so each group is small.  Applying it twice changes nothing.
+    of that write count once.  Applying it twice changes nothing.  The latest
+    write time per batch comes from a partially aggregated group-by and is
+    applied with a semi join, so even a backlog replayed as one huge batch is
+    never gathered into a single task (adaptive execution broadcasts the small
+    side or splits a skewed partition).
     """
-    latest = F.max("written_at").over(Window.partitionBy("run_id", "batch_id"))
-    kept = ledger.select(*LEDGER_COLUMNS).withColumn("_latest", latest).filter(
-        F.col("written_at") == F.col("_latest")
-    )
-    return kept.drop("_latest").dropDuplicates(["run_id", "batch_id", "window_start"])
+    rows = ledger.select(*LEDGER_COLUMNS)
+    latest = rows.groupBy("run_id", "batch_id").agg(F.max("written_at").alias("written_at"))
+    kept = rows.join(latest, ["run_id", "batch_id", "written_at"], "left_semi")
+    return kept.dropDuplicates(["run_id", "batch_id", "window_start"])
 
 
 def current_windows(ledger: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataFrame:
