@@ -96,3 +96,44 @@ def test_event_time_side_outputs(spark, mid_dir):
     n_late = con.execute("SELECT count(*) FROM (" + sql_text("late_line_quarantine") + ")").fetchall()[0][0]
     n_bad = con.execute("SELECT count(*) FROM (" + sql_text("malformed_line_quarantine") + ")").fetchall()[0][0]
     assert late.count() == n_late and quarantined.count() == n_bad
+
+
+def test_service_runs_until_stopped(spark, small_dir, scratch_dir):
+    import threading
+
+    from logpulse.streaming.service import run_monitor
+
+    stream = stream_table(spark, small_dir, "log_messages", TOPIC_RECORDS)
+    ledger = os.path.join(scratch_dir, "svc-ledger")
+    stop = threading.Event()
+    timer = threading.Timer(20.0, stop.set)
+    timer.start()
+    try:
+        query = run_monitor(stream, ledger, os.path.join(scratch_dir, "svc-ckpt"), trigger="1 second",
+                            stop=stop, poll_seconds=0.5)
+    finally:
+        timer.cancel()
+    assert not query.isActive
+    got = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
+    assert got.agg(F.sum("request_count")).first()[0] == read_table(spark, small_dir, "log_messages").count()
+
+
+def test_event_time_restart_keeps_totals(spark, small_dir, scratch_dir):
+    parts = os.path.join(scratch_dir, "eparts")
+    _split_topic(spark, small_dir, parts)
+    live = os.path.join(scratch_dir, "elive")
+    os.makedirs(live)
+    out, ckpt = os.path.join(scratch_dir, "eout"), os.path.join(scratch_dir, "eckpt")
+
+    def run():
+        stream = stream_table(spark, live, "log_messages", TOPIC_RECORDS)
+        monitor.start_event_time_monitor(stream, out, ckpt, available_now=True).awaitTermination()
+
+    _stage(os.path.join(parts, "part1"), "a", live)
+    run()
+    _stage(os.path.join(parts, "part2"), "b", live)
+    run()
+    run()
+    got = monitor.current_event_windows(spark, out)
+    want = J.event_time_traffic_monitor(spark, small_dir)
+    assert sorted(got.collect()) == sorted(want.collect())
