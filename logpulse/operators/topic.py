@@ -54,12 +54,13 @@ GROUP_SEP = "\u0000"
 def _groups_in_one_pass(line, pattern: str, count: int):
     """All capture groups of ``pattern`` from one regex evaluation.
 
-    The match is replaced by the groups joined with ``GROUP_SEP`` (led by one
-    separator), then split.  Returns (matched, parts) where parts[i] is group i.
+    A matching line comes back as its groups, each led by ``GROUP_SEP``, so
+    splitting it gives the groups at positions 1 to ``count``.  A line that
+    does not match comes back unchanged.  The pattern's ``$`` may stop before
+    a final line feed; ``\n?`` takes that too, so the whole line is replaced.
     """
     replacement = GROUP_SEP + GROUP_SEP.join(f"${i}" for i in range(1, count + 1))
-    joined = F.regexp_replace(line, pattern + r"\n?", replacement)
-    return joined
+    return F.regexp_replace(line, pattern + r"\n?", replacement)
 
 
 def parse_lines(df: DataFrame, line: str = "log_line") -> DataFrame:
