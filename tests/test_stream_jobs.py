@@ -137,3 +137,36 @@ def test_event_time_restart_keeps_totals(spark, small_dir, scratch_dir):
     got = monitor.current_event_windows(spark, out)
     want = J.event_time_traffic_monitor(spark, small_dir)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
+    import datetime as dt
+
+    from logpulse.streaming.ledger import read_batches
+
+    t0 = dt.datetime(2024, 1, 1)
+    batches = [[0, 1, 4], [2, 5], [30], [31], [3, 26]]
+    live = os.path.join(scratch_dir, "scripted")
+    os.makedirs(live)
+    offset = 0
+    for i, seconds in enumerate(batches):
+        # Records made up for this test: only their broker times matter.
+        rows = [(0, offset + k, t0 + dt.timedelta(seconds=s), "t", None, b'"x"') for k, s in enumerate(seconds)]
+        offset += len(rows)
+        tmp = os.path.join(scratch_dir, f"tmp{i}")
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(tmp)
+        for f in os.listdir(tmp):
+            if f.endswith(".parquet"):
+                target = os.path.join(live, f"log_messages-{i}.parquet")
+                shutil.copy(os.path.join(tmp, f), target)
+                os.utime(target, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    ledger, ckpt = os.path.join(scratch_dir, "s-ledger"), os.path.join(scratch_dir, "s-ckpt")
+    stream = stream_table(spark, live, "log_messages", TOPIC_RECORDS, maxFilesPerTrigger="1")
+    monitor.start_window_monitor(stream, ledger, ckpt, available_now=True).awaitTermination()
+    stored = read_batches(spark, ledger, monitor.WINDOW_LEDGER)
+    updates = sorted((r.batch_id, int((r.window_start - t0).total_seconds()), r.request_count)
+                     for r in stored.collect())
+    assert updates == [(0, 0, 3), (1, 0, 4), (1, 5, 1), (2, 30, 1), (3, 30, 2), (4, 25, 1)]
+    current = monitor.current_monitor_windows(stored)
+    assert current.agg(F.sum("request_count")).first()[0] == 8
+    assert stored.agg(F.sum("request_count")).first()[0] == 12
