@@ -9,7 +9,7 @@ so every key below includes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions import windows as W
@@ -90,7 +90,7 @@ def batch_gaps(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_max_404(df: DataFrame) -> F.Column:
+def _earlier_max_404(df: DataFrame) -> Column:
     """Largest non-NULL error_404s of the same window in strictly earlier batches."""
     w = (
         Window.partitionBy("run_id", "window_start")

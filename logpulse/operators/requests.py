@@ -2,15 +2,15 @@
 
 A request stored more than once is the same request: rows that share a
 ``request_id`` are identical copies.  Every job therefore filters and projects
-first and then drops copies on ``request_id`` alone, so the one shuffle that
-removes copies carries only the columns the job needs and is never skewed (ids
-are unique).  Later aggregates run map-side partial aggregation, so a hot
+first and then drops copies with a ``distinct`` over the projected columns
+(``request_id`` among them), so the one shuffle that removes copies carries
+only the columns the job needs and is never skewed (ids are unique).  Later aggregates run map-side partial aggregation, so a hot
 client address or endpoint never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.status import is_failure, status_class
@@ -38,7 +38,7 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def hour_start(ts) -> F.Column:
+def hour_start(ts) -> Column:
     return F.date_trunc("hour", ts)
 
 
@@ -92,7 +92,7 @@ def named_user_activity(requests: DataFrame) -> DataFrame:
 SIZE_BANDS = [("small", 0, 10_000), ("medium", 10_000, 500_000), ("large", 500_000, None)]
 
 
-def size_band(bytes_sent) -> F.Column:
+def size_band(bytes_sent) -> Column:
     out = F.when(bytes_sent < 0, F.lit("invalid"))
     for name, low, high in SIZE_BANDS:
         cond = bytes_sent >= low if high is None else (bytes_sent >= low) & (bytes_sent < high)
@@ -108,7 +108,7 @@ def response_size_bands(requests: DataFrame) -> DataFrame:
     )
 
 
-def referrer_host(referrer) -> F.Column:
+def referrer_host(referrer) -> Column:
     """Host of a referring URL: after the first ``://`` up to ``/``, ``?``, ``#``; lower case."""
     return F.when(
         F.instr(referrer, "://") > 0,
@@ -193,9 +193,13 @@ def request_window_flags(requests: DataFrame, seconds: int = W.WINDOW_SECONDS) -
     )
 
 
-# Rules a stored request must meet to render and parse back as a log line,
-# checked in this order.
-def invalid_request_reason(df: DataFrame) -> F.Column:
+def invalid_request_reason() -> Column:
+    """The first rule a stored request breaks, or NULL.
+
+    A request must meet these rules, checked in this order, to render and
+    parse back as an access line: missing_field, bad_method, bad_endpoint,
+    bad_status, bad_bytes.
+    """
     return (
         F.when(
             F.col("user_name").isNull() | F.col("referrer").isNull() | F.col("user_agent").isNull(),
@@ -215,7 +219,7 @@ def invalid_request_reason(df: DataFrame) -> F.Column:
 def split_invalid_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid requests unchanged, quarantined request ids with the first broken rule)."""
     reqs = distinct_requests(requests)
-    flagged = reqs.withColumn("reason", invalid_request_reason(reqs))
+    flagged = reqs.withColumn("reason", invalid_request_reason())
     good = flagged.filter(F.col("reason").isNull()).drop("reason")
     bad = flagged.filter(F.col("reason").isNotNull()).select("request_id", "reason")
     return good, bad

@@ -6,7 +6,7 @@ a parsed line.  Windows are epoch-aligned tumbling windows ``[start, end)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions import windows as W
@@ -48,12 +48,12 @@ def window_flags(counts: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataFram
     )
 
 
-def lag_seconds() -> F.Column:
+def lag_seconds() -> Column:
     """Broker time minus event time, in seconds with fractions."""
     return (F.unix_micros("broker_ts") - F.unix_micros("event_ts")) / 1_000_000.0
 
 
-def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> F.Column:
+def is_late(after_seconds: int = LATE_AFTER_SECONDS) -> Column:
     """The line reached the broker more than ``after_seconds`` after its event time."""
     return (F.unix_micros("broker_ts") - F.unix_micros("event_ts")) > after_seconds * 1_000_000
 
@@ -179,7 +179,7 @@ def client_flood_offenders(parsed: DataFrame, max_errors: int = W.FLOOD_COUNT,
 
 # Arrival-lag buckets, in seconds of broker time after event time:
 # early < 0 <= 0-1s < 1 <= 1-10s <= 10 < 10s-1m <= 60 < 1m-10m <= 600 < 10m+.
-def lag_bucket(lag) -> F.Column:
+def lag_bucket(lag) -> Column:
     out = F.when(lag < 0, F.lit("early")).when(lag < 1, F.lit("0-1s")).when(lag <= 10, F.lit("1-10s"))
     out = out.when(lag <= 60, F.lit("10s-1m")).when(lag <= 600, F.lit("1m-10m"))
     return out.otherwise(F.lit("10m+"))

@@ -7,7 +7,7 @@ rest of the table alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.session import checkpoint_root, path_exists
@@ -119,7 +119,7 @@ def publish_payloads(payloads: DataFrame, format: str = "kafka", path: str | Non
         values.write.mode("overwrite").format(format).save(path)
 
 
-def split_write(df: DataFrame, good_path: str, bad_path: str, is_bad: F.Column,
+def split_write(df: DataFrame, good_path: str, bad_path: str, is_bad: Column,
                 bad_columns: list[str]) -> None:
     """Write rows failing a check to a quarantine table and the rest on unchanged."""
     marked = df.withColumn("_bad", is_bad).checkpoint()

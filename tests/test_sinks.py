@@ -110,7 +110,7 @@ def test_quarantine_split_passes_the_rest_unchanged(spark, small_dir, scratch_di
 
     reqs = distinct_requests(read_table(spark, small_dir, "access_requests"))
     good, bad = os.path.join(scratch_dir, "good"), os.path.join(scratch_dir, "bad")
-    W.split_write(reqs.withColumn("reason", invalid_request_reason(reqs)), good, bad,
+    W.split_write(reqs.withColumn("reason", invalid_request_reason()), good, bad,
                   F.col("reason").isNotNull(), ["request_id", "reason"])
     n_bad = spark.read.parquet(bad).count()
     assert n_bad == R.invalid_request_quarantine(spark, small_dir).count()
