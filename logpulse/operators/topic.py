@@ -23,22 +23,33 @@ def decode_records(records: DataFrame, *, keep_payload: bool = False) -> DataFra
     A payload decodes when it is valid UTF-8 holding exactly one JSON string
     literal, JSON white space around it allowed.  ``decode_failure`` is
     ``null_payload``, ``not_utf8`` or ``not_json_string`` otherwise.
+
+    Most payloads are the canonical encoding of their line, so re-encoding
+    the decoded line and comparing proves them valid cheaply; only the rest
+    (other escapes, or not a string at all) go through the full grammar check.
     """
     base = [c for c in records.columns if c != "payload" or keep_payload]
+    text = F.col("payload").cast("string")
     staged = records.select(
         *base,
         F.col("payload").isNull().alias("_null"),
-        F.coalesce(F.is_valid_utf8(F.col("payload").cast("string")), F.lit(False)).alias("_utf8"),
-        F.trim(F.col("payload").cast("string"), F.lit(JSON_SPACE)).alias("_trimmed"),
+        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
+        F.trim(text, F.lit(JSON_SPACE)).alias("_trimmed"),
     )
     staged = staged.select(
         *base, "_null", "_utf8", "_trimmed",
-        (F.col("_utf8") & F.coalesce(F.col("_trimmed").rlike(JSON_STRING_LITERAL), F.lit(False))).alias("decoded"),
+        F.when(F.col("_utf8"), F.get_json_object("_trimmed", "$")).alias("_value"),
+    )
+    canonical = F.to_json(F.array("_value")) == F.concat(F.lit("["), F.col("_trimmed"), F.lit("]"))
+    grammar = F.col("_trimmed").rlike(JSON_STRING_LITERAL)
+    staged = staged.select(
+        *base, "_null", "_utf8", "_value",
+        (F.col("_utf8") & (F.coalesce(canonical, F.lit(False)) | F.coalesce(grammar, F.lit(False)))).alias("decoded"),
     )
     return staged.select(
         *base,
         "decoded",
-        F.when(F.col("decoded"), F.get_json_object("_trimmed", "$")).alias("log_line"),
+        F.when(F.col("decoded"), F.col("_value")).alias("log_line"),
         F.when(F.col("_null"), F.lit("null_payload"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
         .when(~F.col("decoded"), F.lit("not_json_string"))
