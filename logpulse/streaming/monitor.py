@@ -215,3 +215,20 @@ def current_event_windows(spark: SparkSession, out_path: str, seconds: int = W.W
         F.sum("not_found_requests").alias("not_found_requests"),
     )
     return traffic.event_flags(counts, seconds)
+
+
+def start_report_view(records: DataFrame, checkpoint: str, *, measure: str = "both",
+                      seconds: int = W.WINDOW_SECONDS, watermark: str = "10 seconds",
+                      trigger: str = "5 seconds", sink: str = "console",
+                      available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Print the report and alert texts of changed windows on every trigger.
+
+    A live view for operators: ``sink="console"`` prints to the driver log,
+    ``sink="memory"`` keeps the texts in table ``name`` for inspection.
+    """
+    counts = window_counts_stream(records, measure, seconds, watermark)
+    texts = monitor_report_lines(counts, measure)
+    writer = texts.writeStream.outputMode("update").format(sink)
+    if sink == "console":
+        writer = writer.option("truncate", "false")
+    return start_query(writer, checkpoint, trigger, available_now, name)

@@ -170,3 +170,15 @@ def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
     current = monitor.current_monitor_windows(stored)
     assert current.agg(F.sum("request_count")).first()[0] == 8
     assert stored.agg(F.sum("request_count")).first()[0] == 12
+
+
+def test_report_view_prints_every_window(spark, small_dir, scratch_dir):
+    stream = stream_table(spark, small_dir, "log_messages", TOPIC_RECORDS)
+    q = monitor.start_report_view(stream, os.path.join(scratch_dir, "view-ckpt"), sink="memory",
+                                  available_now=True, name="report_view")
+    q.awaitTermination()
+    texts = [r.value for r in spark.table("report_view").collect()]
+    windows = J.combined_traffic_monitor(spark, small_dir).collect()
+    assert sum(t.startswith("\n----> Window ") for t in texts) == len(windows)
+    assert sum("TRAFFIC SPIKE DETECTED" in t for t in texts) == sum(w.is_spike for w in windows)
+    assert sum(t.startswith("404 errors in this batch: ") for t in texts) == len(windows)
