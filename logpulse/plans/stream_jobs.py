@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.schemas import METRIC_FEED, TOPIC_RECORDS
 from logpulse.session import job_dir, use_utc
+from logpulse.sinks.writers import write_table
 from logpulse.sources import read_table, stream_table
 from logpulse.streaming import dashboard, dedup, enrichment, monitor
 
@@ -72,7 +73,8 @@ def deduplicated_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "deduplicated_log_lines")
     _run(dedup.start_dedup(_topic_stream(spark, folder), f"{root}/ledger", f"{root}/checkpoint",
                            available_now=True))
-    return dedup.kept_records(spark, f"{root}/ledger")
+    write_table(dedup.kept_records(spark, f"{root}/ledger"), f"{root}/kept")
+    return spark.read.parquet(f"{root}/kept")
 
 
 def stream_error_enrichment(spark: SparkSession, folder: str) -> DataFrame:

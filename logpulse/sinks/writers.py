@@ -30,11 +30,16 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     write_table(ledger, path, ["run_id", "batch_id"])
 
 
-def compact_windows(windows: DataFrame, path: str) -> None:
+def compact_windows(windows: DataFrame, path: str, closed_before=None) -> None:
     """Store current windows in a table partitioned by UTC date of the window.
 
-    Rewriting a day replaces it whole, so compaction can rerun as windows close.
+    With ``closed_before`` (a timestamp, typically the newest broker time
+    minus the watermark delay), only windows that ended by then are written:
+    they can no longer change.  Rewriting a day replaces it whole, so
+    compaction can rerun as windows close.
     """
+    if closed_before is not None:
+        windows = windows.filter(F.col("window_end") <= F.lit(closed_before))
     write_table(windows.withColumn("log_date", F.to_date("window_start")), path, ["log_date"])
 
 

@@ -131,3 +131,25 @@ def test_text_topic_round_trip(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "topic-out")
     write_logs(published, format="parquet", path=out)
     assert spark.read.parquet(out).count() == published.count()
+
+
+def test_parsed_log_upsert_keeps_one_row_per_position(spark, small_dir, scratch_dir):
+    from logpulse.plans import topic_jobs as T
+
+    path = os.path.join(scratch_dir, "parsed")
+    rows = T.parsed_log_merge(spark, small_dir)
+    W.upsert(rows.filter(F.col("kafka_partition") < 4), path, ["kafka_partition", "kafka_offset"], "log_date")
+    W.upsert(rows, path, ["kafka_partition", "kafka_offset"], "log_date")
+    W.upsert(rows, path, ["kafka_partition", "kafka_offset"], "log_date")
+    stored = spark.read.parquet(path).select(*rows.columns)
+    assert _rows(stored) == _rows(rows)
+    assert any(d.startswith("log_date=") for d in os.listdir(path))
+
+
+def test_compaction_keeps_only_closed_windows(spark, small_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "closed")
+    cw = L.current_window_counts(spark, small_dir)
+    cutoff = cw.agg(F.percentile_approx("window_end", 0.5)).first()[0]
+    W.compact_windows(cw, path, closed_before=cutoff)
+    stored = spark.read.parquet(path)
+    assert stored.count() == cw.filter(F.col("window_end") <= F.lit(cutoff)).count() > 0
