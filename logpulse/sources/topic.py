@@ -32,13 +32,17 @@ def text_to_records(df: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Turn text-file lines into topic records, each line its own payload.
 
     Text files carry no broker time or offsets: the file's modification time
-    stands in for the broker time, a hash of the file name for the partition,
-    and an id unique within the read for the offset.  A stream reads each file
-    whole in one batch, so positions never repeat across batches.
+    stands in for the broker time and a hash of the file name for the
+    partition.  A table read numbers lines with an id unique within the read;
+    a stream, which cannot, uses a hash of file and line, stable across
+    retries (identical lines of one file then share a position, which
+    counting does not mind).
     """
+    path = F.col("_metadata.file_path")
+    offset = F.xxhash64(path, F.col("value")) if df.isStreaming else F.monotonically_increasing_id()
     return df.select(
-        F.pmod(F.xxhash64(F.col("_metadata.file_path")), F.lit(2**31 - 1)).cast("int").alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("kafka_offset"),
+        F.pmod(F.xxhash64(path), F.lit(2**31 - 1)).cast("int").alias("kafka_partition"),
+        offset.alias("kafka_offset"),
         F.col("_metadata.file_modification_time").alias("broker_ts"),
         F.lit(topic).alias("topic_name"),
         F.lit(None).cast("binary").alias("msg_key"),

@@ -182,3 +182,20 @@ def test_report_view_prints_every_window(spark, small_dir, scratch_dir):
     assert sum(t.startswith("\n----> Window ") for t in texts) == len(windows)
     assert sum("TRAFFIC SPIKE DETECTED" in t for t in texts) == sum(w.is_spike for w in windows)
     assert sum(t.startswith("404 errors in this batch: ") for t in texts) == len(windows)
+
+
+def test_text_log_stream_feeds_the_monitor(spark, small_dir, scratch_dir):
+    from logpulse.plans import request_jobs as R
+    from logpulse.sources import read_log_stream
+
+    folder = os.path.join(scratch_dir, "text-topic")
+    lines = R.access_log_publisher(spark, small_dir)
+    lines.select(F.col("payload").cast("string").alias("value")).coalesce(2).write.text(folder)
+    stream = read_log_stream(spark, "text", path=folder)
+    ledger = os.path.join(scratch_dir, "text-ledger")
+    monitor.start_window_monitor(stream, ledger, os.path.join(scratch_dir, "text-ckpt"),
+                                 available_now=True).awaitTermination()
+    got = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
+    assert got.agg(F.sum("request_count")).first()[0] == lines.count()
+    not_found = lines.filter(F.col("log_line").contains("404")).count()
+    assert got.agg(F.sum("error_404s")).first()[0] == not_found
