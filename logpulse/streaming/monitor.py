@@ -159,7 +159,13 @@ def current_monitor_windows(ledger: DataFrame, seconds: int = W.WINDOW_SECONDS)
 def _event_batch_writer(ledger_path: str, late_path: str, quarantine_path: str,
                         seconds: int, after_seconds: int):
     def write(records: DataFrame, batch_id: int) -> None:
-        batch = T.parse_records(records, extra=("log_line", "payload", "decode_failure", "parse_failure"))
+        parsed = T.parse_records(records, extra=("log_line", "payload", "decode_failure", "parse_failure"))
+        # Cache only what the three outputs read, not every parsed field.
+        batch = parsed.select(
+            "kafka_partition", "kafka_offset", "broker_ts", "kind", "event_ts", "status_code",
+            "log_line", F.when(F.col("kind") == "malformed", F.col("payload")).alias("payload"),
+            "decode_failure", "parse_failure",
+        )
         batch.persist()
         try:
             lines = batch.filter(F.col("kind").isin("access", "error"))
