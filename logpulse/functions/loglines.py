@@ -49,6 +49,11 @@ def _field(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("-"))
 
 
+def request_line(method: Column, endpoint: Column, protocol: Column) -> Column:
+    """The HTTP request line: method, path and protocol separated by spaces."""
+    return F.concat(_field(method), F.lit(" "), _field(endpoint), F.lit(" "), _field(protocol))
+
+
 def render_access_line(
     ip: Column, ident: Column, user_name: Column, ts: Column, method: Column,
     endpoint: Column, protocol: Column, status_code: Column, bytes_sent: Column,
@@ -58,7 +63,7 @@ def render_access_line(
     return F.concat(
         _field(ip), F.lit(" "), _field(ident), F.lit(" "), _field(user_name),
         F.lit(" ["), _field(log_time(ts)), F.lit('] "'),
-        _field(method), F.lit(" "), _field(endpoint), F.lit(" "), _field(protocol),
+        request_line(method, endpoint, protocol),
         F.lit('" '), _field(status_code), F.lit(" "), _field(bytes_sent),
         F.lit(' "'), _field(referrer), F.lit('" "'), _field(user_agent), F.lit('"'),
     )

@@ -56,3 +56,12 @@ def clock_range(start: Column, end: Column) -> Column:
 def two_decimals(x: Column) -> Column:
     """A number printed with exactly two decimals, without grouping commas."""
     return F.format_string("%.2f", x)
+
+
+def with_window_bounds(df, window_col: str = "window"):
+    """Replace a ``window`` struct (from ``F.window``) by flat ``window_start``
+    and ``window_end`` columns."""
+    return df.withColumns({
+        "window_start": F.col(f"{window_col}.start"),
+        "window_end": F.col(f"{window_col}.end"),
+    }).drop(window_col)

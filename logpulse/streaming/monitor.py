@@ -74,9 +74,9 @@ def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int
         counted = src.groupBy(window).agg(F.count(F.lit(1)).alias("n"))
     request_count = F.col("n") if measure == "requests" else F.col("request_count") if measure == "both" else F.lit(None)
     error_404s = F.col("n") if measure == "not_found" else F.col("error_404s") if measure == "both" else F.lit(None)
-    return counted.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+    flat = W.with_window_bounds(counted)
+    return flat.select(
+        "window_start", "window_end",
         request_count.cast("long").alias("request_count"),
         error_404s.cast("long").alias("error_404s"),
     )
