@@ -41,14 +41,29 @@ def bytes_percentiles_per_endpoint(requests: DataFrame) -> DataFrame:
     )
 
 
+# Candidate addresses kept by the frequent-items sketch, and the sketch's
+# tracked-item capacity (its count error is about 3.5 / capacity of all rows).
+HITTER_CANDIDATES = 1_000
+HITTER_TRACKED = 10_000
+
+
 def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Addresses with at least ``share`` of all distinct requests, with counts.
 
-    Counts per address are exact: map-side partial aggregation shrinks each
-    task's rows to one per address before the shuffle, so a hot address costs
-    no more than a cold one.  The total is a scalar subquery.
+    One pass builds a frequent-items sketch per task (``approx_top_k``, fixed
+    memory) and merges them into at most ``HITTER_CANDIDATES`` candidate
+    addresses; any address near ``share`` is among them, since fewer than
+    ``1 / (0.5 * share)`` addresses can hold half that share.  Only the
+    candidates' requests are then de-duplicated and counted exactly, behind a
+    broadcast semi join whose size the candidate cap bounds.  The number of
+    distinct requests comes from a HyperLogLog estimate (1% error), and the
+    cut-off sits at three quarters of ``share``: every address at ``share`` or
+    more is kept, none below half of it, and the counts are exact.
     """
-    reqs = distinct_requests(requests, "ip")
-    total = reqs.select(F.count(F.lit(1))).scalar()
-    counts = reqs.groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    return counts.filter(F.col("est_requests") >= F.lit(share) * total)
+    candidates = requests.select(
+        F.explode(F.expr(f"approx_top_k(ip, {HITTER_CANDIDATES}, {HITTER_TRACKED})")).alias("c")
+    ).select(F.col("c.item").alias("ip"))
+    hot = requests.join(F.broadcast(candidates), "ip", "left_semi")
+    counts = distinct_requests(hot, "ip").groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
+    total = requests.select(F.approx_count_distinct("request_id", 0.01)).scalar()
+    return counts.filter(F.col("est_requests") >= F.lit(0.75 * share) * total)

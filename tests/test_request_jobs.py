@@ -74,11 +74,14 @@ def test_bytes_percentiles_rank_bound(spark, mid_dir):
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n + 1
 
 
-def test_heavy_hitters_bounds(spark, mid_dir):
-    reqs = _exact_requests(mid_dir)
+@pytest.mark.parametrize("scale", ["mid", "odd"])
+def test_heavy_hitters_bounds(spark, mid_dir, odd_dir, scale):
+    folder = mid_dir if scale == "mid" else odd_dir
+    reqs = _exact_requests(folder)
     n = len(reqs)
     true = reqs.groupby("ip").size()
-    got = {r.ip: r.est_requests for r in J.heavy_hitter_clients(spark, mid_dir).collect()}
+    got = {r.ip: r.est_requests for r in J.heavy_hitter_clients(spark, folder).collect()}
+    assert got
     for ip, count in true.items():
         if count >= 0.01 * n:
             assert ip in got
