@@ -22,6 +22,11 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "log_messages", TOPIC_RECORDS)
 
 
+def _replay_partitions(spark: SparkSession) -> int:
+    """State partitions for a replay: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -33,6 +38,7 @@ def _window_monitor(spark: SparkSession, folder: str, measure: str, job: str) ->
     query = monitor.start_window_monitor(
         _topic_stream(spark, folder), f"{root}/ledger", f"{root}/checkpoint",
         measure=measure, available_now=True, report_path=f"{root}/reports",
+        state_partitions=_replay_partitions(spark),
     )
     _run(query)
     return monitor.current_monitor_windows(monitor.read_window_ledger(spark, f"{root}/ledger"))
@@ -64,6 +70,7 @@ def event_time_traffic_monitor(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "event_time_traffic_monitor")
     _run(monitor.start_event_time_monitor(
         _topic_stream(spark, folder), f"{root}/out", f"{root}/checkpoint", available_now=True,
+        state_partitions=_replay_partitions(spark),
     ))
     return monitor.current_event_windows(spark, f"{root}/out")
 
@@ -72,7 +79,7 @@ def deduplicated_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The first record of every distinct payload, with its number of copies."""
     root = job_dir(spark, "deduplicated_log_lines")
     _run(dedup.start_dedup(_topic_stream(spark, folder), f"{root}/ledger", f"{root}/checkpoint",
-                           available_now=True))
+                           available_now=True, state_partitions=_replay_partitions(spark)))
     write_table(dedup.kept_records(spark, f"{root}/ledger"), f"{root}/kept")
     return spark.read.parquet(f"{root}/kept")
 
@@ -82,7 +89,8 @@ def stream_error_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "stream_error_enrichment")
     catalog = read_table(spark, folder, "status_catalog")
     _run(enrichment.start_enrichment(_topic_stream(spark, folder), catalog, f"{root}/table",
-                                     f"{root}/checkpoint", available_now=True))
+                                     f"{root}/checkpoint", available_now=True,
+                                     state_partitions=_replay_partitions(spark)))
     return enrichment.read_enriched(spark, f"{root}/table")
 
 
@@ -91,5 +99,6 @@ def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = job_dir(spark, "dashboard_stream")
     feed_lines = stream_table(spark, folder, "metric_feed", METRIC_FEED)
-    _run(dashboard.start_dashboard(feed_lines, f"{root}/labels", f"{root}/checkpoint", available_now=True))
+    _run(dashboard.start_dashboard(feed_lines, f"{root}/labels", f"{root}/checkpoint", available_now=True,
+                                   state_partitions=_replay_partitions(spark)))
     return dashboard.current_dashboard(spark, root + "/labels")

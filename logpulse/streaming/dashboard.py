@@ -21,7 +21,7 @@ LABELS = StructType([
 
 def start_dashboard(feed_lines: DataFrame, out_path: str, checkpoint: str, *,
                     trigger: str = "1 second", available_now: bool = False,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep each feed's newest valid snapshot as lines arrive.
 
     Invalid lines are skipped; each trigger writes the labels of the feeds
@@ -31,7 +31,8 @@ def start_dashboard(feed_lines: DataFrame, out_path: str, checkpoint: str, *,
     writer = labels.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, out_path, batch_id)
     )
-    return start_query(writer, checkpoint, trigger, available_now, name)
+    return start_query(writer, checkpoint, trigger, available_now, name,
+                       state_partitions=state_partitions, spark=feed_lines.sparkSession)
 
 
 def current_dashboard(spark: SparkSession, out_path: str) -> DataFrame:

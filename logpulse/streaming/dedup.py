@@ -46,13 +46,15 @@ def copies_stream(records: DataFrame, horizon: str = "10 minutes", watermark: st
 
 def start_dedup(records: DataFrame, ledger_path: str, checkpoint: str, *, horizon: str = "10 minutes",
                 watermark: str = "10 minutes", trigger: str = "5 seconds",
-                available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                available_now: bool = False, name: str | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Start the retry filter; each batch's changed buckets go to the ledger."""
     stream = copies_stream(records, horizon, watermark)
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, ledger_path, batch_id)
     )
-    return start_query(writer, checkpoint, trigger, available_now, name)
+    return start_query(writer, checkpoint, trigger, available_now, name,
+                       state_partitions=state_partitions, spark=records.sparkSession)
 
 
 def kept_records(spark: SparkSession, ledger_path: str) -> DataFrame:

@@ -36,13 +36,14 @@ def enrich_failures(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def start_enrichment(records: DataFrame, catalog: DataFrame, out_path: str, checkpoint: str, *,
                      trigger: str = "5 seconds", available_now: bool = False,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Join each micro-batch with the static catalog and write it to
     ``{out_path}/batch_id=N``; a retried batch overwrites its folder."""
     writer = records.writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(enrich_failures(batch, catalog), out_path, batch_id)
     )
-    return start_query(writer, checkpoint, trigger, available_now, name)
+    return start_query(writer, checkpoint, trigger, available_now, name,
+                       state_partitions=state_partitions, spark=records.sparkSession)
 
 
 def read_enriched(spark: SparkSession, out_path: str) -> DataFrame:

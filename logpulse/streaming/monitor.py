@@ -31,11 +31,19 @@ MEASURES = ("requests", "not_found", "both")
 
 
 def start_query(stream_writer, checkpoint: str, trigger: str | None = "5 seconds",
-                available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                available_now: bool = False, name: str | None = None,
+                state_partitions: int | None = None, spark: SparkSession | None = None) -> StreamingQuery:
     """Start a stream with its checkpoint and trigger.
 
     ``available_now`` processes everything available and stops: backfills,
     replays and tests.  Otherwise the query fires every ``trigger``.
+
+    ``state_partitions`` fixes the number of shuffle and state-store
+    partitions of a new checkpoint (a restarted query keeps the number it was
+    started with).  A live window monitor holds only a few open windows, so a
+    handful is plenty; a replay of a long backlog wants about one per core.
+    The session's own setting (of ``spark``) is restored once the query has
+    started; the query keeps the value it started with.
     """
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if name:
@@ -44,7 +52,16 @@ def start_query(stream_writer, checkpoint: str, trigger: str | None = "5 seconds
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = spark or SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int = W.WINDOW_SECONDS,
@@ -122,7 +139,8 @@ def start_window_monitor(records: DataFrame, ledger_path: str, checkpoint: str,
                          measure: str = "both", seconds: int = W.WINDOW_SECONDS,
                          watermark: str = "10 seconds", trigger: str = "5 seconds",
                          available_now: bool = False, report_path: str | None = None,
-                         name: str | None = None, time_col: str = "broker_ts") -> StreamingQuery:
+                         name: str | None = None, time_col: str = "broker_ts",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Start the spike and/or 404 monitor on a stream of topic records.
 
     Every trigger emits the windows that changed, with cumulative counts
@@ -133,7 +151,8 @@ def start_window_monitor(records: DataFrame, ledger_path: str, checkpoint: str,
     writer = counts.writeStream.outputMode("update").foreachBatch(
         _window_batch_writer(ledger_path, report_path, measure)
     )
-    return start_query(writer, checkpoint, trigger, available_now, name)
+    return start_query(writer, checkpoint, trigger, available_now, name,
+                       state_partitions=state_partitions, spark=records.sparkSession)
 
 
 def read_window_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -194,7 +213,7 @@ def start_event_time_monitor(records: DataFrame, out_path: str, checkpoint: str,
                              seconds: int = W.WINDOW_SECONDS,
                              late_after_seconds: int = traffic.LATE_AFTER_SECONDS,
                              trigger: str = "5 seconds", available_now: bool = False,
-                             name: str | None = None) -> StreamingQuery:
+                             name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the event-time monitor: parse lines, count them by their own time.
 
     Each micro-batch is decoded and parsed once (spread over all cores when
@@ -210,7 +229,8 @@ def start_event_time_monitor(records: DataFrame, out_path: str, checkpoint: str,
         _event_batch_writer(f"{out_path}/ledger", f"{out_path}/late", f"{out_path}/quarantine",
                             seconds, late_after_seconds)
     )
-    return start_query(writer, checkpoint, trigger, available_now, name)
+    return start_query(writer, checkpoint, trigger, available_now, name,
+                       state_partitions=state_partitions, spark=records.sparkSession)
 
 
 def current_event_windows(spark: SparkSession, out_path: str, seconds: int = W.WINDOW_SECONDS) -> DataFrame:

@@ -25,10 +25,12 @@ from logpulse.streaming.monitor import start_window_monitor
 
 def run_monitor(records: DataFrame, ledger_path: str, checkpoint: str, *,
                 report_path: str | None = None, trigger: str = "5 seconds",
-                stop: threading.Event | None = None, poll_seconds: float = 1.0) -> StreamingQuery:
+                stop: threading.Event | None = None, poll_seconds: float = 1.0,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Start the combined monitor and block until ``stop`` is set or it fails."""
     query = start_window_monitor(records, ledger_path, checkpoint, measure="both",
-                                 trigger=trigger, report_path=report_path, name="traffic_monitor")
+                                 trigger=trigger, report_path=report_path, name="traffic_monitor",
+                                 state_partitions=state_partitions)
     stop = stop or threading.Event()
     try:
         while query.isActive and not stop.is_set():
@@ -50,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--reports", default=None, help="folder of per-batch report texts")
     parser.add_argument("--trigger", default="5 seconds")
     parser.add_argument("--starting-offsets", default="latest")
+    parser.add_argument("--state-partitions", type=int, default=4,
+                        help="state partitions of a new checkpoint; only a few windows are ever open")
     args = parser.parse_args(argv)
 
     spark = use_utc(SparkSession.builder.appName("logpulse-monitor").getOrCreate())
@@ -59,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     for sig in (signal.SIGINT, signal.SIGTERM):
         signal.signal(sig, lambda *_: stop.set())
     run_monitor(records, args.ledger, args.checkpoint, report_path=args.reports,
-                trigger=args.trigger, stop=stop)
+                trigger=args.trigger, stop=stop, state_partitions=args.state_partitions)
 
 
 if __name__ == "__main__":
