@@ -199,3 +199,14 @@ def test_text_log_stream_feeds_the_monitor(spark, small_dir, scratch_dir):
     assert got.agg(F.sum("request_count")).first()[0] == lines.count()
     not_found = lines.filter(F.col("log_line").contains("404")).count()
     assert got.agg(F.sum("error_404s")).first()[0] == not_found
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, small_dir, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = stream_table(spark, small_dir, "log_messages", TOPIC_RECORDS)
+    ckpt = os.path.join(scratch_dir, "sp-ckpt")
+    monitor.start_window_monitor(stream, os.path.join(scratch_dir, "sp-ledger"), ckpt,
+                                 available_now=True, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(ckpt, "state", "0")
+    assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
