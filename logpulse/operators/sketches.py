@@ -42,9 +42,11 @@ def bytes_percentiles_per_endpoint(requests: DataFrame) -> DataFrame:
 
 
 # Candidate addresses kept by the frequent-items sketch, and the sketch's
-# tracked-item capacity (its count error is about 3.5 / capacity of all rows).
-HITTER_CANDIDATES = 1_000
-HITTER_TRACKED = 10_000
+# tracked-item capacity: its count error is at most about 3.5 / 4096 = 0.09%
+# of all rows, so an address holding 0.75% keeps an estimate of at least
+# 0.66%, which fewer than 175 addresses can reach; 256 candidates hold them all.
+HITTER_CANDIDATES = 256
+HITTER_TRACKED = 4_096
 
 
 def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
@@ -56,14 +58,15 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     ``1 / (0.5 * share)`` addresses can hold half that share.  Only the
     candidates' requests are then de-duplicated and counted exactly, behind a
     broadcast semi join whose size the candidate cap bounds.  The number of
-    distinct requests comes from a HyperLogLog estimate (1% error), and the
-    cut-off sits at three quarters of ``share``: every address at ``share`` or
-    more is kept, none below half of it, and the counts are exact.
+    distinct requests comes from a HyperLogLog estimate (5% standard error),
+    and the cut-off sits at three quarters of ``share``, which tolerates an
+    error of a quarter in that total: every address at ``share`` or more is
+    kept, none below half of it, and the counts are exact.
     """
     candidates = requests.select(
         F.explode(F.expr(f"approx_top_k(ip, {HITTER_CANDIDATES}, {HITTER_TRACKED})")).alias("c")
     ).select(F.col("c.item").alias("ip"))
     hot = requests.join(F.broadcast(candidates), "ip", "left_semi")
     counts = distinct_requests(hot, "ip").groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = requests.select(F.approx_count_distinct("request_id", 0.01)).scalar()
+    total = requests.select(F.approx_count_distinct("request_id", 0.05)).scalar()
     return counts.filter(F.col("est_requests") >= F.lit(0.75 * share) * total)
