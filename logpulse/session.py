@@ -27,14 +27,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    When neither is set, as in local tests, a private folder is created and
-    registered so that ``DataFrame.checkpoint()`` works too.
+    When neither is set and Spark runs in local mode, as in tests, a private
+    folder is created and registered so that ``DataFrame.checkpoint()`` works
+    too.  On a cluster a folder on one machine would not be shared, so the
+    setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="logpulse-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
