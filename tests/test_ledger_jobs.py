@@ -87,3 +87,12 @@ def test_window_percentiles_within_rank_bound(spark, mid_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = math.ceil(q * n)
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_feed_lines_match_sql_values(spark, mid_dir):
+    import json
+
+    got = {(r.run_id, r.seq): json.loads(r.line) for r in J.metrics_feed_export(spark, mid_dir).collect()}
+    rows = duck(mid_dir).execute(sql_text("metrics_feed_export")).fetchall()
+    want = {(run, seq): json.loads(line) for run, seq, line in rows}
+    assert got == want
