@@ -154,8 +154,11 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
     with the jump of the request it reaches, doubling the distance covered, so
     a chain of length d resolves in about log2(d) rounds of one join each.
     Along a chain every distance occurs, so a round that finishes nothing new
-    proves the rest lead into cycles; those get NULL results.  Each round's
-    table is checkpointed to the shared checkpoint folder to cut lineage.
+    proves the rest lead into cycles; those get NULL results.
+
+    Roots and finished requests never change again: they are checkpointed
+    once, and each round rewrites only the unfinished rows, to the shared
+    checkpoint folder, which also cuts the lineage.
     """
     checkpoint_root(requests.sparkSession)
     reqs = distinct_requests(requests, "follows_id", "status_code")
@@ -167,7 +170,7 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
     linked = nodes.join(parents, "follows_id", "left")
     stored_parent = F.col("parent_redirect").isNotNull()
     # target: where the jump from id lands; depth: links followed; done: target is a root.
-    state = linked.select(
+    start = linked.select(
         "id",
         F.when(stored_parent, F.col("follows_id")).otherwise(F.col("id")).alias("target"),
         F.when(stored_parent, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
@@ -177,14 +180,18 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
         F.col("follows_id").isNotNull().alias("is_followup"),
         (F.col("follows_id").isNotNull() & ~stored_parent).alias("dangling"),
     ).checkpoint()
-    open_rows = F.col("done") | F.col("is_root")
+    settled = [start.filter("is_root")]
+    active = start.filter("not is_root")
     pending_before = None
     for _ in range(max_rounds):
-        pending = state.filter(~open_rows).count()
+        pending = active.count()
         if pending == 0 or pending == pending_before:
             break
         pending_before = pending
-        hop = state.select(
+        everyone = active
+        for part in settled:
+            everyone = everyone.unionByName(part)
+        hop = everyone.select(
             F.col("id").alias("target"),
             F.col("target").alias("h_target"),
             F.col("depth").alias("h_depth"),
@@ -192,8 +199,7 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
             (F.col("is_root") | F.col("done")).alias("h_finishes"),
             F.col("is_root").alias("h_root"),
         )
-        finished = state.filter(open_rows)
-        moved = state.filter(~open_rows).join(hop, "target", "left").select(
+        moved = active.join(hop, "target", "left").select(
             "id",
             F.when(F.col("h_root"), F.col("target")).otherwise(F.col("h_target")).alias("target"),
             (F.col("depth") + F.when(F.col("h_root"), F.lit(0)).otherwise(F.col("h_depth"))).alias("depth"),
@@ -201,9 +207,13 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
             "is_root",
             F.col("h_finishes").alias("done"),
             "is_followup", "dangling",
-        )
-        state = finished.unionByName(moved).checkpoint()
-    final = state.filter("is_followup")
+        ).checkpoint()
+        settled.append(moved.filter("done"))
+        active = moved.filter("not done")
+    final = active
+    for part in settled:
+        final = final.unionByName(part)
+    final = final.filter("is_followup")
     resolved = F.col("done")
     return final.select(
         F.col("id").alias("request_id"),

@@ -124,3 +124,27 @@ def test_fleet_snapshot_starts_at_zero(spark):
     assert [tuple(r) for r in row] == [(0, 0, 0.0, "", 0)]
     full = ledger.current_windows(_ledger(spark, [(0, 0, 16, 6), (1, 5, 2, 0)]))
     assert tuple(metrics.fleet_snapshot(full).collect()[0]) == (18, 1, 0.4, "00:00:05 - 00:00:10", 1)
+
+
+def test_redirect_chains_on_made_up_links(spark):
+    from logpulse.operators.errors import resolve_redirect_chains
+
+    # Requests made up for this test: (request_id, follows_id, status_code).
+    links = [
+        (1, None, 302), (2, 1, 301), (3, 2, 307), (4, 3, 200), (5, 4, 200),   # chain 5->4->3->2->1
+        (6, 999, 200),                                                       # names no stored request
+        (7, 7, 302),                                                         # follows itself
+        (8, 9, 302), (9, 8, 302), (10, 9, 200),                              # cycle 8<->9 with a tail 10
+        (11, 12, 200), (12, None, 200),                                      # link to a non-redirect root
+        (2, 1, 301),                                                         # a stored copy
+    ]
+    df = spark.createDataFrame(
+        [(i, f, s, dt.datetime(2024, 1, 1)) for i, f, s in links],
+        "request_id long, follows_id long, status_code int, ts timestamp",
+    )
+    got = {r.request_id: (r.root_id, r.depth, r.all_redirects) for r in resolve_redirect_chains(df).collect()}
+    assert got == {
+        2: (1, 1, True), 3: (1, 2, True), 4: (1, 3, True), 5: (1, 4, False),
+        6: (None, 0, None), 7: (None, None, None), 8: (None, None, None),
+        9: (None, None, None), 10: (None, None, None), 11: (12, 1, False),
+    }
