@@ -258,3 +258,24 @@ def start_report_view(records: DataFrame, checkpoint: str, *, measure: str = "bo
     if sink == "console":
         writer = writer.option("truncate", "false")
     return start_query(writer, checkpoint, trigger, available_now, name)
+
+
+def compacted_monitor_windows(ledger: DataFrame) -> DataFrame:
+    """Each window's latest counts with the batch id they came from, ready to
+    store as a compacted table (``sinks.writers.compact_windows``)."""
+    return latest_per_key(ledger, ["window_start"], ["window_end", "request_count", "error_404s", "batch_id"])
+
+
+def current_from_compacted(spark: SparkSession, compacted: DataFrame, ledger_path: str,
+                           after_batch: int, seconds: int = W.WINDOW_SECONDS) -> DataFrame:
+    """Current windows from a compacted table plus the batches written since.
+
+    Only ledger folders with ``batch_id > after_batch`` are read (partition
+    pruning on the folder name), so a long run is not rescanned on every
+    refresh.  A window updated after compaction takes its newer counts.
+    """
+    recent = read_window_ledger(spark, ledger_path).filter(F.col("batch_id") > after_batch)
+    both = compacted.select("window_start", "window_end", "request_count", "error_404s", "batch_id").unionByName(
+        recent.select("window_start", "window_end", "request_count", "error_404s", "batch_id")
+    )
+    return current_monitor_windows(both, seconds)

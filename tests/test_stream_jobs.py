@@ -210,3 +210,27 @@ def test_state_partitions_apply_to_the_stream_only(spark, small_dir, scratch_dir
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(ckpt, "state", "0")
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
+
+
+def test_compacted_windows_plus_recent_batches_equal_current(spark, small_dir, scratch_dir):
+    parts = os.path.join(scratch_dir, "cparts")
+    _split_topic(spark, small_dir, parts)
+    live = os.path.join(scratch_dir, "clive")
+    os.makedirs(live)
+    ledger, ckpt = os.path.join(scratch_dir, "c-ledger"), os.path.join(scratch_dir, "c-ckpt")
+
+    def run():
+        stream = stream_table(spark, live, "log_messages", TOPIC_RECORDS)
+        monitor.start_window_monitor(stream, ledger, ckpt, available_now=True).awaitTermination()
+
+    _stage(os.path.join(parts, "part1"), "a", live)
+    run()
+    first = monitor.read_window_ledger(spark, ledger)
+    last_batch = first.agg(F.max("batch_id")).first()[0]
+    compacted_path = os.path.join(scratch_dir, "compacted")
+    monitor.compacted_monitor_windows(first).write.parquet(compacted_path)
+    _stage(os.path.join(parts, "part2"), "b", live)
+    run()
+    merged = monitor.current_from_compacted(spark, spark.read.parquet(compacted_path), ledger, last_batch)
+    full = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
+    assert sorted(merged.collect()) == sorted(full.collect())
