@@ -229,3 +229,30 @@ def with_log_date(requests: DataFrame) -> DataFrame:
     """Add ``log_date``, the UTC date of ``ts``, for date-partitioned storage."""
     cols = requests.columns
     return requests.select(cols[0], F.to_date("ts").alias("log_date"), *cols[1:])
+
+
+def endpoint_error_trend(requests: DataFrame) -> DataFrame:
+    """Failures and 404s per endpoint and UTC hour, with the change since the
+    previous hour (an hour without requests counts as zero).
+
+    The previous hour is found with an equi-join on (endpoint, hour - 1), so
+    no endpoint's history is ever sorted in one task.
+    """
+    reqs = distinct_requests(requests, "endpoint", "ts", "status_code")
+    hourly = reqs.groupBy("endpoint", hour_start(F.col("ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_failure(F.col("status_code"))).alias("failed"),
+        F.count_if(F.col("status_code") == 404).alias("not_found"),
+    )
+    previous = hourly.select(
+        "endpoint",
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+        F.col("failed").alias("prev_failed"),
+        F.col("not_found").alias("prev_not_found"),
+    )
+    joined = hourly.join(previous, ["endpoint", "hour_start"], "left")
+    return joined.select(
+        "endpoint", "hour_start", "requests", "failed", "not_found",
+        (F.col("failed") - F.coalesce("prev_failed", F.lit(0))).alias("failed_change"),
+        (F.col("not_found") - F.coalesce("prev_not_found", F.lit(0))).alias("not_found_change"),
+    )

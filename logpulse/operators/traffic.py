@@ -238,3 +238,38 @@ def first_copies(records: DataFrame) -> DataFrame:
         "payload",
         "copies",
     )
+
+
+# Delay buckets of repeated payloads after their first copy, in seconds:
+# 0-1s < 1 <= 1-10s < 10 <= 10s-1m < 60 <= 1m-10m < 600 <= 10m+.
+def delay_bucket(delay) -> Column:
+    return (
+        F.when(delay < 1, F.lit("0-1s")).when(delay < 10, F.lit("1-10s"))
+        .when(delay < 60, F.lit("10s-1m")).when(delay < 600, F.lit("1m-10m")).otherwise(F.lit("10m+"))
+    )
+
+
+def retry_delay_profile(records: DataFrame) -> DataFrame:
+    """How long after the first copy repeated payloads arrive, bucketed.
+
+    Each later copy of a payload (same bytes, not NULL) counts once, with its
+    broker-time delay after the payload's earliest record.  The earliest
+    times come from a partially aggregated group-by joined back on the
+    payload; adaptive execution splits a payload that holds a large share of
+    the topic across tasks.
+    """
+    recs = records.filter(F.col("payload").isNotNull()).select(
+        "payload", "broker_ts", "kafka_partition", "kafka_offset"
+    )
+    first = recs.groupBy("payload").agg(
+        F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") > 1)
+    later = recs.join(first, "payload").filter(
+        F.struct("broker_ts", "kafka_partition", "kafka_offset") != F.col("first")
+    )
+    delay = (F.unix_micros("broker_ts") - F.unix_micros(F.col("first.broker_ts"))) / 1_000_000.0
+    return later.groupBy(delay_bucket(delay).alias("delay_bucket")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

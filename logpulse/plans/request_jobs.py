@@ -120,3 +120,8 @@ def client_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from logpulse.operators.clusters import client_clusters
 
     return client_clusters(_requests(spark, folder))
+
+
+def endpoint_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures and 404s per endpoint and hour, with the change since the previous hour."""
+    return R.endpoint_error_trend(_requests(spark, folder))

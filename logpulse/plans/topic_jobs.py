@@ -98,3 +98,8 @@ def top_clients_per_window(spark: SparkSession, folder: str) -> DataFrame:
 def client_flood_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Per address: 404 requests, share of all 404s and windows it floods alone."""
     return traffic.client_flood_offenders(_parsed(spark, folder))
+
+
+def retry_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays of repeated payloads after their first copy, bucketed."""
+    return traffic.retry_delay_profile(_records(spark, folder))

@@ -25,6 +25,7 @@ EXACT = [
     "user_agent_summary",
     "request_window_flags",
     "redirect_chain_resolution",
+    "endpoint_error_trend",
 ]
 
 

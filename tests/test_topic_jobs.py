@@ -26,6 +26,7 @@ EXACT = [
     "bytes_per_window",
     "top_clients_per_window",
     "client_flood_offenders",
+    "retry_delay_profile",
 ]
 
 
