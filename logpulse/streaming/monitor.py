@@ -83,19 +83,17 @@ def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int
     if measure == "not_found":
         src = src.filter(matches)
     window = F.window(time_col, f"{seconds} seconds").alias("window")
-    if measure == "both":
-        counted = src.groupBy(window).agg(
-            F.count(F.lit(1)).alias("request_count"), F.count_if(matches).alias("error_404s")
-        )
-    else:
-        counted = src.groupBy(window).agg(F.count(F.lit(1)).alias("n"))
-    request_count = F.col("n") if measure == "requests" else F.col("request_count") if measure == "both" else F.lit(None)
-    error_404s = F.col("n") if measure == "not_found" else F.col("error_404s") if measure == "both" else F.lit(None)
-    flat = W.with_window_bounds(counted)
-    return flat.select(
+    none = F.lit(None).cast("long")
+    aggregates = {
+        "requests": [F.count(F.lit(1)).alias("request_count")],
+        "not_found": [F.count(F.lit(1)).alias("error_404s")],
+        "both": [F.count(F.lit(1)).alias("request_count"), F.count_if(matches).alias("error_404s")],
+    }[measure]
+    counted = W.with_window_bounds(src.groupBy(window).agg(*aggregates))
+    return counted.select(
         "window_start", "window_end",
-        request_count.cast("long").alias("request_count"),
-        error_404s.cast("long").alias("error_404s"),
+        (F.col("request_count") if measure != "not_found" else none).alias("request_count"),
+        (F.col("error_404s") if measure != "requests" else none).alias("error_404s"),
     )
 
 
