@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 def read_metrics_feed(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Read exported feed lines as (feed_id, line_no, received_at, line).
 
-    Text files keep no line numbers or receipt times: ``line_no`` is the line's
-    position within the read and ``received_at`` the file's modification time.
-    The feed id comes from the ``run_id=N`` folder the exporter writes.
+    Text files keep no line numbers or receipt times: ``received_at`` is the
+    file's modification time and the feed id comes from the ``run_id=N``
+    folder the exporter writes.  A table read numbers lines with an id unique
+    within the read; a stream, which cannot, uses a hash of file and line, so
+    among lines with equal ``seq`` the choice is arbitrary but repeatable.
     """
-    reader = spark.readStream if stream else spark.read
     if stream:
-        reader = reader.schema("value string, run_id bigint")
-    df = reader.option("basePath", path).text(path) if not stream else reader.text(path)
+        df = spark.readStream.schema("value string, run_id bigint").option("basePath", path).text(path)
+        line_no = F.xxhash64(F.col("_metadata.file_path"), F.col("value"))
+    else:
+        df = spark.read.option("basePath", path).text(path)
+        line_no = F.monotonically_increasing_id()
     return df.select(
         F.col("run_id").cast("long").alias("feed_id"),
-        F.monotonically_increasing_id().alias("line_no"),
+        line_no.alias("line_no"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )

@@ -153,3 +153,17 @@ def test_compaction_keeps_only_closed_windows(spark, small_dir, scratch_dir):
     W.compact_windows(cw, path, closed_before=cutoff)
     stored = spark.read.parquet(path)
     assert stored.count() == cw.filter(F.col("window_end") <= F.lit(cutoff)).count() > 0
+
+
+def test_feed_folder_read_as_a_stream(spark, small_dir, scratch_dir):
+    from logpulse.streaming import dashboard
+
+    path = os.path.join(scratch_dir, "feed-stream")
+    W.append_feed_lines(L.metrics_feed_export(spark, small_dir), path)
+    out = os.path.join(scratch_dir, "feed-labels")
+    q = dashboard.start_dashboard(read_metrics_feed(spark, path, stream=True), out,
+                                  os.path.join(scratch_dir, "feed-ckpt"), available_now=True)
+    q.awaitTermination()
+    got = {r.feed_id: r.total_label for r in dashboard.current_dashboard(spark, out).collect()}
+    snap = L.running_metrics_snapshot(spark, small_dir).collect()
+    assert got == {r.run_id: f"Total logs: {r.total_messages}" for r in snap}
