@@ -234,3 +234,15 @@ def test_compacted_windows_plus_recent_batches_equal_current(spark, small_dir, s
     merged = monitor.current_from_compacted(spark, spark.read.parquet(compacted_path), ledger, last_batch)
     full = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
     assert sorted(merged.collect()) == sorted(full.collect())
+
+
+def test_stream_publishing_to_a_folder(spark, small_dir, scratch_dir):
+    from logpulse.sources.topic import write_logs
+
+    stream = stream_table(spark, small_dir, "log_messages", TOPIC_RECORDS).filter(F.col("payload").isNotNull())
+    out = os.path.join(scratch_dir, "published")
+    q = write_logs(stream, format="parquet", path=out, checkpoint=os.path.join(scratch_dir, "pub-ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    want = read_table(spark, small_dir, "log_messages").filter(F.col("payload").isNotNull()).count()
+    assert spark.read.parquet(out).count() == want
