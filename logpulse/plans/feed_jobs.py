@@ -9,10 +9,16 @@ from logpulse.session import use_utc
 from logpulse.sources import read_table
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_feed_session(spark: SparkSession) -> SparkSession:
+    """UTC times, and feed objects with a repeated key keep its last value
+    (as common JSON readers do) instead of being rejected."""
     use_utc(spark)
-    # Python's JSON reader keeps the last of repeated keys; do the same.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    prepare_feed_session(spark)
     return read_table(spark, folder, "metric_feed")
 
 

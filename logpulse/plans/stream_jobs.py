@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logpulse.plans.feed_jobs import prepare_feed_session
 from logpulse.schemas import METRIC_FEED, TOPIC_RECORDS
 from logpulse.session import job_dir, use_utc
 from logpulse.sinks.writers import write_table
@@ -96,7 +97,7 @@ def stream_error_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard labels of each feed, kept current by a stream over the feed."""
-    use_utc(spark)
+    prepare_feed_session(spark)
     root = job_dir(spark, "dashboard_stream")
     feed_lines = stream_table(spark, folder, "metric_feed", METRIC_FEED)
     _run(dashboard.start_dashboard(feed_lines, f"{root}/labels", f"{root}/checkpoint", available_now=True,
