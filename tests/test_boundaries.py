@@ -148,3 +148,17 @@ def test_redirect_chains_on_made_up_links(spark):
         6: (None, 0, None), 7: (None, None, None), 8: (None, None, None),
         9: (None, None, None), 10: (None, None, None), 11: (12, 1, False),
     }
+
+
+def test_window_counts_sum_to_rows_and_ignore_partitioning(spark, small_dir):
+    from logpulse.sources import read_table
+
+    recs = read_table(spark, small_dir, "log_messages")
+    counts = traffic.ingest_window_counts(recs)
+    assert counts.agg(F.sum("request_count")).first()[0] == recs.count()
+    shuffled = traffic.ingest_window_counts(recs.repartition(7, "kafka_offset"))
+    assert sorted(counts.collect()) == sorted(shuffled.collect())
+    parsed = topic.parse_records(recs)
+    exact = traffic.exact_not_found_counts(parsed)
+    exact_shuffled = traffic.exact_not_found_counts(topic.parse_records(recs.repartition(5)))
+    assert sorted(exact.collect()) == sorted(exact_shuffled.collect())
