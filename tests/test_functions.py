@@ -71,3 +71,20 @@ def test_window_helpers(spark):
     ).first()
     assert r.s == dt.datetime(2024, 1, 1, 0, 0, 5) and r.e == dt.datetime(2024, 1, 1, 0, 0, 10)
     assert r.label == "00:00:05 - 00:00:10" and r.t == "01/Jan/2024/00/00/07"
+
+
+def test_kafka_columns_map_to_topic_records(spark):
+    from logpulse.operators.topic import parse_records
+    from logpulse.schemas import TOPIC_RECORDS
+    from logpulse.sources.topic import kafka_to_records
+
+    # Rows made up for this test, shaped like the Kafka source's output.
+    line = '10.0.0.1 - - [01/Jan/2024/00/00/00] "GET / HTTP/2.0" 200 512 "-" "curl/8.4.0"'
+    rows = [(None, bytearray(json.dumps(line).encode()), "weblog-lines", 3, 41, dt.datetime(2024, 1, 1), 0)]
+    kafka = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+              "timestampType int")
+    records = kafka_to_records(kafka)
+    assert records.schema == TOPIC_RECORDS or [f.name for f in records.schema] == [f.name for f in TOPIC_RECORDS]
+    parsed = parse_records(records).first()
+    assert (parsed.kafka_partition, parsed.kafka_offset, parsed.kind, parsed.status_code) == (3, 41, "access", 200)
