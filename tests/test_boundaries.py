@@ -162,3 +162,19 @@ def test_window_counts_sum_to_rows_and_ignore_partitioning(spark, small_dir):
     exact = traffic.exact_not_found_counts(parsed)
     exact_shuffled = traffic.exact_not_found_counts(topic.parse_records(recs.repartition(5)))
     assert sorted(exact.collect()) == sorted(exact_shuffled.collect())
+
+
+def test_episode_across_midnight_is_one_episode(spark):
+    from logpulse.operators import episodes
+
+    # Windows made up for this test: spikes from 23:59:50 to 00:00:10, a gap, then one more.
+    base = dt.datetime(2024, 1, 1, 23, 59, 50)
+    starts = [base + dt.timedelta(seconds=5 * k) for k in range(4)] + [base + dt.timedelta(seconds=40)]
+    rows = [(1, 0, s, s + dt.timedelta(seconds=5), 20 + k, 0, T0) for k, s in enumerate(starts)]
+    led = spark.createDataFrame(rows, "run_id long, batch_id long, window_start timestamp, window_end timestamp, "
+                                      "request_count long, error_404s long, written_at timestamp")
+    got = sorted(tuple(r) for r in episodes.spike_episodes(ledger.current_windows(led)).collect())
+    assert got == [
+        (1, base, base + dt.timedelta(seconds=20), 4, 20 + 21 + 22 + 23, 23),
+        (1, base + dt.timedelta(seconds=40), base + dt.timedelta(seconds=45), 1, 24, 24),
+    ]
