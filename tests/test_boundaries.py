@@ -178,3 +178,20 @@ def test_episode_across_midnight_is_one_episode(spark):
         (1, base, base + dt.timedelta(seconds=20), 4, 20 + 21 + 22 + 23, 23),
         (1, base + dt.timedelta(seconds=40), base + dt.timedelta(seconds=45), 1, 24, 24),
     ]
+
+
+def test_history_carries_totals_across_midnight(spark):
+    # Windows made up for this test, on both sides of midnight, in two runs.
+    base = dt.datetime(2024, 1, 1, 23, 59, 50)
+    rows = []
+    for run in (1, 2):
+        for k in range(5):
+            s = base + dt.timedelta(seconds=5 * k)
+            rows.append((run, k, s, s + dt.timedelta(seconds=5), 10 * run + k, k, T0))
+    led = spark.createDataFrame(rows, "run_id long, batch_id long, window_start timestamp, window_end timestamp, "
+                                      "request_count long, error_404s long, written_at timestamp")
+    hist = metrics.metrics_history(ledger.current_windows(led)).orderBy("run_id", "seq").collect()
+    for run in (1, 2):
+        mine = [r for r in hist if r.run_id == run]
+        assert [r.total_messages for r in mine] == [sum(10 * run + j for j in range(k + 1)) for k in range(5)]
+        assert [r.flood_404 for r in mine] == [0, 1, 2, 3, 4]
