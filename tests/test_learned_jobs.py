@@ -44,3 +44,14 @@ def test_clusters_cover_every_client_and_find_the_scanner(spark, mid_dir):
     top = reqs[reqs.status_code == 404].groupby("ip").size().idxmax()
     assert got.set_index("ip").loc[top, "behaviour"] == "scanner"
     assert set(got.behaviour) <= {"browser", "crawler", "tool", "scanner"}
+
+
+def test_open_ended_jobs_on_odd_rows(spark, odd_dir):
+    anomalies = L.learned_traffic_anomalies(spark, odd_dir)
+    windows = L.current_window_counts(spark, odd_dir)
+    assert anomalies.count() == windows.count()
+    assert anomalies.select("run_id", "window_start").distinct().count() == windows.count()
+    clusters = R.client_behaviour_clusters(spark, odd_dir)
+    ips = duck(odd_dir).execute("SELECT count(DISTINCT ip) FROM access_requests").fetchall()[0][0]
+    assert clusters.count() == ips == clusters.select("ip").distinct().count()
+    assert clusters.filter("behaviour IS NULL").count() == 0
