@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.graph import components
-from logpulse.llm.tokens import NO_ID, WordBatch, mix, text_groups
+from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups
 from logpulse.session import checkpoint_root
 
 #: 50 bands of 8 values: a pair of similarity 0.85 shares none in one case of eight million.
@@ -132,6 +132,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    bound_batches(spark)
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), F.xxhash64("text").alias("text_key"), "text")
     signed = texts.mapInArrow(
         _signatures(shingle_words),

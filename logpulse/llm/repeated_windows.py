@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.tokens import NO_ID, WordBatch, text_groups
+from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups
 
 SENT = "part int, ids binary, keys binary, counts binary, starts binary, hashes binary"
+SENT_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("ids", "keys", "counts", "starts", "hashes")]])
 FOUND = "_id long, _key long, _starts binary"
+FOUND_ARROW = pa.schema([("_id", pa.int64()), ("_key", pa.int64()), ("_starts", pa.binary())])
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -48,23 +50,51 @@ def _later_places(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate((single, many[begins])), many[places[many] > places[first]]
 
 
-def _pack(part: int, ids, keys, docs, starts, hashes=None) -> tuple:
-    """One row of windows in document order; ``docs`` index ``ids`` and ``keys``."""
-    begins = _runs(docs)
-    seen = docs[begins]
-    counts = np.diff(np.append(begins, len(docs))).astype(np.uint32)
-    return (part, ids[seen].tobytes(), keys[seen].tobytes(), counts.tobytes(), starts.astype(np.uint32).tobytes(),
-            None if hashes is None else hashes.tobytes())
+def _pack(parts: np.ndarray, ids, keys, docs, starts, hashes=None) -> pa.RecordBatch:
+    """A row for each part with its windows, which come in document order.
 
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) if rows else [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    ``docs`` index ``ids`` and ``keys``.  Word positions are stored as steps
+    from the one before, by byte planes, since the upper planes compress to
+    nothing.  Of a hash the lowest byte is left out: the part tells most of it.
+    """
+    order = np.argsort(parts, kind="stable")
+    parts, docs, starts = parts[order], docs[order], starts[order].astype(np.uint32)
+    rows = []
+    begins = _runs(parts)
+    for a, b in zip(begins, [*begins[1:], len(parts)]):
+        runs = _runs(docs[a:b])
+        seen = docs[a:b][runs]
+        steps = np.diff(starts[a:b], prepend=np.uint32(0))
+        steps[runs] = starts[a:b][runs]
+        rows.append((
+            int(parts[a]), ids[seen].tobytes(), keys[seen].tobytes(), np.diff(np.append(runs, b - a)).astype(np.uint32).tobytes(),
+            steps.view(np.uint8).reshape(-1, 4).T.tobytes(),
+            None if hashes is None else hashes[order[a:b]].view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SENT_ARROW)], schema=SENT_ARROW)
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """``ids, keys, counts, starts, hashes`` of each row; ``hashes`` may be None."""
+    for ids, keys, counts, steps, hashes in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
+        counts = np.frombuffer(counts, np.uint32)
+        steps = np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        total = np.cumsum(steps, dtype=np.int64)
+        runs = np.cumsum(counts, dtype=np.int64) - counts
+        starts = (total - np.repeat(total[runs] - steps[runs], counts)).astype(np.uint32)
+        if hashes is not None:
+            wide = np.zeros((len(starts), 8), np.uint8)
+            wide[:, 1:] = np.frombuffer(hashes, np.uint8).reshape(-1, 7)
+            hashes = wide.view(np.uint64).ravel()
+        yield np.frombuffer(ids, np.int64), np.frombuffer(keys, np.int64), counts, starts, hashes
+
+
+def _home(ids: np.ndarray, keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which what was found for a document comes together."""
+    return (mix((ids ^ keys).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
 def _send(window: int, parts: int) -> Callable:
-    schema = pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ("ids", "keys", "counts", "starts", "hashes")])
-
+    """Windows by hash, once for each group of texts; repeats within a group as found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches):
             ids, keys = rows.column(0).to_numpy(), rows.column(1).to_numpy()
@@ -78,48 +108,50 @@ def _send(window: int, parts: int) -> Callable:
             starts = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
             hashes = batch.grams(window)[batch.first[docs] + starts]
             rank = np.cumsum(np.concatenate(([0], ids[1:] != ids[:-1])))
-            first, later = _later_places(hashes, rank[docs] << 32 | starts)
-            later.sort()
-            out = [_pack(int(ids[0] % parts), ids, keys, docs[later], starts[later])] if len(later) else []
-            part = (hashes[first] % np.uint64(parts)).astype(np.int32)
-            first = first[np.lexsort((first, part))]
-            part = (hashes[first] % np.uint64(parts)).astype(np.int32)
-            begins = _runs(part)
-            for a, b in zip(begins, [*begins[1:], len(first)]):
-                own = first[a:b]
-                out.append(_pack(int(part[a]), ids, keys, docs[own], starts[own], hashes[own]))
-            yield _table(out, schema)
+            first, later = (np.sort(x) for x in _later_places(hashes, rank[docs] << 32 | starts))
+            yield _pack((hashes[first] % np.uint64(parts)).astype(np.int32), ids, keys, docs[first], starts[first], hashes[first])
+            if len(later):
+                yield _pack(_home(ids, keys, parts)[docs[later]], ids, keys, docs[later], starts[later])
+
+    return run
+
+
+def _meet(parts: int) -> Callable:
+    """All places of a window are here: find those after the first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[tuple] = []
+        for batch in batches:
+            known = batch.column(5).is_null()
+            if known.true_count:
+                yield batch.filter(known)
+            kept += _unpack(batch.filter(known.cast(pa.int8()).to_numpy() == 0) if known.true_count else batch)
+        if kept:
+            ids, keys, counts, starts, hashes = (np.concatenate(x) for x in zip(*kept))
+            kept.clear()
+            docs = np.repeat(np.arange(len(ids), dtype=np.uint32), counts)
+            rank = np.unique(ids, return_inverse=True)[1].astype(np.int64)
+            later = np.sort(_later_places(hashes, rank[docs] << 32 | starts)[1])
+            if len(later):
+                yield _pack(_home(ids, keys, parts)[docs[later]], ids, keys, docs[later], starts[later])
 
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("_id", pa.int64()), ("_key", pa.int64()), ("_starts", pa.binary())])
-
-    def found(ids, keys, docs, starts) -> Iterator[pa.RecordBatch]:
-        begins = _runs(docs)
-        for k in range(0, len(begins), 10_000):
-            own = begins[k:k + 10_000]
-            ends = [*begins[k + 1:k + 10_001], len(docs)][:len(own)]
-            yield _table([(ids[docs[a]], keys[docs[a]], starts[a:b].tobytes()) for a, b in zip(own, ends)], schema)
-
-    kept: list[tuple] = []
-    for batch in batches:
-        for ids, keys, counts, starts, hashes in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
-            ids, keys = np.frombuffer(ids, np.int64), np.frombuffer(keys, np.int64)
-            counts, starts = np.frombuffer(counts, np.uint32), np.frombuffer(starts, np.uint32)
-            if hashes is None:
-                yield from found(ids, keys, np.repeat(np.arange(len(ids)), counts), starts)
-            else:
-                kept.append((ids, keys, counts, starts, np.frombuffer(hashes, np.uint64)))
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with the starts of all its later windows."""
+    kept = [x[:4] for batch in batches for x in _unpack(batch)]
     if kept:
-        ids, keys, counts, starts, hashes = (np.concatenate(x) for x in zip(*kept))
+        ids, keys, counts, starts = (np.concatenate(x) for x in zip(*kept))
         kept.clear()
-        docs = np.repeat(np.arange(len(ids), dtype=np.uint32), counts)
-        rank = np.unique(ids, return_inverse=True)[1].astype(np.int64)
-        later = _later_places(hashes, rank[docs] << 32 | starts)[1]
-        later.sort()
-        yield from found(ids, keys, docs[later], starts[later])
+        order = np.lexsort((keys, ids))
+        ends = np.cumsum(counts, dtype=np.int64)
+        ids, keys, begins, ends = ids[order], keys[order], (ends - counts)[order], ends[order]
+        new = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))))
+        for k in range(0, len(new), 1000):
+            own = [range(a, b) for a, b in zip(new[k:k + 1000], [*new[k + 1:k + 1001], len(ids)])]
+            found = [np.sort(np.concatenate([starts[begins[i]:ends[i]] for i in x])).tobytes() for x in own]
+            first = new[k:k + 1000]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(keys[first]), pa.array(found, pa.binary())], schema=FOUND_ARROW)
 
 
 def _cut(window: int, at: int) -> Callable:
@@ -131,7 +163,7 @@ def _cut(window: int, at: int) -> Callable:
                     words = text.split()
                     totals.append(len(words))
                     if found:
-                        starts = np.frombuffer(b"".join(found), np.uint32).astype(np.int64)
+                        starts = np.frombuffer(found, np.uint32).astype(np.int64)
                         change = np.zeros(len(words) + 1, np.int64)
                         np.add.at(change, starts, 1)
                         np.add.at(change, starts + window, -1)
@@ -159,6 +191,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     alone.  A missing ``doc_id`` counts as the smallest.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.drop("n_words", "n_removed")
     own_id, own_key = F.coalesce("doc_id", F.lit(NO_ID)), F.xxhash64("text")
@@ -166,8 +199,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         documents.select(own_id.cast("long").alias("_id"), own_key.alias("_key"), "text")
         .mapInArrow(_send(window, parts), SENT)
         .repartition(parts, "part")
-        .mapInArrow(_meet, FOUND)
-        .groupBy("_id", "_key").agg(F.collect_list("_starts").alias("_found"))
+        .mapInArrow(_meet(parts), SENT)
+        .repartition(parts, "part")
+        .mapInArrow(_gather, FOUND)
+        .withColumnRenamed("_starts", "_found")
     )
     joined = documents.withColumns({"_id": own_id.cast("long"), "_key": own_key}).join(found, ["_id", "_key"], "left")
     names = documents.columns

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = b" \t\n\v\f\r"
@@ -28,6 +28,11 @@ _IS_SPACE[list(SPACES)] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 8 MB at most, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; null and blank texts have none.
 
