@@ -154,17 +154,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
         right = sketches.select(F.col("class").alias("b"), F.col("sketch").alias("_b"))
         return pairs.join(left, "a").join(right, "b").where(_differing("_a", "_b") <= _most_bits(percent / 100)).select("a", "b")
 
-    led = near(members.select(F.col("leader").alias("a"), F.col("class").alias("b")).where("a <> b").distinct()).checkpoint()
+    # Similar classes meet their leader in several buckets; the rest are compared below.
+    led = near(members.where("leader <> class").groupBy(F.col("leader").alias("a"), F.col("class").alias("b"))
+               .count().where("count >= 3").select("a", "b")).checkpoint()
     held = texts.join(classes.select("id", "text_key", "class"), ["id", "text_key"]).join(members.select("class").distinct(), "class")
     sets = held.dropDuplicates(["class"]).select("class", "text").mapInArrow(_sets(shingle_words), "class long, shingles array<long>").checkpoint()
     links = _confirmed(led, sets, percent).checkpoint()
 
     # Buckets whose classes are not yet one component: compare across components.
     joined = components(links).withColumnRenamed("node", "class")
-    placed = (members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
-              .join(sketches, "class"))
+    placed = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    placed = placed.join(apart, "bucket").checkpoint()
+    placed = placed.join(apart, "bucket").join(sketches, "class").checkpoint()
     left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"))
     right = placed.select("bucket", F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"))
     rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))

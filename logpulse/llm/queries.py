@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm.contamination import find_contamination
 from logpulse.llm.licences import scan_licences
 from logpulse.llm.mixing import mix_sources
 from logpulse.llm.near_duplicates import near_duplicates
+from logpulse.llm.pseudonyms import pseudonymise
+from logpulse.llm.quality_model import fit_rules, labelled, score_quality
 from logpulse.llm.quality_rules import judge_quality
 from logpulse.llm.repeated_windows import remove_repeats
+from logpulse.llm.shared_passages import shared_passages
+from logpulse.llm.toxicity import KINDS, fit_chain, score_toxicity, with_kinds
+
+#: Names the setting that holds the secret key of pseudonyms.
+KEY_SETTING = "spark.logpulse.pseudonymKey"
+
+
+def held_out() -> Column:
+    """A fixed quarter of all ids, kept from training to measure models on."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +62,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def personal_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts with e-mail addresses, numbers, dates and secrets under pseudonyms.
+
+    The key comes from the session setting ``spark.logpulse.pseudonymKey``; a
+    fixed one, good for trials only, stands in for it.
+    """
+    key = spark.conf.get(KEY_SETTING, "trial key")
+    return pseudonymise(_read(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def shared_passage_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that stand in several documents."""
+    return shared_passages(_read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of insult, contempt and any toxicity for each document."""
+    documents = _read(spark, folder, "documents")
+    examples = labelled(documents, _read(spark, folder, "labels"), "toxic").withColumnRenamed("label", "toxic")
+    chain = fit_chain(with_kinds(examples), [*KINDS, "toxic"])
+    scores = score_toxicity(documents, chain)
+    return scores.select("doc_id", "insult", "contempt", F.col("toxic").alias("toxicity"), (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality model's verdict on each document; a quarter of the ids is held out from training."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_rules(labelled(documents, _read(spark, folder, "labels"), "quality", ~held_out()))
+    return score_quality(documents, model).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
