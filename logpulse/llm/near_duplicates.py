@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash, with odd sketches to pick the pairs worth checking.
 
-1. Each text becomes its set of word shingles, a digest of that set, 400
+1. Each text becomes its set of word shingles, a digest of that set, 800
    MinHash values, and an odd sketch: the values are folded into a bitmap in
    which each flips one bit, so that the population count of two bitmaps'
    XOR tells how many values differ.  High similarities differ in few values,
@@ -32,14 +32,16 @@ from logpulse.session import checkpoint_root
 
 #: 50 bands of 8 values: a pair of similarity 0.85 shares none in one case of eight million.
 BANDS, ROWS = 50, 8
-SKETCH_BITS = 1024
+#: The bands take the first values, the sketch all of them.
+VALUES = 800
+SKETCH_BITS = 2048
 #: Standard errors by which a sketch may fall short of the wanted similarity.
-MARGIN = 4.5
+MARGIN = 4
 
 _draw = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _draw.integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_MASKS = _draw.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
-_SALTS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
+_FACTORS = _draw.integers(0, 2**31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_MASKS = _draw.integers(0, 2**32, (VALUES, 1), dtype=np.uint32)
+_SALTS = mix(np.arange(1, VALUES + 1, dtype=np.uint64))
 
 
 def _shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -60,7 +62,7 @@ def _shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    parts = [((low[k:k + 2048] ^ _MASKS) * _FACTORS).min(axis=1) for k in range(0, len(low), 2048)]
+    parts = [((low[k:k + 1024] ^ _MASKS) * _FACTORS).min(axis=1) for k in range(0, len(low), 1024)]
     return reduce(np.minimum, parts)
 
 
@@ -72,9 +74,9 @@ def _signatures(size: int) -> Callable:
                 counts.append(len(shingles))
                 with np.errstate(over="ignore"):
                     digests.append((int(shingles.sum(dtype=np.uint64)), int(mix(shingles).sum(dtype=np.uint64))))
-                minima.append(_minima(shingles) if len(shingles) else np.zeros(BANDS * ROWS, np.uint32))
-            values = mix(np.array(minima, np.uint64).reshape(-1, BANDS * ROWS) + _SALTS)
-            bands = values.reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64).view(np.int64)
+                minima.append(_minima(shingles) if len(shingles) else np.zeros(VALUES, np.uint32))
+            values = mix(np.array(minima, np.uint64).reshape(-1, VALUES) + _SALTS)
+            bands = values[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64).view(np.int64)
             places = (values % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(values))[:, None] * SKETCH_BITS
             odd = np.bincount(places.ravel(), minlength=len(values) * SKETCH_BITS).astype(np.uint8) & 1
             sketch = np.packbits(odd.reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
@@ -99,11 +101,13 @@ def _sets(size: int) -> Callable:
 
 def _most_bits(similarity: float) -> int:
     """The population count up to which two sketches may have that similarity."""
-    k, n = BANDS * ROWS, SKETCH_BITS
-    least = similarity - MARGIN * (similarity * (1 - similarity) / k) ** 0.5
-    flips = 2 * k * (1 - least)
-    odd = n * (1 - (1 - 2 / n) ** flips) / 2
-    return round(odd + MARGIN * (odd * (1 - odd / n)) ** 0.5 / 2)
+    k, n = VALUES, SKETCH_BITS
+    flips = 2 * k * (1 - similarity)
+    even = (1 - 2 / n) ** flips  # how far a bit's parity is from a coin toss
+    odd = n * (1 - even) / 2
+    sampling = 4 * k * similarity * (1 - similarity) * even ** 2
+    folding = odd * (1 - odd / n) - flips * even ** 2
+    return round(odd + MARGIN * (sampling + folding) ** 0.5)
 
 
 def _differing(a: str, b: str) -> Column:
@@ -138,16 +142,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
         _signatures(shingle_words),
         "id long, text_key long, n_shingles long, digest long, digest2 long, bands array<long>, sketch array<long>").checkpoint()
     digest = ["digest", "digest2", "n_shingles"]
+    # A class is known by its first document; equal sets have equal bands and sketches.
     classes = signed.where("n_shingles > 0").groupBy(*digest).agg(
-        F.min(F.struct("id", "text_key")).alias("first"), F.count("*").alias("copies"))
-    # A class is known by its first document and that document's text.
-    classes = classes.select(*digest, F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"),
-                             F.xxhash64("first.id", *digest).alias("class"), "copies").checkpoint()
-    firsts = signed.dropDuplicates(["id", "text_key"]).join(classes.select("id", "text_key", "class"), ["id", "text_key"])
-    banded = firsts.select("class", F.posexplode("bands").alias("band", "value")).select("class", F.xxhash64("band", "value").alias("bucket"))
+        F.min(F.struct("id", "text_key")).alias("first"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+    classes = classes.select(*digest, "first.id", "first.text_key", F.xxhash64("first.id", *digest).alias("class"), "bands", "sketch").checkpoint()
+    banded = classes.select("class", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = banded.groupBy("bucket").agg(F.min("class").alias("leader"), F.max("class").alias("other")).where("leader <> other")
     members = banded.join(shared.select("bucket", "leader"), "bucket").checkpoint()
-    sketches = firsts.select("class", "sketch").join(members.select("class").distinct(), "class").checkpoint()
+    sketches = classes.select("class", "sketch", "bands").join(members.select("class").distinct(), "class").checkpoint()
 
     def near(pairs: DataFrame) -> DataFrame:
         left = sketches.select(F.col("class").alias("a"), F.col("sketch").alias("_a"))
@@ -165,12 +167,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     joined = components(links).withColumnRenamed("node", "class")
     placed = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    placed = placed.join(apart, "bucket").join(sketches, "class").checkpoint()
-    left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"))
-    right = placed.select("bucket", F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"))
-    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))
-                     & (_differing("_a", "_b") <= _most_bits(percent / 100)))
-    rest = rest.select("a", "b").distinct().join(led, ["a", "b"], "left_anti")
+    placed = placed.join(apart, "bucket").join(sketches, "class")
+    left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"), F.col("bands").alias("_ba"))
+    right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"), F.col("bands").alias("_bb"))
+    rest = left.join(right, (F.col("bucket") == F.col("_bucket")) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))
+                     & (_differing("_a", "_b") <= _most_bits(percent / 100))
+                     # A pair counts in the first bucket that it shares.
+                     & (F.array_intersect("_ba", "_bb")[0] == F.col("bucket")))
+    rest = rest.select("a", "b").join(led, ["a", "b"], "left_anti")
     links = links.union(_confirmed(rest, sets, percent)).checkpoint()
 
     # Back to documents: every copy is linked with the first of its class.
