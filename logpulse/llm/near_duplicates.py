@@ -34,7 +34,7 @@ from logpulse.session import checkpoint_root
 BANDS, ROWS = 50, 8
 #: The bands take the first values, the sketch all of them.
 VALUES = 800
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 #: Standard errors by which a sketch may fall short of the wanted similarity.
 MARGIN = 4
 
