@@ -12,7 +12,7 @@ JSON_SPACE = " \t\n\r"
 # quote, backslash and control characters, or one of the JSON escapes.  Written
 # with possessive loops that only recurse per escape, so long lines are safe.
 JSON_STRING_LITERAL = (
-    r'^"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"$'
+    r'^"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"\z'
 )
 
 

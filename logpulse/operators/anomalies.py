@@ -3,9 +3,9 @@
 The baseline of a time-of-day slot is the median and the median absolute
 deviation (MAD) of window counts over every day and run seen in that slot.
 Both are robust: floods and spikes barely move them.  A window is anomalous
-when its count lies more than ``z`` robust deviations above the baseline and
-also crosses the monitor's fixed threshold, so quiet slots do not alarm on a
-handful of extra requests.
+when its requests lie more than ``z`` robust deviations above or below the
+baseline, or its 404s above it.  The monitor's fixed thresholds play no part:
+a burst that is small for a busy hour stands out in a quiet one.
 """
 
 from __future__ import annotations
@@ -55,8 +55,8 @@ def traffic_anomalies(windows: DataFrame, slot_minutes: int = 15, z: float = 3.0
 
     req_z = score("request_count", "req_median", "req_mad")
     err_z = score("error_404s", "err_median", "err_mad")
-    traffic_anomaly = (req_z > z) & W.is_spike(F.col("request_count"))
-    not_found_anomaly = (err_z > z) & W.is_flood(F.col("error_404s"))
+    traffic_anomaly = F.abs(req_z) > z
+    not_found_anomaly = err_z > z
     return joined.select(
         "run_id", "window_start", "request_count",
         F.col("req_median").alias("expected_requests"),

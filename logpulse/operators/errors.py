@@ -145,7 +145,7 @@ def match_errors_to_access(parsed: DataFrame) -> DataFrame:
     )
 
 
-def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_redirect_chains(requests: DataFrame) -> DataFrame:
     """Root and depth of every follow-up request, by pointer jumping.
 
     Each request links to the stored request named by its ``follows_id``; a
@@ -183,7 +183,7 @@ def resolve_redirect_chains(requests: DataFrame, max_rounds: int = 64) -> DataFr
     settled = [start.filter("is_root")]
     active = start.filter("not is_root")
     pending_before = None
-    for _ in range(max_rounds):
+    while True:
         pending = active.count()
         if pending == 0 or pending == pending_before:
             break

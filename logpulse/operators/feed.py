@@ -37,6 +37,18 @@ def _present(t: Column) -> Column:
     return t.isNotNull() & (t != "VOID")
 
 
+def _one_value(text: Column) -> Column:
+    """The JSON value that the text is, or NULL if it is none or more than one.
+
+    The parser stops after the first value.  As an array element and as a
+    member followed by another, only a single value parses to the end.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    single = F.try_variant_get(element, "$[1]", "variant").isNull() & F.try_variant_get(member, "$.end", "int").isNotNull()
+    return F.when(single, F.try_variant_get(element, "$[0]", "variant"))
+
+
 def classify_feed_lines(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a valid line) and the parsed snapshot fields.
 
@@ -44,13 +56,12 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
     """
     trimmed = F.trim(F.col("line"), F.lit(" \t\r\n"))
     staged = feed.select("*", trimmed.alias("_text")).select(
-        "*", F.try_parse_json("_text").alias("_v")
+        "*", _one_value(F.col("_text")).alias("_v")
     ).select("*", F.schema_of_variant("_v").alias("_type"))
     v, t = F.col("_v"), F.col("_type")
     types = {k: _json_type(v, k) for k in ["seq", *INTEGER_FIELDS, "latest_rate", "latest_window"]}
     typed = staged.select("*", *[c.alias(f"_t_{k}") for k, c in types.items()])
     tt = {k: F.col(f"_t_{k}") for k in types}
-    object_text = F.col("_text").startswith("{") & F.col("_text").endswith("}")
     bad_type = F.lit(False)
     for k in INTEGER_FIELDS:
         bad_type = bad_type | (_present(tt[k]) & ~_is_integer(tt[k]))
@@ -60,7 +71,6 @@ def classify_feed_lines(feed: DataFrame) -> DataFrame:
         F.when(F.col("_text") == "", F.lit("blank"))
         .when(v.isNull(), F.lit("not_json"))
         .when(~t.startswith("OBJECT"), F.lit("not_object"))
-        .when(~object_text, F.lit("not_json"))
         .when(~F.coalesce(_is_integer(tt["seq"]), F.lit(False)), F.lit("no_seq"))
         .when(bad_type, F.lit("bad_type"))
     )

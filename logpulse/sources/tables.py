@@ -28,11 +28,12 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files.
 
-    A stream source needs a folder, so the table's files are picked out of
-    ``folder`` by name.  Files added later (``{name}.parquet`` or
-    ``{name}-*.parquet``) arrive as new micro-batches.
+    The table may be one file or a folder of files; files added to the folder
+    later arrive as new micro-batches.  Stream sources refuse the path of a
+    single file but take a pattern, so the path is given as one that matches
+    only this table.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")

@@ -1,4 +1,4 @@
-"""Dropping producer retries from the log stream with bounded state."""
+"""Dropping producer retries from the log stream."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import (
     BinaryType, IntegerType, LongType, StructField, StructType, TimestampType,
 )
 
-from logpulse.streaming.ledger import latest_per_key, read_batches, write_batch
+from logpulse.streaming.ledger import read_batches, write_batch
 from logpulse.streaming.monitor import start_query
 
 FIRST = StructType([
@@ -20,52 +20,37 @@ FIRST = StructType([
 
 COPIES_LEDGER = StructType([
     StructField("payload", BinaryType()),
-    StructField("bucket", TimestampType()),
     StructField("first", FIRST),
     StructField("copies", LongType()),
 ])
 
 
-def copies_stream(records: DataFrame, horizon: str = "10 minutes", watermark: str = "10 minutes") -> DataFrame:
-    """Per payload and broker-time bucket: the earliest record and the copies so far.
-
-    State is kept per (payload, bucket) and dropped once the watermark on
-    broker time passes the bucket, so it holds only recent payloads.
-    """
-    return (
-        records.filter(F.col("payload").isNotNull())
-        .withWatermark("broker_ts", watermark)
-        .groupBy("payload", F.window("broker_ts", horizon).alias("w"))
-        .agg(
-            F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .select("payload", F.col("w.start").alias("bucket"), "first", "copies")
+def count_copies(records: DataFrame) -> DataFrame:
+    """Per payload: the earliest record and the number of copies."""
+    return records.filter(F.col("payload").isNotNull()).groupBy("payload").agg(
+        F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
     )
 
 
-def start_dedup(records: DataFrame, ledger_path: str, checkpoint: str, *, horizon: str = "10 minutes",
-                watermark: str = "10 minutes", trigger: str = "5 seconds",
+def start_dedup(records: DataFrame, ledger_path: str, checkpoint: str, *, trigger: str = "5 seconds",
                 available_now: bool = False, name: str | None = None,
                 state_partitions: int | None = None) -> StreamingQuery:
-    """Start the retry filter; each batch's changed buckets go to the ledger."""
-    stream = copies_stream(records, horizon, watermark)
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, ledger_path, batch_id)
+    """Start the retry filter; each batch adds its own copies to the ledger.
+
+    Nothing is kept between batches, so no record is ever too late to count.
+    """
+    writer = records.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(count_copies(batch), ledger_path, batch_id)
     )
     return start_query(writer, checkpoint, trigger, available_now, name,
                        state_partitions=state_partitions, spark=records.sparkSession)
 
 
 def kept_records(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """One row per distinct payload: the earliest record and all its copies.
-
-    Buckets of one payload are combined, so the result is exact whatever the
-    horizon; the horizon only bounds the stream's state.
-    """
+    """One row per distinct payload: the earliest record and all its copies."""
     ledger = read_batches(spark, ledger_path, COPIES_LEDGER)
-    current = latest_per_key(ledger, ["payload", "bucket"], ["first", "copies"])
-    merged = current.groupBy("payload").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    merged = ledger.groupBy("payload").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
     return merged.select(
         F.col("first.kafka_partition").alias("kafka_partition"),
         F.col("first.kafka_offset").alias("kafka_offset"),

@@ -27,6 +27,10 @@ EVENT_LEDGER = StructType([
     StructField("not_found_requests", LongType()),
 ])
 
+# How far one topic partition may lag behind the others before its records are
+# dropped.  A window is one small row of state, so a day of them costs little.
+WATERMARK = "1 day"
+
 MEASURES = ("requests", "not_found", "both")
 
 
@@ -65,7 +69,7 @@ def start_query(stream_writer, checkpoint: str, trigger: str | None = "5 seconds
 
 
 def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int = W.WINDOW_SECONDS,
-                         watermark: str = "10 seconds", needle: str = traffic.NOT_FOUND_TEXT,
+                         watermark: str = WATERMARK, needle: str = traffic.NOT_FOUND_TEXT,
                          time_col: str = "broker_ts") -> DataFrame:
     """Stateful ingest-time window counts of records and/or ``needle`` matches.
 
@@ -135,7 +139,7 @@ def monitor_report_lines(windows: DataFrame, measure: str = "both") -> DataFrame
 
 def start_window_monitor(records: DataFrame, ledger_path: str, checkpoint: str, *,
                          measure: str = "both", seconds: int = W.WINDOW_SECONDS,
-                         watermark: str = "10 seconds", trigger: str = "5 seconds",
+                         watermark: str = WATERMARK, trigger: str = "5 seconds",
                          available_now: bool = False, report_path: str | None = None,
                          name: str | None = None, time_col: str = "broker_ts",
                          state_partitions: int | None = None) -> StreamingQuery:
@@ -242,7 +246,7 @@ def current_event_windows(spark: SparkSession, out_path: str, seconds: int = W.W
 
 
 def start_report_view(records: DataFrame, checkpoint: str, *, measure: str = "both",
-                      seconds: int = W.WINDOW_SECONDS, watermark: str = "10 seconds",
+                      seconds: int = W.WINDOW_SECONDS, watermark: str = WATERMARK,
                       trigger: str = "5 seconds", sink: str = "console",
                       available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Print the report and alert texts of changed windows on every trigger.

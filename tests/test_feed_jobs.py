@@ -113,3 +113,20 @@ def test_feed_jobs_match_sql(spark, mid_dir, odd_dir):
         con = duck(folder)
         assert_same(J.feed_line_quarantine(spark, folder), con, sql_text("feed_line_quarantine"))
         assert_same(J.dashboard_refresh(spark, folder), con, sql_text("dashboard_refresh"))
+
+
+def test_a_line_must_be_one_json_value(spark):
+    from logpulse.operators.feed import classify_feed_lines
+
+    # Lines made up for this test.
+    lines = {'{"seq":1}': None, '{"seq":1} {"seq":2}': "not_json", '{"seq":1}}': "not_json", "1 2": "not_json",
+             '{"seq":1}],[{}': "not_json", '{"seq":1},"x":2': "not_json", "[1]": "not_object", "": "blank"}
+    df = spark.createDataFrame([(1, i, None, x) for i, x in enumerate(lines)], "feed_id long, line_no long, received_at timestamp, line string")
+    assert {r.line: r.reason for r in classify_feed_lines(df).collect()} == lines
+
+
+def test_nothing_may_follow_a_payload(spark):
+    from logpulse.functions.payloads import is_json_string
+
+    df = spark.createDataFrame([('"a"',), ('"a"\u2028',), ('"a"\u0085',)], "p string")
+    assert [r[0] for r in df.select(is_json_string(df.p.cast("binary"))).collect()] == [True, False, False]

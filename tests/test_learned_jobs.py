@@ -13,10 +13,8 @@ def test_anomaly_flags_follow_their_definition(spark, mid_dir):
     got = L.learned_traffic_anomalies(spark, mid_dir).toPandas()
     cw = duck(mid_dir).execute(sql_text("current_window_counts")).fetchdf()
     assert len(got) == len(cw)
-    spike = (got.request_count > 15) | (got.request_count / 5.0 > 3.0)
-    flood = got.error_404s > 5
-    assert ((got.request_score > 3.0) & spike).equals(got.traffic_anomaly)
-    assert ((got.not_found_score > 3.0) & flood).equals(got.not_found_anomaly)
+    assert (got.request_score.abs() > 3.0).equals(got.traffic_anomaly)
+    assert (got.not_found_score > 3.0).equals(got.not_found_anomaly)
     assert (got.traffic_anomaly | got.not_found_anomaly).equals(got.is_anomaly)
 
 
@@ -55,3 +53,15 @@ def test_open_ended_jobs_on_odd_rows(spark, odd_dir):
     ips = duck(odd_dir).execute("SELECT count(DISTINCT ip) FROM access_requests").fetchall()[0][0]
     assert clusters.count() == ips == clusters.select("ip").distinct().count()
     assert clusters.filter("behaviour IS NULL").count() == 0
+
+
+def test_a_small_burst_in_a_quiet_period_is_an_anomaly(spark):
+    import datetime as dt
+
+    from logpulse.operators.anomalies import traffic_anomalies
+
+    # Made-up windows: two requests each, one burst of twelve, which no fixed threshold catches.
+    start = dt.datetime(2024, 1, 1, 3)
+    rows = [(1, start + dt.timedelta(seconds=5 * i), 12 if i == 50 else 2, 0) for i in range(100)]
+    windows = spark.createDataFrame(rows, "run_id long, window_start timestamp, request_count long, error_404s long")
+    assert [r.request_count for r in traffic_anomalies(windows).filter("is_anomaly").collect()] == [12]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logpulse.plans import stream_jobs as J
 from logpulse.schemas import TOPIC_RECORDS
 from logpulse.sources import read_table, stream_table
-from logpulse.streaming import monitor
+from logpulse.streaming import dedup, monitor
 from tests.compare import assert_same, duck, sql_text
 
 EXACT = [
@@ -54,9 +54,11 @@ def _split_topic(spark, folder, target):
 
 
 def _stage(src_dir, name, dst):
+    table = os.path.join(dst, "log_messages.parquet")
+    os.makedirs(table, exist_ok=True)
     for f in os.listdir(src_dir):
         if f.endswith(".parquet"):
-            shutil.copy(os.path.join(src_dir, f), os.path.join(dst, f"log_messages-{name}.parquet"))
+            shutil.copy(os.path.join(src_dir, f), os.path.join(table, f"{name}-{f}"))
 
 
 def test_restart_from_checkpoint_keeps_totals(spark, small_dir, scratch_dir):
@@ -147,7 +149,7 @@ def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
     t0 = dt.datetime(2024, 1, 1)
     batches = [[0, 1, 4], [2, 5], [30], [31], [3, 26]]
     live = os.path.join(scratch_dir, "scripted")
-    os.makedirs(live)
+    os.makedirs(os.path.join(live, "log_messages.parquet"))
     offset = 0
     for i, seconds in enumerate(batches):
         # Records made up for this test: only their broker times matter.
@@ -157,7 +159,7 @@ def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
         spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(tmp)
         for f in os.listdir(tmp):
             if f.endswith(".parquet"):
-                target = os.path.join(live, f"log_messages-{i}.parquet")
+                target = os.path.join(live, "log_messages.parquet", f"{i}.parquet")
                 shutil.copy(os.path.join(tmp, f), target)
                 os.utime(target, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
     ledger, ckpt = os.path.join(scratch_dir, "s-ledger"), os.path.join(scratch_dir, "s-ckpt")
@@ -166,10 +168,10 @@ def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
     stored = read_batches(spark, ledger, monitor.WINDOW_LEDGER)
     updates = sorted((r.batch_id, int((r.window_start - t0).total_seconds()), r.request_count)
                      for r in stored.collect())
-    assert updates == [(0, 0, 3), (1, 0, 4), (1, 5, 1), (2, 30, 1), (3, 30, 2), (4, 25, 1)]
+    assert updates == [(0, 0, 3), (1, 0, 4), (1, 5, 1), (2, 30, 1), (3, 30, 2), (4, 0, 5), (4, 25, 1)]
     current = monitor.current_monitor_windows(stored)
-    assert current.agg(F.sum("request_count")).first()[0] == 8
-    assert stored.agg(F.sum("request_count")).first()[0] == 12
+    assert current.agg(F.sum("request_count")).first()[0] == 9
+    assert stored.agg(F.sum("request_count")).first()[0] == 17
 
 
 def test_report_view_prints_every_window(spark, small_dir, scratch_dir):
@@ -246,3 +248,33 @@ def test_stream_publishing_to_a_folder(spark, small_dir, scratch_dir):
     q.stop()
     want = read_table(spark, small_dir, "log_messages").filter(F.col("payload").isNotNull()).count()
     assert spark.read.parquet(out).count() == want
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, small_dir, scratch_dir):
+    """Each topic partition arrives after the one before, next to a table of a similar name."""
+    folder = os.path.join(scratch_dir, "folders")
+    for name in ("status_catalog", "metric_feed"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    topic = read_table(spark, small_dir, "log_messages")
+    topic.repartition(4, "kafka_partition").write.parquet(os.path.join(folder, "log_messages.parquet"))
+    topic.write.parquet(os.path.join(folder, "log_messages_archive.parquet"))
+    for job in (J.traffic_spike_monitor, J.not_found_flood_monitor, J.combined_traffic_monitor, J.event_time_traffic_monitor,
+                J.deduplicated_log_lines, J.stream_error_enrichment, J.dashboard_stream):
+        whole, parts = (sorted(map(str, job(spark, d).collect())) for d in (small_dir, folder))
+        assert whole and whole == parts, job.__name__
+
+
+def test_partitions_that_lag_are_counted(spark, small_dir, scratch_dir):
+    topic = read_table(spark, small_dir, "log_messages").checkpoint()
+    live = os.path.join(scratch_dir, "lagging")
+    for n, row in enumerate(topic.select("kafka_partition").distinct().orderBy("kafka_partition").collect()):
+        part = os.path.join(scratch_dir, f"lag{n}")
+        topic.filter(F.col("kafka_partition") == row[0]).coalesce(1).write.parquet(part)
+        _stage(part, str(n), live)
+    stream = lambda: stream_table(spark, live, "log_messages", TOPIC_RECORDS, maxFilesPerTrigger="1")
+    out = os.path.join(scratch_dir, "lag-out")
+    monitor.start_window_monitor(stream(), out + "/windows", out + "/c1", available_now=True).awaitTermination()
+    counted = monitor.current_monitor_windows(monitor.read_window_ledger(spark, out + "/windows"))
+    assert counted.agg(F.sum("request_count")).first()[0] == topic.count()
+    dedup.start_dedup(stream(), out + "/copies", out + "/c2", available_now=True).awaitTermination()
+    assert dedup.kept_records(spark, out + "/copies").agg(F.sum("copies")).first()[0] == topic.filter("payload is not null").count()
