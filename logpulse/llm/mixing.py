@@ -18,6 +18,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.llm.tokens import whole_row
+
 CYCLE = 1000
 #: Sources with a share of their own; all others together form one more.
 MOST_SOURCES = 250
@@ -83,7 +85,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     share = F.when(F.col("source").isin(own), F.col("source")).otherwise(OTHERS)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.xxhash64("doc_id", F.lit(17))
-    placed = documents.withColumns({"share": share, "_size": size, "_order": order, "_salt": F.pmod(order, F.lit(salts))})
+    placed = documents.select(whole_row(documents), "doc_id", share.alias("share"), size.alias("_size"), order.alias("_order"),
+                              F.pmod(order, F.lit(salts)).alias("_salt"))
 
     # Running sizes: within a slice of each source, plus the slices before it.
     slices = placed.groupBy("share", "_salt").agg(F.sum("_size").alias("_n"))
@@ -105,4 +108,4 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     blocks = placed.join(slices.drop("_n"), ["share", "_salt"]).withColumn("source_block", F.floor(start / block_chars)).withColumn("_parts", per_share[F.col("share")])
     blocks = blocks.withColumn("turn", F.pmod("source_block", "_parts").cast("int")).join(F.broadcast(turns), ["share", "turn"])
     slot = F.floor(F.col("source_block") / F.col("_parts")) * CYCLE + F.col("turn_slot")
-    return blocks.select(*[F.col(f"`{c}`") for c in documents.columns], "share", "source_block", slot.alias("slot"), (slot < dry).alias("in_mix"))
+    return blocks.select("_row.*", "share", "source_block", slot.alias("slot"), (slot < dry).alias("in_mix"))

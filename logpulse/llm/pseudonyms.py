@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logpulse.llm.tokens import bound_batches
+from logpulse.llm.tokens import bound_batches, whole_row
 
 ROUNDS = 10
 LETTERS = "0123456789abcdefghijklmnopqrstuvwxyz"
@@ -175,5 +175,5 @@ def pseudonymise(documents: DataFrame, key: str, back: bool = False) -> DataFram
     """
     bound_batches(documents.sparkSession)
     names = [c for c in documents.columns if c != "n_values"]
-    done = documents.withColumn("_new", _replaced(key, back)("text"))
-    return done.select(*[F.col("_new.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in names], F.col("_new.n_values").alias("n_values"))
+    done = documents.select(whole_row(documents, ("n_values", "text")), _replaced(key, back)("text").alias("_new"))
+    return done.select(*[F.col("_new.text").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in names], F.col("_new.n_values").alias("n_values"))

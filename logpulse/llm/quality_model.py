@@ -117,7 +117,8 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str, allowed: Colum
     if allowed is not None:
         marks = marks.where(allowed)
     chosen = marks.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES)
-    return documents.select("doc_id", "text").join(chosen, "doc_id")
+    # The bound makes the chosen ids small enough to broadcast, so no text is moved to find them.
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def score_quality(documents: DataFrame, model: RuleModel, threshold: float = 0.7) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.tokens import count_characters, evaluate_once, words
+from logpulse.llm.tokens import count_characters, evaluate_once, whole_row, words
 
 SYMBOLS = "#*$%&|<>"
 #: Very common words of English, German, French and Spanish.
@@ -102,5 +102,7 @@ def judge_quality(documents: DataFrame, least_words: int = 50, most_repeated: in
     Columns of ``documents`` named like a result column are replaced.
     """
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    judged = apply_rules(text_statistics(documents)).withColumn("base_failed", base)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    results = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
+               "failed_rules", "base_failed", "kept")
+    judged = apply_rules(text_statistics(documents.select("text", whole_row(documents, results)))).withColumn("base_failed", base)
+    return judged.select("_row.*", *results[:-1]).withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups
+from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups, whole_row
 
 SENT = "part int, ids binary, keys binary, counts binary, starts binary, hashes binary"
 SENT_ARROW = pa.schema([("part", pa.int32()), *[(n, pa.binary()) for n in ("ids", "keys", "counts", "starts", "hashes")]])
@@ -159,7 +159,7 @@ def _cut(window: int, at: int) -> Callable:
         for batch in batches:
             for rows, texts in text_groups([batch]):
                 out, totals, removed = [], [], []
-                for text, found in zip(texts, rows.column(rows.schema.get_field_index("_found")).to_pylist()):
+                for text, found in zip(texts, rows.column(rows.num_columns - 1).to_pylist()):
                     words = text.split()
                     totals.append(len(words))
                     if found:
@@ -204,7 +204,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         .mapInArrow(_gather, FOUND)
         .withColumnRenamed("_starts", "_found")
     )
-    joined = documents.withColumns({"_id": own_id.cast("long"), "_key": own_key}).join(found, ["_id", "_key"], "left")
+    joined = documents.select(whole_row(documents), own_id.cast("long").alias("_id"), own_key.alias("_key")).join(found, ["_id", "_key"], "left")
     names = documents.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", n_words long, n_removed long"
-    return joined.select(*names, "_found").mapInArrow(_cut(window, names.index("text")), schema)
+    return joined.select("_row.*", F.col("_found").alias("_found_starts")).mapInArrow(_cut(window, names.index("text")), schema)

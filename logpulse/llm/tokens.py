@@ -28,6 +28,11 @@ _IS_SPACE[list(SPACES)] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def whole_row(df: DataFrame, without: tuple[str, ...] = ()) -> Column:
+    """All columns as one struct, ``_row``, so that working columns can't clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("_row")
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Hand texts to Python in batches of 8 MB at most, however long they are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

@@ -53,6 +53,8 @@ def telling_words(examples: DataFrame, categories: list[str]) -> list[str]:
     """Words whose presence changes a category's odds most, among those common enough."""
     each = examples.select(F.explode(F.array_distinct("_words")).alias("word"), *categories)
     total = examples.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
+    if not total["n"]:
+        return []
     counts = each.groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where(F.col("n") >= max(5, LEAST_SHARE * total["n"]))
     # Squared distance from the expected number of texts, in standard deviations.
     strength = lambda c: F.pow(F.col(c) - F.col("n") * (total[c] / total["n"]), F.lit(2)) / F.col("n")
@@ -69,9 +71,9 @@ def fit_chain(examples: DataFrame, categories: list[str]) -> Chain:
     checkpoint_root(examples.sparkSession)
     rows = examples.select(
         F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(FOLDS)).alias("_fold"), item_words(F.col("text")).alias("_words"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in categories]).checkpoint()
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in categories])
     # An empty vocabulary isn't allowed; no word is "".
-    vocabulary = telling_words(rows, categories) if not rows.isEmpty() else []
+    vocabulary = telling_words(rows, categories)
     words = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="_words", outputCol="_present").setBinary(True)
     rows = words.transform(rows).drop("_words").checkpoint()
     learner = lambda c: LogisticRegression(
