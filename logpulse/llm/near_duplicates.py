@@ -4,7 +4,10 @@
    MinHash values, and an odd sketch: the values are folded into a bitmap in
    which each flips one bit, so that the population count of two bitmaps'
    XOR tells how many values differ.  High similarities differ in few values,
-   where that count is most precise.
+   where that count is most precise.  The shingles themselves are folded into
+   a second bitmap: a shingle that only one text has flips one bit, so the XOR
+   count never exceeds the number of differing shingles, and rules a pair out
+   for certain.
 2. Documents with equal sets are one class from then on, however many there
    are.
 3. Classes that share a band of MinHash values are candidates.  A band's
@@ -35,6 +38,7 @@ BANDS, ROWS = 50, 8
 #: The bands take the first values, the sketch all of them.
 VALUES = 800
 SKETCH_BITS = 1024
+WORDS = SKETCH_BITS // 64
 #: Standard errors by which a sketch may fall short of the wanted similarity.
 MARGIN = 4
 
@@ -66,25 +70,31 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, parts)
 
 
+def _parity(places: np.ndarray, rows: int) -> np.ndarray:
+    """Bitmaps of ``rows`` sets, whose members' places are numbered through all bitmaps."""
+    odd = np.bincount(places, minlength=rows * SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
+
+
 def _signatures(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches):
-            counts, digests, minima = [], [], []
+            counts, digests, minima, parities = [], [], [], []
             for shingles in _shingle_sets(texts, size):
                 counts.append(len(shingles))
                 with np.errstate(over="ignore"):
                     digests.append((int(shingles.sum(dtype=np.uint64)), int(mix(shingles).sum(dtype=np.uint64))))
                 minima.append(_minima(shingles) if len(shingles) else np.zeros(VALUES, np.uint32))
+                parities.append(_parity((mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), 1))
             values = mix(np.array(minima, np.uint64).reshape(-1, VALUES) + _SALTS)
             bands = values[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64).view(np.int64)
             places = (values % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(values))[:, None] * SKETCH_BITS
-            odd = np.bincount(places.ravel(), minlength=len(values) * SKETCH_BITS).astype(np.uint8) & 1
-            sketch = np.packbits(odd.reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
+            sketch = np.hstack([_parity(places.ravel(), len(values)), np.vstack([np.empty((0, WORDS), np.int64), *parities])])
             flat = lambda x, width: pa.ListArray.from_arrays(np.arange(0, len(x) * width + 1, width, np.int32), x.ravel())
             digest = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(counts, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                 flat(bands, BANDS), flat(sketch, SKETCH_BITS // 64)],
+                 flat(bands, BANDS), flat(sketch, 2 * WORDS)],
                 names=["id", "text_key", "n_shingles", "digest", "digest2", "bands", "sketch"])
 
     return run
@@ -110,9 +120,11 @@ def _most_bits(similarity: float) -> int:
     return round(odd + MARGIN * (sampling + folding) ** 0.5)
 
 
-def _differing(a: str, b: str) -> Column:
-    """Population count of the XOR of two sketches."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _maybe_similar(percent: int) -> Column:
+    """Whether the sketches ``_a`` and ``_b`` of sets of ``_na`` and ``_nb`` shingles allow that similarity."""
+    values, shingles = (
+        sum((F.bit_count(F.col("_a")[i].bitwiseXOR(F.col("_b")[i])) for i in range(k, k + WORDS)), F.lit(0)) for k in (0, WORDS))
+    return ((100 + percent) * shingles <= (100 - percent) * (F.col("_na") + F.col("_nb"))) & (values <= _most_bits(percent / 100))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,12 +161,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     banded = classes.select("class", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = banded.groupBy("bucket").agg(F.min("class").alias("leader"), F.max("class").alias("other")).where("leader <> other")
     members = banded.join(shared.select("bucket", "leader"), "bucket").checkpoint()
-    sketches = classes.select("class", "sketch", "bands").join(members.select("class").distinct(), "class").checkpoint()
+    sketches = classes.select("class", "n_shingles", "sketch", "bands").join(members.select("class").distinct(), "class").checkpoint()
 
     def near(pairs: DataFrame) -> DataFrame:
-        left = sketches.select(F.col("class").alias("a"), F.col("sketch").alias("_a"))
-        right = sketches.select(F.col("class").alias("b"), F.col("sketch").alias("_b"))
-        return pairs.join(left, "a").join(right, "b").where(_differing("_a", "_b") <= _most_bits(percent / 100)).select("a", "b")
+        left = sketches.select(F.col("class").alias("a"), F.col("sketch").alias("_a"), F.col("n_shingles").alias("_na"))
+        right = sketches.select(F.col("class").alias("b"), F.col("sketch").alias("_b"), F.col("n_shingles").alias("_nb"))
+        return pairs.join(left, "a").join(right, "b").where(_maybe_similar(percent)).select("a", "b")
 
     # Similar classes meet their leader in several buckets; the rest are compared below.
     led = near(members.where("leader <> class").groupBy(F.col("leader").alias("a"), F.col("class").alias("b"))
@@ -168,10 +180,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     placed = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
     placed = placed.join(apart, "bucket").join(sketches, "class")
-    left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"), F.col("bands").alias("_ba"))
-    right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"), F.col("bands").alias("_bb"))
+    left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"),
+                         F.col("n_shingles").alias("_na"), F.col("bands").alias("_ba"))
+    right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"),
+                          F.col("n_shingles").alias("_nb"), F.col("bands").alias("_bb"))
     rest = left.join(right, (F.col("bucket") == F.col("_bucket")) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))
-                     & (_differing("_a", "_b") <= _most_bits(percent / 100))
+                     & _maybe_similar(percent)
                      # A pair counts in the first bucket that it shares.
                      & (F.array_intersect("_ba", "_bb")[0] == F.col("bucket")))
     rest = rest.select("a", "b").join(led, ["a", "b"], "left_anti")
