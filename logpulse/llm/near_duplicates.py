@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     banded = classes.select("class", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = banded.groupBy("bucket").agg(F.min("class").alias("leader"), F.max("class").alias("other")).where("leader <> other")
     members = banded.join(shared.select("bucket", "leader"), "bucket").checkpoint()
-    sketches = classes.select("class", "n_shingles", "sketch", "bands").join(members.select("class").distinct(), "class").checkpoint()
+    sketches = classes.select("class", "n_shingles", "sketch").join(members.select("class").distinct(), "class").checkpoint()
 
     def near(pairs: DataFrame) -> DataFrame:
         left = sketches.select(F.col("class").alias("a"), F.col("sketch").alias("_a"), F.col("n_shingles").alias("_na"))
@@ -181,14 +181,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
     placed = placed.join(apart, "bucket").join(sketches, "class")
     left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"),
-                         F.col("n_shingles").alias("_na"), F.col("bands").alias("_ba"))
+                         F.col("n_shingles").alias("_na"))
     right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"),
-                          F.col("n_shingles").alias("_nb"), F.col("bands").alias("_bb"))
+                          F.col("n_shingles").alias("_nb"))
     rest = left.join(right, (F.col("bucket") == F.col("_bucket")) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))
-                     & _maybe_similar(percent)
-                     # A pair counts in the first bucket that it shares.
-                     & (F.array_intersect("_ba", "_bb")[0] == F.col("bucket")))
-    rest = rest.select("a", "b").join(led, ["a", "b"], "left_anti")
+                     & _maybe_similar(percent))
+    # A pair comes up in each bucket that it shares.
+    rest = rest.select("a", "b").distinct().join(led, ["a", "b"], "left_anti")
     links = links.union(_confirmed(rest, sets, percent)).checkpoint()
 
     # Back to documents: every copy is linked with the first of its class.
