@@ -1,6 +1,6 @@
-"""Approximate summaries: distinct counts, percentiles and heavy hitters.
+"""Summaries of clients and endpoints: distinct counts, percentiles and heavy hitters.
 
-Each uses a mergeable summary that Spark aggregates partially in every task
+The first two use a mergeable summary that Spark aggregates partially in every task
 (a DataSketches HLL sketch for distinct counts, Greenwald-Khanna for
 percentiles), so memory per group is bounded whatever the group's size.
 """
@@ -41,32 +41,12 @@ def bytes_percentiles_per_endpoint(requests: DataFrame) -> DataFrame:
     )
 
 
-# Candidate addresses kept by the frequent-items sketch, and the sketch's
-# tracked-item capacity: its count error is at most about 3.5 / 4096 = 0.09%
-# of all rows, so an address holding 0.75% keeps an estimate of at least
-# 0.66%, which fewer than 175 addresses can reach; 256 candidates hold them all.
-HITTER_CANDIDATES = 256
-HITTER_TRACKED = 4_096
-
-
 def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """Addresses with at least ``share`` of all distinct requests, with counts.
+    """Addresses with at least ``share`` of all distinct requests, with exact counts.
 
-    One pass builds a frequent-items sketch per task (``approx_top_k``, fixed
-    memory) and merges them into at most ``HITTER_CANDIDATES`` candidate
-    addresses; any address near ``share`` is among them, since fewer than
-    ``1 / (0.5 * share)`` addresses can hold half that share.  Only the
-    candidates' requests are then de-duplicated and counted exactly, behind a
-    broadcast semi join whose size the candidate cap bounds.  The number of
-    distinct requests comes from a HyperLogLog estimate (5% standard error),
-    and the cut-off sits at three quarters of ``share``, which tolerates an
-    error of a quarter in that total: every address at ``share`` or more is
-    kept, none below half of it, and the counts are exact.
+    Requests are counted in each task before the shuffle on the address, so a
+    very busy address costs no more than any other.
     """
-    candidates = requests.select(
-        F.explode(F.expr(f"approx_top_k(ip, {HITTER_CANDIDATES}, {HITTER_TRACKED})")).alias("c")
-    ).select(F.col("c.item").alias("ip"))
-    hot = requests.join(F.broadcast(candidates), "ip", "left_semi")
-    counts = distinct_requests(hot, "ip").groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = requests.select(F.approx_count_distinct("request_id", 0.05)).scalar()
-    return counts.filter(F.col("est_requests") >= F.lit(0.75 * share) * total)
+    counts = distinct_requests(requests, "ip").groupBy("ip").agg(F.count(F.lit(1)).alias("est_requests"))
+    total = counts.select(F.sum("est_requests")).scalar()
+    return counts.filter(F.col("ip").isNotNull() & (F.col("est_requests") >= F.lit(share) * total))

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from logpulse.operators.sketches import heavy_hitters
 from logpulse.plans import request_jobs as J
 from tests.compare import assert_same, duck, sql_text
 
@@ -111,3 +112,11 @@ def test_published_lines_match_sql_counts(spark, mid_dir):
           AND NOT EXISTS (SELECT 1 FROM r p WHERE p.request_id = r.follows_id AND p.status_code BETWEEN 300 AND 399)
     """).fetchall()[0][0]
     assert counts == {"access": n_req, "error": n_err}
+
+
+def test_heavy_hitters_of_a_small_share_are_all_found(spark):
+    """400 made-up addresses with the same share of the requests."""
+    requests = spark.range(4000).selectExpr("id AS request_id", "concat('10.0.0.', id % 400) AS ip")
+    found = heavy_hitters(requests, share=0.002)
+    assert found.count() == 400
+    assert heavy_hitters(requests, share=0.003).isEmpty()
