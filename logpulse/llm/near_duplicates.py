@@ -171,8 +171,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     # Similar classes meet their leader in several buckets; the rest are compared below.
     led = near(members.where("leader <> class").groupBy(F.col("leader").alias("a"), F.col("class").alias("b"))
                .count().where("count >= 3").select("a", "b")).checkpoint()
-    held = texts.join(classes.select("id", "text_key", "class"), ["id", "text_key"]).join(members.select("class").distinct(), "class")
-    sets = held.dropDuplicates(["class"]).select("class", "text").mapInArrow(_sets(shingle_words), "class long, shingles array<long>").checkpoint()
+    # The few classes that share a bucket are found first, so texts are moved once at most.
+    wanted = classes.select("id", "text_key", "class").join(sketches.select("class"), "class")
+    sets = texts.join(wanted, ["id", "text_key"]).dropDuplicates(["class"]).select("class", "text").mapInArrow(_sets(shingle_words), "class long, shingles array<long>").checkpoint()
     links = _confirmed(led, sets, percent).checkpoint()
 
     # Buckets whose classes are not yet one component: compare across components.
