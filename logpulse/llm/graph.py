@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from logpulse.session import checkpoint_root
 
 
+def _pairs(links: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """For each row, one row of two columns for each of ``pairs``."""
+    return links.select(F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(p, names)]) for p in pairs])))
+
+
 def _smallest(links: DataFrame) -> DataFrame:
     """For each node ``a``, the smallest of itself and its neighbours ``b``."""
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
@@ -25,17 +30,16 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct().checkpoint()
-    while True:
-        both = edges.union(edges.select("b", "a"))
+    # Edges are distinct, so their number and the XOR of their hashes tell whether a round changed any.
+    content = lambda table: table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    before, now = None, content(edges)
+    while now != before:
+        both = _pairs(edges, ("a", "b"), ("b", "a"))
         # Large star: larger neighbours of a node move to its smallest neighbour.
         large = (both.join(_smallest(both), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
         # Small star: smaller neighbours of a node, and itself, move there too.
         small = large.join(_smallest(large), "a")
-        new = (small.select(F.col("b").alias("a"), F.col("root").alias("b"))
-               .union(small.select("a", F.col("root").alias("b"))).where("a <> b").distinct().checkpoint())
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
-            break
-        edges = new
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        edges = _pairs(small, ("b", "root"), ("a", "root")).where("a <> b").distinct().checkpoint()
+        before, now = now, content(edges)
+    return _pairs(edges, ("a", "b"), ("b", "b"), names=("node", "component")).distinct()

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash, with odd sketches to pick the pairs worth checking.
 
-1. Each text becomes its set of word shingles, a digest of that set, 800
+1. Each text becomes its set of word shingles, a digest of that set, 400
    MinHash values, and an odd sketch: the values are folded into a bitmap in
    which each flips one bit, so that the population count of two bitmaps'
    XOR tells how many values differ.  High similarities differ in few values,
@@ -13,8 +13,9 @@
 3. Classes that share a band of MinHash values are candidates.  A band's
    classes are first compared with its smallest one only; classes linked by
    that are one component and need no further comparison, so a group of
-   near copies never turns into all its pairs.  What is still apart is then
-   compared within its bands.
+   near copies never turns into all its pairs.  What is still apart is
+   compared with one more class of each band, another one in each, and only
+   what stays apart after that within its bands.
 4. Candidates whose sketches allow the wanted similarity are confirmed on the
    full shingle sets; confirmed links form the components.
 """
@@ -35,8 +36,8 @@ from logpulse.session import checkpoint_root
 
 #: 50 bands of 8 values: a pair of similarity 0.85 shares none in one case of eight million.
 BANDS, ROWS = 50, 8
-#: The bands take the first values, the sketch all of them.
-VALUES = 800
+#: Bands and sketch are made of the same values.
+VALUES = 400
 SKETCH_BITS = 1024
 WORDS = SKETCH_BITS // 64
 #: Standard errors by which a sketch may fall short of the wanted similarity.
@@ -176,11 +177,22 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     sets = texts.join(wanted, ["id", "text_key"]).dropDuplicates(["class"]).select("class", "text").mapInArrow(_sets(shingle_words), "class long, shingles array<long>").checkpoint()
     links = _confirmed(led, sets, percent).checkpoint()
 
-    # Buckets whose classes are not yet one component: compare across components.
-    joined = components(links).withColumnRenamed("node", "class")
-    placed = members.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-    placed = placed.join(apart, "bucket").join(sketches, "class")
+    def apart(links: DataFrame) -> DataFrame:
+        """Members of the buckets whose classes are not yet one component."""
+        joined = components(links).withColumnRenamed("node", "class")
+        placed = members.join(joined, "class", "left").select("bucket", "class", F.coalesce("component", "class").alias("component"))
+        several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        return placed.join(several.select("bucket"), "bucket").checkpoint()
+
+    # The smallest class leads all its buckets; now each bucket draws a leader of its own.
+    placed = apart(links).withColumn("turn", F.xxhash64("class", "bucket"))
+    leaders = placed.join(placed.groupBy("bucket").agg(F.min("turn").alias("turn")), ["bucket", "turn"])
+    drawn = placed.join(leaders.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca")), "bucket").where("component <> _ca")
+    drawn = near(drawn.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct())
+    links = links.union(_confirmed(drawn, sets, percent)).checkpoint()
+
+    # Compare what is left across components.
+    placed = apart(links).join(sketches, "class")
     left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"),
                          F.col("n_shingles").alias("_na"))
     right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"),
@@ -188,8 +200,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     rest = left.join(right, (F.col("bucket") == F.col("_bucket")) & (F.col("a") < F.col("b")) & (F.col("_ca") != F.col("_cb"))
                      & _maybe_similar(percent))
     # A pair comes up in each bucket that it shares.
-    rest = rest.select("a", "b").distinct().join(led, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(rest, sets, percent)).checkpoint()
+    links = links.union(_confirmed(rest.select("a", "b").distinct(), sets, percent)).checkpoint()
 
     # Back to documents: every copy is linked with the first of its class.
     of_class = classes.select("class", F.col("id").alias("first"))
