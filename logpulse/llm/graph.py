@@ -18,6 +18,19 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
 
 
+def hubs(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` as two hops tell: the smallest neighbour of a node's smallest neighbour.
+
+    Nodes with the same hub are connected, but connected ones may have
+    different hubs.  That is enough to skip comparisons, at the cost of one
+    aggregate and one join.
+    """
+    a, b = links.columns
+    smallest = _smallest(_pairs(links, (a, b), (b, a)))
+    return smallest.join(smallest.select(F.col("a").alias("root"), F.col("root").alias("component")), "root").select(
+        F.col("a").alias("node"), "component")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every linked node.
 

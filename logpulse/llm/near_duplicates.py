@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.graph import components
+from logpulse.llm.graph import components, hubs
 from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups
 from logpulse.session import checkpoint_root
 
@@ -178,8 +178,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     links = _confirmed(led, sets, percent).checkpoint()
 
     def apart(links: DataFrame) -> DataFrame:
-        """Members of the buckets whose classes are not yet one component."""
-        joined = components(links).withColumnRenamed("node", "class")
+        """Members of the buckets whose classes are not yet known to be connected."""
+        joined = hubs(links).withColumnRenamed("node", "class")
         placed = members.join(joined, "class", "left").select("bucket", "class", F.coalesce("component", "class").alias("component"))
         several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         return placed.join(several.select("bucket"), "bucket").checkpoint()
