@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logpulse.llm import queries
 from logpulse.llm.contamination import find_contamination
+from logpulse.llm.graph import components, hubs
 from logpulse.llm.licences import MIT_TERMS, scan_licences
 from logpulse.llm.mixing import CYCLE, mix_sources, plan_cycle, whole_parts
 from logpulse.llm.near_duplicates import near_duplicates
@@ -151,3 +152,14 @@ def test_empty_tables(spark, texts):
     assert hashlib.sha256(b"").hexdigest() == remove_repeats(texts).filter("doc_id = 300").select(F.sha2("text", 256)).first()[0]
     chain = fit_chain(none.withColumns({"a": F.lit(1), "b": F.lit(0)}).union(texts.limit(5).withColumns({"a": F.lit(1), "b": F.lit(0)})), ["a", "b"])
     assert score_toxicity(texts, chain).count() == len(made_up_texts())
+
+
+def test_hubs_never_join_separate_components(spark):
+    links = [(1, 2), (2, 3), (3, 4), (4, 5), (9, 7), (8, 7), (7, 7)]
+    table = spark.createDataFrame(links, "u long, v long")
+    whole = {r.node: r.component for r in components(table).collect()}
+    assert whole == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 7, 9: 7}
+    near = {r.node: r.component for r in hubs(table).collect()}
+    assert near.keys() == whole.keys()
+    assert all(whole[node] == whole[hub] for node, hub in near.items())
+    assert near[8] == near[9] == 7
