@@ -1,17 +1,18 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-A suffix array sorts the text from every word on, so that equal passages
-become neighbours.  Here only the suffixes at minimisers are kept: the word
-with the smallest hash of its next ``GRAM`` words in each run that a shared
-passage must contain.  Two texts that share ``least_words`` words keep the same
-places in them, about one word in twenty.
-
-1. Minimisers whose ``GRAM`` words stand nowhere else are dropped.
-2. The others get their context: the words from there on, and back from there.
-   Equal contexts are one from then on, so copies don't crowd one task.
-3. Contexts are dealt out by their first words and sorted.  Each is compared
-   with its nearest neighbours from other documents, and the match is extended
-   to the right and to the left.
+"""Passages that several documents share, by hashes of windows at minimisers.
+
+A passage is shared where a window of ``least_words`` words stands in two
+documents.  Hashes of all windows would be many times the text, so windows are
+only compared around minimisers: the word with the smallest hash of its next
+``GRAM`` words in each window.  Equal windows have the same minimiser, about one
+word in twenty is one.
+
+1. A shared window reaches at least half of its other words to the left or to
+   the right of its minimiser.  Minimisers for which neither of these two pieces
+   stands in another document are dropped.
+2. The others get the hashes of all windows around them.  Places with equal
+   windows are one from then on, so copies don't crowd one task.
+3. Windows that stand in several documents are found by hash.  All of them
+   around one minimiser overlap, so the outermost ones give its match.
 4. Overlapping matches of a document merge into maximal passages.
 """
 
@@ -30,94 +31,58 @@ from logpulse.session import checkpoint_root
 GRAM = 8
 
 
+def _smallest(grams: np.ndarray, span: int) -> np.ndarray:
+    """Places of the first smallest value in each run of ``span`` values."""
+    windows = np.lib.stride_tricks.sliding_window_view(grams, span)
+    kept = np.unique(np.concatenate([windows[k:k + 4096].argmin(axis=1) + np.arange(k, min(k + 4096, len(windows))) for k in range(0, len(windows), 4096)]))
+    # Where one word fills whole windows, every place is smallest; the ends and one in each window do.
+    changes = np.concatenate(([0], np.cumsum(grams[1:] != grams[:-1])))
+    flat = np.zeros(len(grams) + 2, bool)
+    flat[1:len(windows) + 1] = changes[span - 1:] == changes[:len(windows)]
+    inner = flat[kept] & flat[kept + 1] & flat[kept + 2]
+    return kept[~inner | (kept % span == 0)]
+
+
 def _minimisers(least: int) -> Callable:
-    span = least - GRAM + 1
+    """Places of minimisers, each with the hashes of the pieces to its left and right."""
+    side = (least - GRAM) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches):
             batch = WordBatch(texts)
-            grams = batch.grams(GRAM)
+            grams, pieces = batch.grams(GRAM), batch.grams(GRAM + side).view(np.int64)
             places, values = [], []
             for a, b in zip(batch.first[:-1], batch.first[1:]):
-                own = grams[a:max(a, b - GRAM + 1)] if b - a >= least else grams[:0]
-                kept = np.zeros(0, np.int64)
-                if len(own):
-                    windows = np.lib.stride_tricks.sliding_window_view(own, span)
-                    kept = np.unique(np.concatenate([
-                        windows[k:k + 4096].argmin(axis=1) + np.arange(k, min(k + 4096, len(windows))) for k in range(0, len(windows), 4096)]))
-                    # One repeated word makes every place a minimiser; a few of them do.
-                    same = np.concatenate(([False], (np.diff(kept) == 1) & (own[kept][1:] == own[kept][:-1])))
-                    kept = kept[~same | (kept % span == 0)]
-                places.append(kept.astype(np.int32))
-                values.append(own[kept].view(np.int64))
+                kept = _smallest(grams[a:b - GRAM + 1], least - GRAM + 1) if b - a >= least else np.zeros(0, np.int64)
+                left, right = kept[kept >= side], kept[kept + GRAM + side <= b - a]
+                places.append(np.concatenate((left, right)).astype(np.int32))
+                values.append(pieces[a + np.concatenate((left - side, right))] if len(kept) else pieces[:0])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(1), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.int64()))],
-                names=["_id", "_key", "places", "grams"])
+                names=["_id", "_key", "places", "pieces"])
 
     return run
 
 
-def _fixed(values: np.ndarray) -> pa.Array:
-    """Rows of 32-bit numbers as binary strings that sort like them."""
-    data = np.ascontiguousarray(values.astype(">u4"))
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(data.shape[1] * 4), len(data), [None, pa.py_buffer(data.tobytes())]).cast(pa.binary())
-
-
-def _contexts(least: int) -> Callable:
+def _windows(least: int) -> Callable:
+    """For each place, the hashes of the windows that start 0, 1, 2... words before it; 0 where there is none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_groups(batches):
             batch = WordBatch(texts)
-            codes = (batch.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)  # 0 stands for no word
+            hashes = batch.grams(least).view(np.int64)
             lists = rows.column(3)
-            counts = np.array([len(x) for x in lists], np.int64)
             places = lists.flatten().to_numpy().astype(np.int64)
-            docs = np.repeat(np.arange(len(texts)), counts)
+            docs = np.repeat(np.arange(len(texts)), [len(x) for x in lists])
             for k in range(0, len(places), 20_000):
                 own, doc = places[k:k + 20_000], docs[k:k + 20_000]
-                first, last = batch.first[doc][:, None], batch.first[doc + 1][:, None]
-                at = first + own[:, None]
-                after, before = at + np.arange(least), at - 1 - np.arange(least - GRAM)
-                right = np.where(after < last, codes[np.minimum(after, len(codes) - 1)], 0)
-                left = np.where(before >= first, codes[np.maximum(before, 0)], 0)
+                starts = (batch.first[doc] + own)[:, None] - np.arange(least - GRAM + 1)
+                inside = (starts >= batch.first[doc][:, None]) & (starts + least <= batch.first[doc + 1][:, None])
+                found = np.where(inside, hashes[np.clip(starts, 0, len(hashes) - 1)], 0)
+                ends = np.arange(len(own) + 1, dtype=np.int32) * found.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(doc)), rows.column(1).take(pa.array(doc)), pa.array(own), _fixed(right), _fixed(left)],
-                    names=["_id", "_key", "place", "right", "left"])
-
-    return run
-
-
-def _equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading numbers two rows share, up to the first 0."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _neighbours(least: int) -> Callable:
-    """Matches of sorted contexts with the nearest ones of other documents."""
-    schema = pa.schema([("context", pa.int64()), ("before", pa.int32()), ("after", pa.int32()), ("other", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for rows in batches:
-            if not rows.num_rows:
-                continue
-            table = lambda i, width: np.frombuffer(b"".join(rows.column(i).to_pylist()), ">u4").reshape(-1, width).astype(np.uint32)
-            new = [rows.column(0).to_numpy(), rows.column(1).to_numpy(), table(2, least), table(3, least - GRAM)]
-            context, ids, right, left = [np.concatenate(x) for x in zip(tail, new)] if tail else new
-            n = len(ids)
-            begins = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-            sizes = np.diff(np.append(begins, n))
-            for other in (np.repeat(begins, sizes) - 1, np.repeat(begins + sizes, sizes)):
-                mine = np.flatnonzero((other >= 0) & (other < n))
-                theirs = other[mine]
-                after, before = _equal(right[mine], right[theirs]), _equal(left[mine], left[theirs])
-                found = (after >= GRAM) & (after + before >= least)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(context[mine][found]), pa.array(before[found].astype(np.int32)), pa.array(after[found].astype(np.int32)),
-                    pa.array(ids[theirs][found])], schema=schema)
-            # The last document's contexts may still match what follows.
-            keep = max(0, begins[-1] - 1)
-            tail = [x[keep:] for x in (context, ids, right, left)]
+                    [rows.column(0).take(pa.array(doc)), rows.column(1).take(pa.array(doc)), pa.array(own),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))],
+                    names=["_id", "_key", "place", "windows"])
 
     return run
 
@@ -126,40 +91,34 @@ def shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """Maximal passages of at least ``least_words`` words that another document has too.
 
     One row per passage: ``doc_id``, ``start_word`` (from 0), ``end_word``
-    (exclusive) and ``other_doc_id``, the smallest id among the documents it
-    was matched with.  Words are compared as they are.  Null, blank and
-    shorter texts have no passages; repeated rows are one document, and rows
-    of one ``doc_id`` are not compared with each other.  A missing id counts
-    as the smallest.  If a passage's places all have longer matches elsewhere
-    on either side, its ends may be those of the longer ones.
+    (exclusive) and ``other_doc_id``, another document that has at least
+    ``least_words`` of its words in a row: the smallest id of all, or a larger
+    one in the document with the smallest.  Words are compared as they are.
+    Null, blank and shorter texts have no passages; repeated rows are one
+    document, and rows of one ``doc_id`` are not compared with each other.  A
+    missing id counts as the smallest.
     """
+    if least_words < GRAM:
+        raise ValueError(f"least_words must be at least {GRAM}")
     spark = documents.sparkSession
     checkpoint_root(spark)
     bound_batches(spark)
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("_id"), F.xxhash64("text").alias("_key"), "text")
-    marks = texts.mapInArrow(_minimisers(least_words), "_id long, _key long, places array<int>, grams array<long>").checkpoint()
-    marks = marks.select("_id", "_key", F.inline(F.arrays_zip("places", "grams")))
-    repeated = marks.groupBy("grams").agg(F.min("_id").alias("low"), F.max("_id").alias("high")).where("low <> high").select("grams")
-    places = marks.join(repeated, "grams").groupBy("_id", "_key").agg(F.collect_set("places").alias("places"))
+    marks = texts.mapInArrow(_minimisers(least_words), "_id long, _key long, places array<int>, pieces array<long>").checkpoint()
+    marks = marks.select("_id", "_key", F.inline(F.arrays_zip("places", "pieces")))
+    repeated = marks.groupBy("pieces").agg(F.min("_id").alias("low"), F.max("_id").alias("high")).where("low <> high").select("pieces")
+    places = marks.join(repeated, "pieces").groupBy("_id", "_key").agg(F.collect_set("places").alias("places"))
     contexts = texts.join(places, ["_id", "_key"]).dropDuplicates(["_id", "_key"]).mapInArrow(
-        _contexts(least_words), "_id long, _key long, place long, right binary, left binary")
-    contexts = contexts.withColumn("context", F.xxhash64("right", "left"))
-
-    classes = contexts.groupBy("context").agg(
-        F.min("_id").alias("low"), F.max("_id").alias("high"), F.first("right").alias("right"), F.first("left").alias("left"))
-    suffixes = classes.withColumn("gram", F.substring("right", 1, 4 * GRAM))
-    matches = (suffixes.repartition("gram").sortWithinPartitions("right", "low")
-               .select("context", "low", "right", "left")
-               .mapInArrow(_neighbours(least_words), "context long, before int, after int, other long"))
-    members = contexts.select("_id", "_key", "place", "context")
-    # Equal contexts in several documents match as far as their words go.
-    words = lambda c: F.length(F.regexp_replace(F.hex(c), "(00000000)+$", "")) / 8
-    whole = classes.where("low <> high").select("context", F.ceil(words("left")).cast("int").alias("before"), F.ceil(words("right")).cast("int").alias("after"), "low", "high")
-    spans = members.join(matches, "context").select("_id", "_key", "place", "before", "after", "other").union(
-        members.join(whole.where(F.col("before") + F.col("after") >= least_words), "context").select(
-            "_id", "_key", "place", "before", "after", F.when(F.col("_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))))
-    spans = spans.select("_id", "_key", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"), "other")
-    spans = spans.groupBy("_id", "_key", "start", "end").agg(F.min("other").alias("other"))
+        _windows(least_words), "_id long, _key long, place long, windows array<long>").withColumn("context", F.xxhash64("windows"))
+
+    classes = contexts.groupBy("context").agg(F.min("_id").alias("low"), F.max("_id").alias("high"), F.first("windows").alias("windows"))
+    around = classes.select("context", "low", "high", F.posexplode("windows").alias("before", "window")).where("window <> 0")
+    shared = around.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    matches = around.select("context", "before", "window").join(shared, "window").groupBy("context").agg(
+        F.max("before").alias("before"), (least_words - F.min("before")).alias("after"), F.min("low").alias("low"), F.min("high").alias("high"))
+    spans = contexts.select("_id", "_key", "place", "context").join(matches, "context").select(
+        "_id", "_key", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end"),
+        F.when(F.col("_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
 
     in_text = Window.partitionBy("_id", "_key").orderBy("start", "end")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

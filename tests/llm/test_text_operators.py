@@ -88,6 +88,33 @@ def test_shared_passages_are_found_whole(texts):
     assert not set(found) & set(range(30)) and {305, 306} <= set(found)
 
 
+def test_shared_passages_match_brute_force_around_common_lines(spark):
+    rng = random.Random(8)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    lines = [some(12) for _ in range(10)]
+    rows = [(i, some(60) + lines[i // 2 % 10] + some(60)) for i in range(300)]
+    for i in range(0, 200, 2):  # pairs that share 38 words before a line, and the line
+        rows[i + 1][1][22:60] = rows[i][1][22:60]
+    twice = some(55)
+    rows += [(400, some(9) + twice + some(50) + twice + some(70)), (401, twice + some(3)), (402, ["-"] * 130 + twice[:30]), (403, some(5) + ["-"] * 70 + twice[:30])]
+    owners: dict = {}
+    for i, w in rows:
+        for k in range(len(w) - 49):
+            owners.setdefault(tuple(w[k:k + 50]), set()).add(i)
+    want = []
+    for i, w in rows:
+        for k in range(len(w) - 49):
+            if len(owners[tuple(w[k:k + 50])]) > 1:
+                if want and want[-1][0] == i and k <= want[-1][2]:
+                    want[-1][2] = k + 50
+                else:
+                    want.append([i, k, k + 50])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = shared_passages(docs).collect()
+    assert sorted([r.doc_id, r.start_word, r.end_word] for r in found) == want and len(want) == 205
+    assert all(r.other_doc_id == r.doc_id ^ 1 for r in found if r.doc_id < 300)
+
+
 def test_contamination_counts_hit_words(spark, texts):
     passage = _words(dict((r[0], r[1]) for r in made_up_texts())[100])[30:90]
     items = [(1, " ".join(passage[:25])), (2, " ".join(passage[20:40]).upper()), (3, "one"), (4, None), (5, "not there at all")]
