@@ -1,60 +1,60 @@
 """Interleave sources at target weights with proportionate-fair (Pfair) deadlines.
 
 Each source's documents are put in a fixed pseudo-random order and cut into
-blocks of equal size.  Weights become whole parts of a cycle of ``CYCLE``
-slots.  Block ``j`` of a source with ``p`` parts is released at slot
-``floor(j * CYCLE / p)`` and due by ``ceil((j + 1) * CYCLE / p)``; in every slot
+blocks of equal size.  Block ``j`` of a source with the share ``w`` of all weights
+is released at slot ``floor(j / w)`` and due by ``ceil((j + 1) / w)``; in every slot
 the released block with the earliest deadline runs.  After any number of slots
-a source is then less than one block away from its share.  Since the schedule
-repeats, one cycle is planned on the driver and joined to the blocks.
+a source is then less than one block away from its share.  Blocks are planned
+on the driver, one small row each, and joined to the documents.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.tokens import whole_row
 
-CYCLE = 1000
-#: Sources with a share of their own; all others together form one more.
-MOST_SOURCES = 250
+#: Stands for documents without a source, and for sources without a given weight.
 OTHERS = "(others)"
+#: Plans of up to so many blocks are sent to every task instead of dealing out the documents.
+SMALL_PLAN = 500_000
 
 
-def whole_parts(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as parts that add up to ``cycle``, at least one each, by largest remainder."""
-    if len(weights) > cycle or any(w <= 0 for w in weights.values()):
-        raise ValueError("weights must be positive and no more than the slots of a cycle")
-    total, free = sum(weights.values()), cycle - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:cycle - sum(parts.values())]:
-        parts[s] += 1
-    return parts
+def plan_blocks(weights: Mapping[str, float], sizes: Mapping[str, int], block_chars: int) -> Iterator[tuple[str, int, bool]]:
+    """Each slot's source and block, and whether all sources have lasted until then.
 
-
-def plan_cycle(parts: Mapping[str, int]) -> list[dict]:
-    """The slot of every block of one cycle, by earliest deadline among those released."""
-    cycle = sum(parts.values())
-    block = lambda s, j: (j * cycle // parts[s], -(-(j + 1) * cycle // parts[s]), s, j)
+    Weights are taken as exact fractions, so no rounding adds up.  Once a source
+    has run out, the others go on by deadline without empty slots.
+    """
+    if any(weights[s] <= 0 for s in sizes):
+        raise ValueError("weights must be positive")
+    exact = {s: Fraction(weights[s]) for s in sizes}
+    scale = lcm(*[w.denominator for w in exact.values()])
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(parts.values())
+    block = lambda s, j: (j * total // parts[s], -(-(j + 1) * total // parts[s]), s, j)
     waiting = [block(s, 0) for s in parts]
     heapq.heapify(waiting)
     ready: list[tuple] = []
-    plan = []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            release, deadline, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, j, release))
-        deadline, s, j, release = heapq.heappop(ready)
-        plan.append({"share": s, "turn": j, "turn_slot": slot})
-        if j + 1 < parts[s]:
+    slot, all_last = 0, True
+    while waiting or ready:
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, deadline, s, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, s, j))
+        _, s, j = heapq.heappop(ready)
+        all_last = all_last and j * block_chars < sizes[s]
+        # Empty texts at the very end may stand in a block of their own.
+        if j * block_chars <= sizes[s]:
+            yield s, j, all_last
+            slot += 1
             heapq.heappush(waiting, block(s, j + 1))
-    return plan
 
 
 def tempered_weights(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, float]:
@@ -67,8 +67,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
 
     Reading in order of ``slot`` gives the mixture.  ``weights`` names target
     weights by ``source``; sources it leaves out share the weight of
-    ``"(others)"`` and must not occur if that has none.  Without ``weights`` the
-    largest sources get the square root of their size.  No document is
+    ``"(others)"`` and must not occur if that has none.  Without ``weights`` each
+    source gets the square root of its size.  No document is
     dropped: ``in_mix`` marks the slots before the first source runs out, up to
     which the weights hold.  A null source belongs to the others, a null text
     has size 0.  Documents longer than a block leave the slots they fill to
@@ -77,12 +77,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     spark = documents.sparkSession
     documents = documents.drop("share", "source_block", "slot", "in_mix")
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    if weights is None:
-        largest = documents.groupBy("source").agg(F.sum(size).alias("n")).where("source is not null").orderBy(F.desc("n"), "source").limit(MOST_SOURCES)
-        own = [r.source for r in largest.collect()]
-    else:
-        own = [s for s in weights if s != OTHERS]
-    share = F.when(F.col("source").isin(own), F.col("source")).otherwise(OTHERS)
+    share = F.coalesce("source", F.lit(OTHERS))
+    if weights is not None:
+        share = F.when(F.col("source").isin([s for s in weights if s != OTHERS]), F.col("source")).otherwise(OTHERS)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.xxhash64("doc_id", F.lit(17))
     placed = documents.select(whole_row(documents), "doc_id", share.alias("share"), size.alias("_size"), order.alias("_order"),
@@ -93,19 +90,14 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     before = Window.partitionBy("share").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("share", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), "_n")
     sizes = {r.share: r.n for r in slices.groupBy("share").agg(F.sum("_n").alias("n")).collect()}
-    if not sizes:
-        sizes = {OTHERS: 0}
-    parts = whole_parts({s: weights[s] for s in sizes} if weights else tempered_weights(sizes))
-    plan = plan_cycle(parts)
-    slots = {(x["share"], x["turn"]): x["turn_slot"] for x in plan}
-    slot_of = lambda s, block: block // parts[s] * CYCLE + slots[s, block % parts[s]]
-    dry = min(slot_of(s, -(-n // block_chars)) for s, n in sizes.items())
+    plan = list(plan_blocks(weights or tempered_weights(sizes), sizes, block_chars)) if sizes else []
+    names, blocks, lasting = zip(*plan) if plan else ((), (), ())
+    slots = spark.createDataFrame(pa.table({
+        "share": pa.array(names, pa.string()), "source_block": pa.array(blocks, pa.int64()),
+        "slot": pa.array(range(len(plan)), pa.int64()), "in_mix": pa.array(lasting, pa.bool_())}))
 
     within = Window.partitionBy("share", "_salt").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0))
-    turns = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), "array<struct<share:string,turn:int,turn_slot:int>>")))
-    per_share = F.create_map(*[x for s, p in parts.items() for x in (F.lit(s), F.lit(p))])
-    blocks = placed.join(slices.drop("_n"), ["share", "_salt"]).withColumn("source_block", F.floor(start / block_chars)).withColumn("_parts", per_share[F.col("share")])
-    blocks = blocks.withColumn("turn", F.pmod("source_block", "_parts").cast("int")).join(F.broadcast(turns), ["share", "turn"])
-    slot = F.floor(F.col("source_block") / F.col("_parts")) * CYCLE + F.col("turn_slot")
-    return blocks.select("_row.*", "share", "source_block", slot.alias("slot"), (slot < dry).alias("in_mix"))
+    placed = placed.join(slices.drop("_n"), ["share", "_salt"]).withColumn("source_block", F.floor(start / block_chars))
+    placed = placed.join(F.broadcast(slots) if len(plan) <= SMALL_PLAN else slots, ["share", "source_block"])
+    return placed.select("_row.*", "share", "source_block", "slot", "in_mix")

@@ -13,7 +13,7 @@ from logpulse.llm import queries
 from logpulse.llm.contamination import find_contamination
 from logpulse.llm.graph import components, hubs
 from logpulse.llm.licences import MIT_TERMS, scan_licences
-from logpulse.llm.mixing import CYCLE, mix_sources, plan_cycle, whole_parts
+from logpulse.llm.mixing import mix_sources, plan_blocks
 from logpulse.llm.near_duplicates import near_duplicates
 from logpulse.llm.pseudonyms import Feistel, pseudonymise
 from logpulse.llm.quality_model import fit_rules, score_quality
@@ -152,14 +152,21 @@ def test_licences_in_any_spelling(spark):
 
 
 def test_mixture_stays_within_a_block_of_its_weights(texts):
-    parts = whole_parts({"a": 50, "b": 30, "c": 1, **{f"x{i}": 0.5 + i for i in range(17)}})
-    done = dict.fromkeys(parts, 0)
-    for x in plan_cycle(parts):
-        done[x["share"]] += 1
-        assert all(abs(done[s] - parts[s] * (x["turn_slot"] + 1) / CYCLE) < 1 for s in parts)
+    for weights in ({"a": 0.7, "b": 0.2, "c": 0.1}, {"a": 50, "b": 30, "c": 1, **{f"x{i}": 0.5 + i for i in range(17)}},
+                    {"a": 0.5, **{f"x{i}": 0.5 / 1200 for i in range(1200)}}):
+        total, done = sum(weights.values()), dict.fromkeys(weights, 0)
+        for slot, (s, block, lasting) in zip(range(1, 20_001), plan_blocks(weights, dict.fromkeys(weights, 10**6), 10)):
+            assert lasting and block == done[s]
+            done[s] += 1
+            assert abs(done[s] - weights[s] * slot / total) < 1 + 1e-6
+            if slot % 500 == 0:
+                assert all(abs(done[x] - weights[x] * slot / total) < 1 + 1e-6 for x in weights)
+    assert sorted(plan_blocks({"a": 1, "b": 3}, {"a": 25, "b": 20}, 10)) == [("a", 0, True), ("a", 1, False), ("a", 2, False), ("b", 0, True), ("b", 1, True), ("b", 2, False)]
     mixed = mix_sources(texts, {"s0": 2, "s1": 1, "s2": 1}, block_chars=500)
     assert mixed.count() == len(made_up_texts()) and mixed.columns[:4] == texts.columns
     assert mix_sources(texts.limit(0)).count() == 0
+    many = mix_sources(texts.withColumn("source", F.col("doc_id").cast("string")), block_chars=500)
+    assert many.count() == len(made_up_texts()) and many.filter("not share <=> coalesce(source, '(others)')").count() == 0
 
 
 def test_classifiers_on_held_out_texts(spark, mid_dir):
