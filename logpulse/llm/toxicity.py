@@ -20,10 +20,14 @@ from logpulse.llm.contamination import item_words
 from logpulse.session import checkpoint_root
 
 FOLDS = 3
-#: Words used as features at most, those that tell most about the categories.
+#: So many words that tell most about the categories are features, common words among them.
 MOST_WORDS = 400
-#: Share of the texts that must have a word, so that a few copies of one text don't make its words telling.
-LEAST_SHARE = 0.01
+#: Different texts that must have a word.
+LEAST_TEXTS = 5
+#: Words are features too, however rare, if a category has them this many standard deviations and times more often than chance.
+LEAST_DEVIATIONS, LEAST_LIFT = 5, 3
+#: Up to so many repeated texts are sent to every task instead of dealing out all texts.
+FEW_COPIES = 500_000
 
 #: Seed words that tell kinds of abuse apart where only one label, toxic, is given.
 KINDS = {
@@ -50,16 +54,28 @@ def _predict(model: LogisticRegressionModel, df: DataFrame, category: str) -> Da
 
 
 def telling_words(examples: DataFrame, categories: list[str]) -> list[str]:
-    """Words whose presence changes a category's odds most, among those common enough."""
-    each = examples.select(F.explode(F.array_distinct("_words")).alias("word"), *categories)
-    total = examples.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
+    """Words whose presence changes a category's odds most, and all that point to one.
+
+    Copies of a text count as one text together.
+    """
+    keyed = examples.withColumn("_text", F.xxhash64("_words"))
+    copied = keyed.groupBy("_text").agg(F.count("*").alias("_copies")).where("_copies > 1").checkpoint()
+    keyed = keyed.join(F.broadcast(copied) if copied.count() <= FEW_COPIES else copied, "_text", "left").withColumn(
+        "_weight", 1 / F.coalesce("_copies", F.lit(1)))
+    sums = [F.round(F.sum("_weight"), 6).alias("n"), *[F.round(F.sum(F.col(c) * F.col("_weight")), 6).alias(c) for c in categories]]
+    total = keyed.agg(*sums).first()
     if not total["n"]:
         return []
-    counts = each.groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).where(F.col("n") >= max(5, LEAST_SHARE * total["n"]))
+    each = keyed.select(F.explode(F.array_distinct("_words")).alias("word"), "_weight", *categories)
+    counts = each.groupBy("word").agg(*sums).where(F.col("n") >= LEAST_TEXTS)
     # Squared distance from the expected number of texts, in standard deviations.
-    strength = lambda c: F.pow(F.col(c) - F.col("n") * (total[c] / total["n"]), F.lit(2)) / F.col("n")
-    best = counts.withColumn("strength", F.greatest(*[strength(c) for c in categories], F.lit(0.0)))
-    return [r.word for r in best.orderBy(F.desc("strength"), "word").limit(MOST_WORDS).collect()]
+    chance = lambda c: F.col("n") * (total[c] / total["n"])
+    strength = lambda c: F.pow(F.col(c) - chance(c), F.lit(2)) / F.col("n")
+    points = lambda c: (F.col(c) >= LEAST_TEXTS) & (F.col(c) >= LEAST_LIFT * chance(c)) & (F.col(c) - chance(c) >= LEAST_DEVIATIONS * F.sqrt(chance(c)))
+    counts = counts.select("word", F.greatest(*[strength(c) for c in categories], F.lit(0.0)).alias("strength"),
+                           F.greatest(*[points(c) for c in categories], F.lit(False)).alias("points")).checkpoint()
+    best = counts.orderBy(F.desc("strength"), "word").limit(MOST_WORDS).select("word")
+    return sorted({r.word for r in best.union(counts.where("points").select("word")).collect()})
 
 
 def fit_chain(examples: DataFrame, categories: list[str]) -> Chain:
@@ -76,9 +92,11 @@ def fit_chain(examples: DataFrame, categories: list[str]) -> Chain:
     vocabulary = telling_words(rows, categories)
     words = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="_words", outputCol="_present").setBinary(True)
     rows = words.transform(rows).drop("_words").checkpoint()
+    # Spark weighs the penalty against the mean loss; a fixed one would drown words that few of many texts have.
+    penalty = min(0.0005, 1 / max(1, rows.count()))
     learner = lambda c: LogisticRegression(
         featuresCol="_inputs", labelCol=c, probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_class",
-        regParam=0.0005, standardization=False, maxIter=25, family="binomial")
+        regParam=penalty, standardization=False, maxIter=25, family="binomial")
     models: dict[str, LogisticRegressionModel] = {}
     for category in categories:
         rows = _with_inputs(rows, list(models))

@@ -178,6 +178,19 @@ def test_classifiers_on_held_out_texts(spark, mid_dir):
     assert toxic.filter("toxic = 1 and flagged").count() >= 0.7 * toxic.filter("toxic = 1").count()
 
 
+def test_rare_abuse_is_learned_but_copies_are_not(spark):
+    # Made-up texts: 2 percent are toxic, each with one of three insults; one toxic text has 60 copies.
+    rng = random.Random(3)
+    some = lambda: " ".join(f"word{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(8))}" for _ in range(30))
+    rows = [(i, some() + (f" {['dimwit', 'numbskull', 'blockhead'][i // 50 % 3]}" if i % 50 == 0 else ""), int(i % 50 == 0)) for i in range(6000)]
+    rows += [(7000 + i, "lonely sentence about harbours", 1) for i in range(60)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = fit_chain(examples, ["toxic"])
+    assert {"dimwit", "numbskull", "blockhead"} <= set(chain.words.vocabulary) and not {"lonely", "harbours"} & set(chain.words.vocabulary)
+    new = spark.createDataFrame([(1, some() + " dimwit"), (2, some() + " blockhead"), (3, some()), (4, some())], "doc_id long, text string")
+    assert [r.toxic > 0.5 for r in score_toxicity(new, chain).orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def test_empty_tables(spark, texts):
     none = texts.limit(0)
     assert [f(none).count() for f in (near_duplicates, remove_repeats, shared_passages, scan_licences, judge_quality)] == [0] * 5
