@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 
@@ -29,13 +30,18 @@ ROUNDS = 10
 LETTERS = "0123456789abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73049  # to the end of 2099
 
+#: Days that are only valid month first when written with two digits each, since there is no such month.
+MONTH_FIRST = [d for d in range(FIRST_DAY, FIRST_DAY + DAYS) if date.fromordinal(d).day > 12]
+
 #: What is looked for, by kind; the order settles overlaps.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]*[A-Za-z0-9]@[A-Za-z0-9](?:[A-Za-z0-9\-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
-    "date": r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./](?:\d\d)[./](?:19|20)\d\d)(?!\d)",
+    "date": r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./\-]\d\d[./\-](?:19|20)\d\d)(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ \-])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\d)",
+    "social": r"(?<![\w\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w\-])",
+    "french": r"(?<![\w+])(?:(?:\+|00)33[ .\-]?(?:\(0\)[ .\-]?)?|0)[1-9](?P<pair>[ .\-])\d\d(?:(?P=pair)\d\d){3}(?!\d)",
     "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?|\d{2,4}[ .\-])\d{3,4}[ .\-]?\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
@@ -103,6 +109,10 @@ def _secret(cipher: Feistel, text: str) -> str:
 def _date(cipher: Feistel, text: str) -> str | None:
     a, b, c = re.split(r"[./\-]", text)
     try:
+        if len(a) == 2 and int(b) > 12:
+            place = bisect_left(MONTH_FIRST, date(int(c), int(a), int(b)).toordinal())
+            new = date.fromordinal(MONTH_FIRST[cipher.permute("date month first", place, len(MONTH_FIRST))])
+            return new.strftime(f"%m{text[2]}%d{text[5]}%Y")
         day = date(int(a), int(b), int(c)) if len(a) == 4 else date(int(c), int(b), int(a))
     except ValueError:
         return None
@@ -127,6 +137,22 @@ def _card(cipher: Feistel, text: str) -> str:
     return _refill(text, new + str((int(_check_digit(new)) + off) % 10))
 
 
+def _social(cipher: Feistel, text: str) -> str:
+    """US social security numbers; areas 000, 666 and from 900 on don't exist, nor do groups or serials of zeros."""
+    area, group, serial = map(int, text.split("-"))
+    n = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    n, serial = divmod(cipher.permute("social", n, 898 * 99 * 9999), 9999)
+    area, group = divmod(n, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
+
+def _french(cipher: Feistel, text: str) -> str:
+    """French phone numbers: nine digits, the first not 0, after 0 or +33."""
+    own = text[-13:]
+    n = cipher.permute("french", int(re.sub(r"\D", "", own)) - 10 ** 8, 9 * 10 ** 8) + 10 ** 8
+    return text[:-13] + _refill(own, str(n))
+
+
 def _phone(cipher: Feistel, text: str) -> str:
     country = re.match(r"\+\d{1,3}(?=[ .\-(])", text)
     kept = country[0] if country else ""
@@ -134,7 +160,8 @@ def _phone(cipher: Feistel, text: str) -> str:
     return kept + _refill(text[len(kept):], f"{cipher.permute('phone', int(digits), 10 ** len(digits)):0{len(digits)}d}")
 
 
-REPLACE: dict[str, Callable] = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "card": _card, "phone": _phone}
+REPLACE: dict[str, Callable] = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "card": _card,
+                                "social": _social, "french": _french, "phone": _phone}
 
 
 def replace_values(text: str | None, cipher: Feistel) -> tuple[str | None, int]:

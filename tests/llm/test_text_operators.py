@@ -15,7 +15,7 @@ from logpulse.llm.graph import components, hubs
 from logpulse.llm.licences import MIT_TERMS, scan_licences
 from logpulse.llm.mixing import mix_sources, plan_blocks
 from logpulse.llm.near_duplicates import near_duplicates
-from logpulse.llm.pseudonyms import Feistel, pseudonymise
+from logpulse.llm.pseudonyms import Feistel, pseudonymise, replace_values
 from logpulse.llm.quality_model import fit_rules, score_quality
 from logpulse.llm.quality_rules import judge_quality
 from logpulse.llm.repeated_windows import remove_repeats
@@ -144,6 +144,17 @@ def test_pseudonyms_keep_format_links_and_the_way_back(spark):
     assert all(sorted(Feistel(b"k").permute("x", i, n) for i in range(n)) == list(range(n)) for n in (1, 2, 10, 97))
 
 
+def test_pseudonyms_for_more_spellings():
+    # All personal data is made up.
+    there, back = Feistel(b"k"), Feistel(b"k", back=True)
+    for text in ("12/31/1999", "31-12-1999", "03/04/2001", "123-45-6789", "899-99-9999", "665-01-0001", "667-01-0001", "01 42 68 53 00", "+33 1 42 68 53 00", "01.42.68.53.00"):
+        new, found = replace_values(f"so {text}, yes", there)
+        assert found == 1 and text not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"so {text}, yes")
+        assert replace_values(new, back) == (f"so {text}, yes", 1)
+    assert replace_values("01 42 68 53 00", there)[0][1:] == replace_values("+33 1 42 68 53 00", there)[0][4:]
+    assert replace_values("31/31/1999 666-12-1234", there)[1] == 0
+
+
 def test_licences_in_any_spelling(spark):
     changed = "The MIT Licence (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n" + MIT_TERMS.upper().replace(",", " ,").replace("SUBLICENSE", "sub-licence")
     rows = [(1, changed.replace("sub-licence", "sub-license")), (2, "text\nReleased under the MIT License!"), (3, None), (4, MIT_TERMS[:-30])]
