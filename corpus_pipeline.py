@@ -26,8 +26,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all, if the labels taught it no rule to tell them apart."""
     model = fit_rules(labelled(docs, _table(spark, sf_dir, "labels"), "quality", ~held_out()))
+    if not model.weights:
+        return docs
     return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 

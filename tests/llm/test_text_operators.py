@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_poor_texts
 from logpulse.llm import queries
 from logpulse.llm.contamination import find_contamination
 from logpulse.llm.graph import components, hubs
@@ -212,6 +213,11 @@ def test_empty_tables(spark, texts):
     assert score_toxicity(texts, chain).count() == len(made_up_texts())
 
 
+def test_documents_are_kept_without_usable_labels(spark, texts, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_poor_texts(spark, texts, str(tmp_path)).count() == len(made_up_texts())
+
+
 def test_hubs_never_join_separate_components(spark):
     links = [(1, 2), (2, 3), (3, 4), (4, 5), (9, 7), (8, 7), (7, 7)]
     table = spark.createDataFrame(links, "u long, v long")
