@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm.contamination import find_contamination
+from logpulse.llm.fingerprints import similar_fingerprints
 from logpulse.llm.licences import scan_licences
 from logpulse.llm.mixing import mix_sources
 from logpulse.llm.near_duplicates import near_duplicates
@@ -14,6 +17,7 @@ from logpulse.llm.quality_model import fit_rules, labelled, score_quality
 from logpulse.llm.quality_rules import judge_quality
 from logpulse.llm.repeated_windows import remove_repeats
 from logpulse.llm.shared_passages import shared_passages
+from logpulse.llm.token_alignment import align_tokens
 from logpulse.llm.toxicity import KINDS, fit_chain, score_toxicity, with_kinds
 
 #: Names the setting that holds the secret key of pseudonyms.
@@ -93,3 +97,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     model = fit_rules(labelled(documents, _read(spark, folder, "labels"), "quality", ~held_out()))
     return score_quality(documents, model).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in three bits at most."""
+    return similar_fingerprints(_read(spark, folder, "documents"))
+
+
+def tokenizer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and a sentence piece model cut each document, side by side.
+
+    Both are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    files = os.environ["TOKENIZER_DIR"].rstrip("/")
+    aligned = align_tokens(_read(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model", digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
