@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from logpulse.session import checkpoint_root
 
+#: Most links that a task has to hold on average.
+ROWS = 200_000
+
 
 def _pairs(links: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("a", "b")) -> DataFrame:
     """For each row, one row of two columns for each of ``pairs``."""
@@ -18,19 +21,6 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
 
 
-def hubs(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` as two hops tell: the smallest neighbour of a node's smallest neighbour.
-
-    Nodes with the same hub are connected, but connected ones may have
-    different hubs.  That is enough to skip comparisons, at the cost of one
-    aggregate and one join.
-    """
-    a, b = links.columns
-    smallest = _smallest(_pairs(links, (a, b), (b, a)))
-    return smallest.join(smallest.select(F.col("a").alias("root"), F.col("root").alias("component")), "root").select(
-        F.col("a").alias("node"), "component")
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every linked node.
 
@@ -43,16 +33,18 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct().checkpoint()
+    # Link tables are small beside the texts; many near-empty partitions would cost more than the links.
+    parts = 1 + edges.count() // ROWS
     # Edges are distinct, so their number and the XOR of their hashes tell whether a round changed any.
     content = lambda table: table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
     before, now = None, content(edges)
     while now != before:
-        both = _pairs(edges, ("a", "b"), ("b", "a"))
+        both = _pairs(edges.coalesce(parts), ("a", "b"), ("b", "a"))
         # Large star: larger neighbours of a node move to its smallest neighbour.
         large = (both.join(_smallest(both), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct().coalesce(parts))
         # Small star: smaller neighbours of a node, and itself, move there too.
         small = large.join(_smallest(large), "a")
-        edges = _pairs(small, ("b", "root"), ("a", "root")).where("a <> b").distinct().checkpoint()
+        edges = _pairs(small, ("b", "root"), ("a", "root")).where("a <> b").distinct().coalesce(parts).checkpoint()
         before, now = now, content(edges)
     return _pairs(edges, ("a", "b"), ("b", "b"), names=("node", "component")).distinct()

@@ -14,8 +14,9 @@
    classes are first compared with its smallest one only; classes linked by
    that are one component and need no further comparison, so a group of
    near copies never turns into all its pairs.  What is still apart is
-   compared with one more class of each band, another one in each, and only
-   what stays apart after that within its bands.
+   compared with one more class of each band, another one in each, again and
+   again while many candidates are left.  Only what stays apart then is
+   compared within its bands.
 4. Candidates whose sketches allow the wanted similarity are confirmed on the
    full shingle sets; confirmed links form the components.
 """
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.graph import components, hubs
+from logpulse.llm.graph import components
 from logpulse.llm.tokens import NO_ID, WordBatch, bound_batches, mix, text_groups
 from logpulse.session import checkpoint_root
 
@@ -41,7 +42,7 @@ VALUES = 400
 SKETCH_BITS = 1024
 WORDS = SKETCH_BITS // 64
 #: Standard errors by which a sketch may fall short of the wanted similarity.
-MARGIN = 4
+MARGIN = 5.5
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _draw.integers(0, 2**31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -178,21 +179,35 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int
     links = _confirmed(led, sets, percent).checkpoint()
 
     def apart(links: DataFrame) -> DataFrame:
-        """Members of the buckets whose classes are not yet known to be connected."""
-        joined = hubs(links).withColumnRenamed("node", "class")
+        """Members of the buckets whose classes are not all connected."""
+        joined = components(links).withColumnRenamed("node", "class")
         placed = members.join(joined, "class", "left").select("bucket", "class", F.coalesce("component", "class").alias("component"))
         several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         return placed.join(several.select("bucket"), "bucket").checkpoint()
 
-    # The smallest class leads all its buckets; now each bucket draws a leader of its own.
-    placed = apart(links).withColumn("turn", F.xxhash64("class", "bucket"))
-    leaders = placed.join(placed.groupBy("bucket").agg(F.min("turn").alias("turn")), ["bucket", "turn"])
-    drawn = placed.join(leaders.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca")), "bucket").where("component <> _ca")
-    drawn = near(drawn.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct())
-    links = links.union(_confirmed(drawn, sets, percent)).checkpoint()
+    def comparisons(placed: DataFrame) -> int:
+        """How many pairs of classes share a bucket but no component, counted in each bucket."""
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket").agg(
+            F.sum("size").alias("all"), F.sum(F.col("size") * F.col("size")).alias("within"))
+        return sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
+
+    # The smallest class leads all its buckets; now each bucket draws a leader of its own, until none
+    # finds a link, or the candidates left to expect are no more than the rows at hand.
+    placed, turn, more, few = apart(links), 0, True, members.count()
+    while more and (left := comparisons(placed)) > few:
+        turn += 1
+        turns = placed.withColumn("turn", F.xxhash64("class", "bucket", F.lit(turn)))
+        leaders = turns.groupBy("bucket").agg(F.min_by(F.struct("class", "component"), "turn").alias("leader"))
+        drawn = placed.join(leaders, "bucket").where("component <> leader.component").select(
+            F.least("leader.class", "class").alias("a"), F.greatest("leader.class", "class").alias("b")).checkpoint()
+        alike = near(drawn.distinct()).checkpoint()
+        confirmed = _confirmed(alike, sets, percent).checkpoint()
+        more = not confirmed.isEmpty() and alike.count() * left > few * drawn.count()
+        links = links.union(confirmed)
+        placed = apart(links)
 
     # Compare what is left across components.
-    placed = apart(links).join(sketches, "class")
+    placed = placed.join(sketches, "class")
     left = placed.select("bucket", F.col("class").alias("a"), F.col("component").alias("_ca"), F.col("sketch").alias("_a"),
                          F.col("n_shingles").alias("_na"))
     right = placed.select(F.col("bucket").alias("_bucket"), F.col("class").alias("b"), F.col("component").alias("_cb"), F.col("sketch").alias("_b"),

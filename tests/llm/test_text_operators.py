@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_poor_texts
 from logpulse.llm import queries
 from logpulse.llm.contamination import find_contamination
-from logpulse.llm.graph import components, hubs
+from logpulse.llm.graph import components
 from logpulse.llm.licences import MIT_TERMS, scan_licences
 from logpulse.llm.mixing import mix_sources, plan_blocks
 from logpulse.llm.near_duplicates import near_duplicates
@@ -218,12 +218,35 @@ def test_documents_are_kept_without_usable_labels(spark, texts, tmp_path):
     assert drop_poor_texts(spark, texts, str(tmp_path)).count() == len(made_up_texts())
 
 
-def test_hubs_never_join_separate_components(spark):
+def test_components_of_a_chain_and_a_star(spark):
     links = [(1, 2), (2, 3), (3, 4), (4, 5), (9, 7), (8, 7), (7, 7)]
     table = spark.createDataFrame(links, "u long, v long")
     whole = {r.node: r.component for r in components(table).collect()}
     assert whole == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 7, 9: 7}
-    near = {r.node: r.component for r in hubs(table).collect()}
-    assert near.keys() == whole.keys()
-    assert all(whole[node] == whole[hub] for node, hub in near.items())
-    assert near[8] == near[9] == 7
+
+
+def test_near_copies_take_a_few_comparisons_each(spark, monkeypatch):
+    """A cloud of made-up copies near the limit, where comparing all pairs would take half its size for each copy."""
+    from logpulse.llm import near_duplicates as module
+
+    rng, pairs, confirm = random.Random(3), [0], module._confirmed
+    base = [f"w{k}" for k in range(300)]
+
+    def counted(candidates, sets, percent):
+        pairs[-1] += candidates.count()
+        return confirm(candidates, sets, percent)
+
+    monkeypatch.setattr(module, "_confirmed", counted)
+    for size in (150, 300):
+        rows = [(i, " ".join(f"x{rng.random()}" if rng.random() < 0.022 else w for w in base)) for i in range(size)]
+        sets = [{tuple(w[k:k + 5]) for k in range(296)} for w in (t.split() for _, t in rows)]
+        group = list(range(size))
+        for a in range(size):
+            for b in range(a):
+                if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                    low, high = sorted((group[a], group[b]))
+                    group = [low if g == high else g for g in group]
+        pairs[-1] = 0
+        found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+        assert pairs[-1] <= 5 * size
