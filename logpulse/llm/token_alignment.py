@@ -19,6 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +64,30 @@ class _Pair:
         blank_inside = any("▁" in p.lstrip("▁") for p in names)
         self.cut = re.compile(r"(?!)" if blank_inside else r"(?<=\S)(?= .)", re.DOTALL)
 
-    def encode(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of texts that begin with a blank; none where the tokens don't spell the text."""
-        coded = zip(parts, self.a.encode_batch(parts, add_special_tokens=False), self.b.encode([p[1:] for p in parts], num_threads=1))
-        for part, a, b in coded:
-            text, a = part.encode(), a.ids
-            same = b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
-            yield (a, b) if same else ([], [])
+    def encode(self, parts: list[str], together: int = 500) -> tuple[list[str], list[int], list[int], list[str]]:
+        """Token ids of both sides for texts that begin with a blank.
+
+        Many texts are encoded as one, unless they end in a blank.  Returns the
+        texts in the order of their tokens, the tokens, and the texts that a
+        tokenizer alters.
+        """
+        solid = [p for p in parts if not p[-1].isspace()]
+        blocks = [solid[k:k + together] for k in range(0, len(solid), together)] + [[p] for p in parts if p[-1].isspace()]
+        texts = ["".join(block) for block in blocks]
+        coded = zip(blocks, texts, self.a.encode_batch(texts, add_special_tokens=False), self.b.encode([t[1:] for t in texts], num_threads=1))
+        spelled, all_a, all_b, again = [], [], [], []
+        for block, text, a, b in coded:
+            a, text = a.ids, text.encode()
+            if b"".join(map(self.bytes_a.__getitem__, a)) == text == b"".join(map(self.bytes_b.__getitem__, b)):
+                spelled += block
+                all_a += a
+                all_b += b
+            else:
+                again += block
+        if together == 1 or not again:
+            return spelled, all_a, all_b, again
+        single = self.encode(again, 1)
+        return spelled + single[0], all_a + single[1], all_b + single[2], single[3]
 
 
 def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,9 +124,12 @@ class _Pieces:
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in side], np.int64) for side in (pair.bytes_a, pair.bytes_b))
 
     def add(self, pieces: list[str]) -> None:
-        coded = list(self.pair.encode(pieces))
-        per_a, per_b = (np.array([len(c[k]) for c in coded], np.int64) for k in (0, 1))
-        a, b = (np.array([i for c in coded for i in c[k]], np.int64) for k in (0, 1))
+        spelled, a, b, altered = self.pair.encode(pieces)
+        pieces, a, b = spelled + altered, np.array(a, np.int64), np.array(b, np.int64)
+        ends = np.cumsum([len(p.encode()) for p in spelled])
+        per_a, per_b = (np.diff(np.searchsorted(np.cumsum(sizes[ids]), ends, side="right"), prepend=0) if spelled else np.zeros(0, np.int64)
+                        for sizes, ids in ((self.sizes_a, a), (self.sizes_b, b)))
+        per_a, per_b = (np.append(per, np.zeros(len(altered), np.int64)) for per in (per_a, per_b))
         end_a, end_b = np.append(0, np.cumsum(per_a)), np.append(0, np.cumsum(per_b))
         if len(a):
             group_a, group_b, first, last = align(self.sizes_a[a], self.sizes_b[b])
@@ -128,7 +149,7 @@ class _Pieces:
     def _texts(a, b, group_a, group_b, closes) -> list[str]:
         """The groups of each piece as ``a1,a2|b1;a3|b2``."""
         cut = lambda ids, group: [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(ids)]
-        a_at, b_at, a, b = cut(a, group_a), cut(b, group_b), [str(i) for i in a.tolist()], [str(i) for i in b.tolist()]
+        a_at, b_at, a, b = cut(a, group_a), cut(b, group_b), list(map(str, a.tolist())), list(map(str, b.tolist()))
         groups = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
         return [";".join(groups[i:j]) for i, j in zip(closes[:-1].tolist(), closes[1:].tolist())]
 
@@ -140,7 +161,7 @@ def _chunk_row(chunk: int, ids: pa.Array, texts: list[str | None], known: _Piece
     known.add(list(set().union(*pieces) - known.place.keys()))
     places = [list(map(known.place.__getitem__, p)) for p in pieces]
     sizes = np.array([len(p) for p in places], np.int64)
-    flat = np.fromiter((k for p in places for k in p), np.int64, sizes.sum())
+    flat = np.fromiter(chain.from_iterable(places), np.int64, sizes.sum())
     owner = np.repeat(np.arange(len(texts)), sizes)
     # A piece whose tokens don't spell it leaves its document without tokens.
     spelled = np.bincount(owner[known.counts[flat, 0] == 0], minlength=len(texts)) == 0
