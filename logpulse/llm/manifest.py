@@ -18,12 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logpulse.llm.tokens import evaluate_once
 from logpulse.session import job_dir
 
 #: The columns that a leaf vouches for, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Children of an inner node.
 RUN = 3
+#: Levels built at once.
+LEVELS = 6
 #: Levels from here on belong to the tree above the sources; the level before links the two.
 ABOVE = 32
 #: Nodes with more than this part of all leaves below them are broadcast, since
@@ -50,7 +53,7 @@ SELECT * FROM climb
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves`` and inner ``nodes`` with links to their parents, ``subroots`` by source, and the ``root``.
+    """``leaves`` and inner ``nodes`` with links to their parents, ``subroots`` by source, and the ``root`` over ``size`` leaves.
 
     Digests in the tables are binary.  ``root`` is hexadecimal, or missing for an empty table.
     """
@@ -59,6 +62,7 @@ class Manifest:
     nodes: DataFrame
     subroots: DataFrame
     root: str | None
+    size: int
 
 
 def row_digest(fields: tuple[str, ...] = FIELDS) -> Column:
@@ -68,8 +72,15 @@ def row_digest(fields: tuple[str, ...] = FIELDS) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _node_id(first: Column, level: int) -> Column:
-    return F.shiftleft(first, 6) + F.lit(level)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a shared folder and go on from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _node_id(first: Column, level: Column) -> Column:
+    """A number for the node of that level above the leaf number ``first``."""
+    return F.shiftleft(first, 6) + level
 
 
 def _placed(rows: DataFrame, group: str, order: list[str], path: str) -> DataFrame:
@@ -79,10 +90,8 @@ def _placed(rows: DataFrame, group: str, order: list[str], path: str) -> DataFra
     is ever gathered.  The numbers from ``base`` to ``base + n`` belong to one
     group only.
     """
-    spark = rows.sparkSession
-    rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).select(
-        "*", F.monotonically_increasing_id().alias("spot")).write.parquet(path)
-    stored = spark.read.parquet(path).withColumn("part", F.shiftright("spot", 33))
+    placed = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    stored = _stored(placed.select("*", F.monotonically_increasing_id().alias("spot")), path).withColumn("part", F.shiftright("spot", 33))
     runs = stored.groupBy(group, "part").agg(F.min("spot").alias("first"), F.count("*").alias("size"))
     whole = Window.partitionBy(group)
     runs = runs.select(
@@ -92,31 +101,49 @@ def _placed(rows: DataFrame, group: str, order: list[str], path: str) -> DataFra
     return joined.withColumn("place", F.col("spot") + F.col("_shift")).drop("spot", "part", "_group", "_part", "_shift")
 
 
-def _linked(nodes: DataFrame, level: int, end: Column) -> DataFrame:
+def _linked(nodes: DataFrame, end: Column) -> DataFrame:
     """Add the ``parent`` of each node and its ``slot`` there; the last node of a tree leads to ``end``."""
-    up = F.floor(F.col("place") / RUN)
     inner = F.col("n") > 1
+    first = F.col("base") + F.floor(F.col("place") / RUN) * RUN * F.col("width")
     return nodes.withColumns({
-        "parent": F.when(inner, _node_id(F.col("base") + up * RUN ** (level % ABOVE + 1), level + 1)).otherwise(end),
+        "parent": F.when(inner, _node_id(first, F.col("level") + 1)).otherwise(end),
         "slot": F.when(inner, F.col("place") % RUN).cast("int")})
 
 
-def _build_levels(nodes: DataFrame, level: int, end: Column, folder: str) -> list[DataFrame]:
-    """The given nodes and all levels above them, each stored before the next one is built."""
-    spark = nodes.sparkSession
-    most = nodes.agg(F.max("n")).first()[0] or 0
-    levels = [_linked(nodes, level, end)]
+def _raised(below: str) -> Column:
+    """The nodes above the ``below`` ones, an array in order of place: each run of three becomes one."""
+    starts = F.sequence(F.lit(0), F.floor((F.size(below) - 1) / RUN).cast("int"))
+    runs = F.transform(starts, lambda k: F.slice(below, k * RUN + 1, RUN))
+    above = F.transform(runs, lambda run: F.struct(
+        F.floor(run[0]["place"] / RUN).alias("place"),
+        F.aggregate(run, F.lit(b""), lambda kids, node: F.concat(kids, node["digest"])).alias("kids"),
+        F.aggregate(run, F.lit(0).cast("long"), lambda sum_, node: sum_ + node["leaves"]).alias("leaves")))
+    digest = lambda node: F.unhex(F.sha2(F.lower(F.hex(node["kids"])).cast("binary"), 256))
+    return F.transform(above, lambda node: F.struct(
+        node["place"].alias("place"), digest(node).alias("digest"), node["leaves"].alias("leaves"), node["kids"].alias("kids")))
+
+
+def _build_levels(leaves: DataFrame, level: int, end: Column, folder: str) -> list[DataFrame]:
+    """Tables of the given nodes and all those above them.
+
+    ``LEVELS`` levels are built at once, for blocks of as many neighbours as meet within these.
+    """
+    most = leaves.agg(F.max("n")).first()[0] or 0
+    tables, width = [_linked(leaves.withColumns({"level": F.lit(level), "width": F.lit(1).cast("long")}), end)], 1
     while most > 1:
-        level, most = level + 1, -(-most // RUN)
-        runs = levels[-1].where("n > 1").groupBy("base", "n", F.floor(F.col("place") / RUN).alias("place")).agg(
-            F.sort_array(F.collect_list(F.struct("slot", "digest"))).alias("run"), F.sum("leaves").alias("leaves"))
-        kids = F.concat(*[F.coalesce(F.get("run", F.lit(k))["digest"], F.lit(b"")) for k in range(RUN)])
-        built = runs.withColumn("kids", kids).select(
-            _node_id(F.col("base") + F.col("place") * RUN ** (level % ABOVE), level).alias("id"), "kids", "leaves", "base", "place",
-            F.ceil(F.col("n") / RUN).alias("n"), F.unhex(F.sha2(F.lower(F.hex("kids")), 256)).alias("digest"))
-        _linked(built, level, end).write.parquet(f"{folder}/level-{level}")
-        levels.append(spark.read.parquet(f"{folder}/level-{level}"))
-    return levels
+        size = RUN ** LEVELS
+        built = tables[-1].where((F.col("n") > 1) & (F.col("level") == level)).groupBy("base", "n", F.floor(F.col("place") / size)).agg(
+            F.sort_array(F.collect_list(F.struct("place", "digest", "leaves"))).alias("_0")).select("base", "n", "_0")
+        for k in range(1, LEVELS + 1):
+            goes_on = F.ceil(F.col("n") / RUN ** (k - 1)) > 1
+            built = evaluate_once(built, **{f"_{k}": F.when(goes_on, _raised(f"_{k - 1}"))})
+        steps = [F.struct(F.lit(level + k).alias("level"), F.lit(width * RUN ** k).cast("long").alias("width"),
+                          F.ceil(F.col("n") / RUN ** k).alias("n"), F.col(f"_{k}").alias("nodes")) for k in range(1, LEVELS + 1)]
+        nodes = built.select("base", F.inline(F.array(*steps))).select("base", "level", "width", "n", F.inline("nodes"))
+        level, width, most = level + LEVELS, width * size, -(-most // size)
+        identity = _node_id(F.col("base") + F.col("place") * F.col("width"), F.col("level"))
+        tables.append(_stored(_linked(nodes.withColumn("id", identity), end), f"{folder}/nodes-{level}"))
+    return tables
 
 
 def _union(tables: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -136,7 +163,8 @@ def build_manifest(documents: DataFrame, fields: tuple[str, ...] = FIELDS) -> Ma
     folder = job_dir(spark, "manifest")
     rows = documents.select("doc_id", "source", row_digest(fields).alias("digest"))
     leaves = _placed(rows, "source", ["doc_id", "digest"], f"{folder}/leaves").withColumn("leaves", F.lit(1).cast("long"))
-    levels = _build_levels(leaves, 0, _node_id(F.col("base"), ABOVE - 1), folder)
+    crossing_id = _node_id(F.col("base"), F.lit(ABOVE - 1))
+    levels = _build_levels(leaves, 0, crossing_id, folder)
 
     tops = _union([t.where("n = 1") for t in levels], ["base", "digest"])
     sizes = leaves.groupBy("base").agg(F.any_value("source").alias("source"), F.count("*").alias("leaves"))
@@ -145,11 +173,11 @@ def build_manifest(documents: DataFrame, fields: tuple[str, ...] = FIELDS) -> Ma
     above = _build_levels(sources, ABOVE, F.lit(None).cast("long"), folder)
 
     # The row between a source's own tree and the tree above hands a digest on unchanged.
-    crossing = above[0].withColumns({"id": _node_id(F.col("source_base"), ABOVE - 1), "kids": F.lit(None).cast("binary")})
+    crossing = above[0].withColumns({"id": _node_id(F.col("source_base"), F.lit(ABOVE - 1)), "kids": F.lit(None).cast("binary")})
     nodes = _union([*levels[1:], crossing, *above[1:]], ["id", "parent", "slot", "kids", "leaves"])
-    root = _union(above, ["n", "digest"]).where("n = 1").select(F.lower(F.hex("digest"))).first()
+    root = _union(above, ["n", "digest", "leaves"]).where("n = 1").select(F.lower(F.hex("digest")), "leaves").first()
     return Manifest(levels[0], nodes, above[0].select("source", F.col("source_base").alias("base"), F.col("digest").alias("subroot")),
-                    root[0] if root else None)
+                    *(root or (None, 0)))
 
 
 def _climb(spark: SparkSession, starts: DataFrame, nodes: DataFrame, high: bool, path: str) -> DataFrame:
@@ -159,10 +187,9 @@ def _climb(spark: SparkSession, starts: DataFrame, nodes: DataFrame, high: bool,
     before = spark.conf.get(limit, None)
     spark.conf.set(limit, "-1")
     try:
-        spark.sql(query, starts=starts, nodes=nodes).write.parquet(path)
+        return _stored(spark.sql(query, starts=starts, nodes=nodes), path)
     finally:
         spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
-    return spark.read.parquet(path)
 
 
 def verify_documents(manifest: Manifest, documents: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
@@ -183,10 +210,9 @@ def verify_documents(manifest: Manifest, documents: DataFrame, fields: tuple[str
     rows = documents.select("doc_id", row_digest(fields).alias("now"))
     rows = rows.join(leaves, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("now") == F.col("_digest")), "left").drop("_id", "_digest")
     rows = rows.join(by_id, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "now", F.coalesce("same", "first").alias("leaf"))
-    rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "now", "leaf.*").write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    rows = _stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "now", "leaf.*"), f"{folder}/rows")
 
-    most = (manifest.leaves.count() + 1) * LARGE_PART
+    most = manifest.size * LARGE_PART
     large = manifest.nodes.where(F.col("leaves") > most)
     marks = F.broadcast(large.select(F.col("id").alias("_large")))
     marked = lambda table: table.join(marks, F.col("parent") == F.col("_large"), "left").withColumn("high", F.col("_large").isNotNull()).drop("_large")

@@ -57,8 +57,8 @@ def _expected(rows) -> dict:
             for number, (s, tree) in enumerate(zip(order, trees)) for place, row in enumerate(sorted(by_source[s], key=lambda r: r[0]))}
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 10}, {None: 4, "b": 30, "é": 1, "z": 3}, {f"s{k}": 1 + k % 3 for k in range(11)}])
-@pytest.mark.parametrize("large", [1 / 10_000, 0.2])
+@pytest.mark.parametrize("sizes, large", [
+    ({"a": 1}, 1 / 10_000), ({None: 4, "b": 30, "é": 1, "z": 3}, 0.2), ({f"s{k}": 1 + k % 3 for k in range(11)} | {"long": 800}, 0.01)])
 def test_equals_plain_trees(spark, monkeypatch, sizes, large):
     monkeypatch.setattr(manifest, "LARGE_PART", large)  # the greater one makes low nodes take the way of a large table
     rows = _rows(sizes)
