@@ -16,6 +16,8 @@ from logpulse.session import job_dir, use_utc
 from logpulse.sinks.writers import write_table
 from logpulse.sources import read_table, stream_table
 from logpulse.streaming import dashboard, dedup, enrichment, monitor
+from logpulse.streaming.service import run_monitor, running_metrics
+from logpulse.streaming.window_ledger import run_of
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +41,6 @@ def _window_monitor(spark: SparkSession, folder: str, measure: str, job: str) ->
     query = monitor.start_window_monitor(
         _topic_stream(spark, folder), f"{root}/ledger", f"{root}/checkpoint",
         measure=measure, available_now=True, report_path=f"{root}/reports",
-        state_partitions=_replay_partitions(spark),
     )
     _run(query)
     return monitor.current_monitor_windows(monitor.read_window_ledger(spark, f"{root}/ledger"))
@@ -66,6 +67,13 @@ def combined_traffic_monitor(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_metrics_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The running metrics after the service has read the whole topic, with its ledger and feed."""
+    root = job_dir(spark, "live_metrics_service")
+    run_monitor(_topic_stream(spark, folder), f"{root}/ledger", f"{root}/checkpoint", feed_path=f"{root}/feed", available_now=True)
+    return running_metrics(spark, f"{root}/ledger", run_of(spark, f"{root}/checkpoint"))
+
+
 def event_time_traffic_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines per event-time window, late lines set aside."""
     root = job_dir(spark, "event_time_traffic_monitor")

@@ -3,6 +3,8 @@ parsed-line monitor on event time."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,25 +14,23 @@ from logpulse.functions import windows as W
 from logpulse.operators import topic as T
 from logpulse.operators import traffic
 from logpulse.operators.reports import flood_report, traffic_report
+from logpulse.sources.topic import with_ingest_time
+from logpulse.streaming import window_ledger
 from logpulse.streaming.ledger import latest_per_key, read_batches, write_batch
 
-WINDOW_LEDGER = StructType([
-    StructField("window_start", TimestampType()),
-    StructField("window_end", TimestampType()),
-    StructField("request_count", LongType()),
-    StructField("error_404s", LongType()),
-])
-
 EVENT_LEDGER = StructType([
     StructField("window_start", TimestampType()),
     StructField("request_count", LongType()),
     StructField("not_found_requests", LongType()),
 ])
 
-# How far one topic partition may lag behind the others before its records are
-# dropped.  A window is one small row of state, so a day of them costs little.
+# The console view keeps its windows in memory, and forgets those that ended
+# this long before the newest record.  The ledger forgets none.
 WATERMARK = "1 day"
 
+# Batches after which the ledger is folded into one table: about an hour of 5-second triggers.
+COMPACT_EVERY = 720
+
 MEASURES = ("requests", "not_found", "both")
 
 
@@ -68,32 +68,25 @@ def start_query(stream_writer, checkpoint: str, trigger: str | None = "5 seconds
         spark.conf.set(key, before)
 
 
-def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int = W.WINDOW_SECONDS,
-                         watermark: str = WATERMARK, needle: str = traffic.NOT_FOUND_TEXT,
-                         time_col: str = "broker_ts") -> DataFrame:
-    """Stateful ingest-time window counts of records and/or ``needle`` matches.
+def window_counts(records: DataFrame, measure: str = "both", seconds: int = W.WINDOW_SECONDS,
+                  needle: str = traffic.NOT_FOUND_TEXT, time_col: str = "broker_ts") -> DataFrame:
+    """Ingest-time window counts of records and/or ``needle`` matches.
 
     ``measure`` is ``requests`` (all records), ``not_found`` (only records
     whose text contains ``needle``) or ``both`` in one aggregate, which reads
-    the topic once.  Windows follow ``time_col``: the broker time by default,
-    or a processing-time stamp from ``sources.topic.with_ingest_time``.  The
-    watermark on it lets Spark drop the state of windows that can no longer
-    change.
+    the records once.  Windows follow ``time_col``.
     """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}")
     matches = traffic.contains_text(F.col("payload"), needle)
-    src = records.withWatermark(time_col, watermark)
-    if measure == "not_found":
-        src = src.filter(matches)
-    window = F.window(time_col, f"{seconds} seconds").alias("window")
+    src = records.filter(matches) if measure == "not_found" else records
     none = F.lit(None).cast("long")
     aggregates = {
         "requests": [F.count(F.lit(1)).alias("request_count")],
         "not_found": [F.count(F.lit(1)).alias("error_404s")],
         "both": [F.count(F.lit(1)).alias("request_count"), F.count_if(matches).alias("error_404s")],
     }[measure]
-    counted = W.with_window_bounds(src.groupBy(window).agg(*aggregates))
+    counted = W.with_window_bounds(src.groupBy(F.window(time_col, f"{seconds} seconds").alias("window")).agg(*aggregates))
     return counted.select(
         "window_start", "window_end",
         (F.col("request_count") if measure != "not_found" else none).alias("request_count"),
@@ -101,17 +94,24 @@ def window_counts_stream(records: DataFrame, measure: str = "both", seconds: int
     )
 
 
-def _window_batch_writer(ledger_path: str, report_path: str | None, measure: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not report_path:
-            write_batch(batch, ledger_path, batch_id)
-            return
+def _window_batch_writer(ledger_path: str, checkpoint: str, report_path: str | None, measure: str, seconds: int,
+                         compact_every: int, after_batch: Callable[[int], None] | None):
+    def write(records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        run_id = window_ledger.run_of(spark, checkpoint)
+        if batch_id and batch_id % compact_every == 0:
+            window_ledger.compact(spark, ledger_path, run_id, before_batch=batch_id)
+        added = window_counts(records, measure, seconds)
+        batch = window_ledger.add_to_totals(added, ledger_path, run_id, batch_id)
         batch.persist()  # written twice: keep the batch's windows instead of recomputing them
         try:
-            write_batch(batch, ledger_path, batch_id)
-            write_batch(monitor_report_lines(batch, measure), report_path, batch_id, fmt="text")
+            window_ledger.write_updates(batch, ledger_path, run_id, batch_id)
+            if report_path:
+                write_batch(monitor_report_lines(batch, measure), report_path, batch_id, fmt="text")
         finally:
             batch.unpersist()
+        if after_batch:
+            after_batch(run_id)
 
     return write
 
@@ -139,37 +139,41 @@ def monitor_report_lines(windows: DataFrame, measure: str = "both") -> DataFrame
 
 def start_window_monitor(records: DataFrame, ledger_path: str, checkpoint: str, *,
                          measure: str = "both", seconds: int = W.WINDOW_SECONDS,
-                         watermark: str = WATERMARK, trigger: str = "5 seconds",
-                         available_now: bool = False, report_path: str | None = None,
-                         name: str | None = None, time_col: str = "broker_ts",
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         trigger: str = "5 seconds", available_now: bool = False,
+                         report_path: str | None = None, name: str | None = None,
+                         processing_time: bool = False, compact_every: int = COMPACT_EVERY,
+                         after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the spike and/or 404 monitor on a stream of topic records.
 
-    Every trigger emits the windows that changed, with cumulative counts
-    (update mode), and writes them to ``{ledger_path}/batch_id=N``.  Report
-    texts go to ``report_path`` when given.  Stop it with ``query.stop()``.
+    Every trigger counts the batch's own records, adds them to the windows'
+    stored totals and writes the windows that changed, with cumulative counts,
+    to the ledger (``streaming.window_ledger``).  So every record counts,
+    however far its topic partition lags, and a batch that runs again replaces
+    its earlier write.  Windows follow the broker time, or with
+    ``processing_time`` the moment at which the monitor reads a record.
+
+    Report texts go to ``report_path`` when given.  ``after_batch`` is called
+    with the run id after each batch.  Stop it with ``query.stop()``.
     """
-    counts = window_counts_stream(records, measure, seconds, watermark, time_col=time_col)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _window_batch_writer(ledger_path, report_path, measure)
-    )
-    return start_query(writer, checkpoint, trigger, available_now, name,
-                       state_partitions=state_partitions, spark=records.sparkSession)
+    if measure not in MEASURES:
+        raise ValueError(f"measure must be one of {MEASURES}")
+    if processing_time:
+        records = with_ingest_time(records, "broker_ts")
+    writer = records.writeStream.foreachBatch(
+        _window_batch_writer(ledger_path, checkpoint, report_path, measure, seconds, compact_every, after_batch))
+    return start_query(writer, checkpoint, trigger, available_now, name)
 
 
 def read_window_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return read_batches(spark, ledger_path, WINDOW_LEDGER)
+    """The monitor's updates: run and batch id, window, cumulative counts, write time."""
+    return window_ledger.read_updates(spark, ledger_path)
 
 
 def current_monitor_windows(ledger: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataFrame:
-    """Each window's counts as of its latest batch, with rate and flags.
-
-    Update mode writes cumulative counts, so the latest batch holds the
-    current value; a window emitted twice still counts once.
-    """
-    current = latest_per_key(ledger, ["window_start"], ["window_end", "request_count", "error_404s"])
+    """Each window's counts as of its run's latest batch, with rate and flags."""
+    current = latest_per_key(ledger, ["run_id", "window_start"], ["window_end", "request_count", "error_404s"])
     return current.select(
-        "window_start", "window_end", "request_count",
+        "run_id", "window_start", "window_end", "request_count",
         W.rate(F.col("request_count"), seconds).alias("rate"),
         W.is_spike(F.col("request_count"), seconds).alias("is_spike"),
         "error_404s",
@@ -254,30 +258,9 @@ def start_report_view(records: DataFrame, checkpoint: str, *, measure: str = "bo
     A live view for operators: ``sink="console"`` prints to the driver log,
     ``sink="memory"`` keeps the texts in table ``name`` for inspection.
     """
-    counts = window_counts_stream(records, measure, seconds, watermark)
+    counts = window_counts(records.withWatermark("broker_ts", watermark), measure, seconds)
     texts = monitor_report_lines(counts, measure)
     writer = texts.writeStream.outputMode("update").format(sink)
     if sink == "console":
         writer = writer.option("truncate", "false")
     return start_query(writer, checkpoint, trigger, available_now, name)
-
-
-def compacted_monitor_windows(ledger: DataFrame) -> DataFrame:
-    """Each window's latest counts with the batch id they came from, ready to
-    store as a compacted table (``sinks.writers.compact_windows``)."""
-    return latest_per_key(ledger, ["window_start"], ["window_end", "request_count", "error_404s", "batch_id"])
-
-
-def current_from_compacted(spark: SparkSession, compacted: DataFrame, ledger_path: str,
-                           after_batch: int, seconds: int = W.WINDOW_SECONDS) -> DataFrame:
-    """Current windows from a compacted table plus the batches written since.
-
-    Only ledger folders with ``batch_id > after_batch`` are read (partition
-    pruning on the folder name), so a long run is not rescanned on every
-    refresh.  A window updated after compaction takes its newer counts.
-    """
-    recent = read_window_ledger(spark, ledger_path).filter(F.col("batch_id") > after_batch)
-    both = compacted.select("window_start", "window_end", "request_count", "error_404s", "batch_id").unionByName(
-        recent.select("window_start", "window_end", "request_count", "error_404s", "batch_id")
-    )
-    return current_monitor_windows(both, seconds)

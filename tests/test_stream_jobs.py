@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from logpulse.operators import feed, metrics
+from logpulse.operators import ledger as ledger_rows
 from logpulse.plans import stream_jobs as J
-from logpulse.schemas import TOPIC_RECORDS
-from logpulse.sources import read_table, stream_table
-from logpulse.streaming import dedup, monitor
+from logpulse.schemas import METRIC_FEED, TOPIC_RECORDS
+from logpulse.sources import read_metrics_feed, read_table, stream_table
+from logpulse.streaming import dashboard, dedup, monitor, service, window_ledger
 from tests.compare import assert_same, duck, sql_text
 
 EXACT = [
     "traffic_spike_monitor",
     "not_found_flood_monitor",
     "combined_traffic_monitor",
+    "live_metrics_service",
     "event_time_traffic_monitor",
     "deduplicated_log_lines",
     "stream_error_enrichment",
@@ -112,7 +116,7 @@ def test_service_runs_until_stopped(spark, small_dir, scratch_dir):
     timer.start()
     try:
         query = run_monitor(stream, ledger, os.path.join(scratch_dir, "svc-ckpt"), trigger="1 second",
-                            stop=stop, poll_seconds=0.5)
+                            stop=stop, publish_seconds=0.5)
     finally:
         timer.cancel()
     assert not query.isActive
@@ -142,10 +146,6 @@ def test_event_time_restart_keeps_totals(spark, small_dir, scratch_dir):
 
 
 def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
-    import datetime as dt
-
-    from logpulse.streaming.ledger import read_batches
-
     t0 = dt.datetime(2024, 1, 1)
     batches = [[0, 1, 4], [2, 5], [30], [31], [3, 26]]
     live = os.path.join(scratch_dir, "scripted")
@@ -165,7 +165,7 @@ def test_scripted_stream_watermark_and_updates(spark, scratch_dir):
     ledger, ckpt = os.path.join(scratch_dir, "s-ledger"), os.path.join(scratch_dir, "s-ckpt")
     stream = stream_table(spark, live, "log_messages", TOPIC_RECORDS, maxFilesPerTrigger="1")
     monitor.start_window_monitor(stream, ledger, ckpt, available_now=True).awaitTermination()
-    stored = read_batches(spark, ledger, monitor.WINDOW_LEDGER)
+    stored = monitor.read_window_ledger(spark, ledger)
     updates = sorted((r.batch_id, int((r.window_start - t0).total_seconds()), r.request_count)
                      for r in stored.collect())
     assert updates == [(0, 0, 3), (1, 0, 4), (1, 5, 1), (2, 30, 1), (3, 30, 2), (4, 0, 5), (4, 25, 1)]
@@ -205,37 +205,68 @@ def test_text_log_stream_feeds_the_monitor(spark, small_dir, scratch_dir):
 
 def test_state_partitions_apply_to_the_stream_only(spark, small_dir, scratch_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    stream = stream_table(spark, small_dir, "log_messages", TOPIC_RECORDS)
+    J.prepare_feed_session(spark)
+    stream = stream_table(spark, small_dir, "metric_feed", METRIC_FEED)
     ckpt = os.path.join(scratch_dir, "sp-ckpt")
-    monitor.start_window_monitor(stream, os.path.join(scratch_dir, "sp-ledger"), ckpt,
-                                 available_now=True, state_partitions=3).awaitTermination()
+    dashboard.start_dashboard(stream, os.path.join(scratch_dir, "sp-labels"), ckpt,
+                              available_now=True, state_partitions=3).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(ckpt, "state", "0")
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
 
 
-def test_compacted_windows_plus_recent_batches_equal_current(spark, small_dir, scratch_dir):
-    parts = os.path.join(scratch_dir, "cparts")
-    _split_topic(spark, small_dir, parts)
-    live = os.path.join(scratch_dir, "clive")
-    os.makedirs(live)
-    ledger, ckpt = os.path.join(scratch_dir, "c-ledger"), os.path.join(scratch_dir, "c-ckpt")
+def _made_up_topic(spark, scratch_dir, batches, t0):
+    """A topic whose files arrive one by one; rows are made up, only their broker times and payloads matter."""
+    live, offset = os.path.join(scratch_dir, "made-up"), 0
+    for i, seconds in enumerate(batches):
+        rows = [(0, offset + k, t0 + dt.timedelta(seconds=s), "t", None, b'"404"' if s % 2 else None) for k, s in enumerate(seconds)]
+        offset += len(rows)
+        part = os.path.join(scratch_dir, f"made-up-{i}")
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(part)
+        _stage(part, str(i), live)
+    return lambda **options: stream_table(spark, live, "log_messages", TOPIC_RECORDS, maxFilesPerTrigger="1", **options)
 
-    def run():
-        stream = stream_table(spark, live, "log_messages", TOPIC_RECORDS)
-        monitor.start_window_monitor(stream, ledger, ckpt, available_now=True).awaitTermination()
 
-    _stage(os.path.join(parts, "part1"), "a", live)
-    run()
-    first = monitor.read_window_ledger(spark, ledger)
-    last_batch = first.agg(F.max("batch_id")).first()[0]
-    compacted_path = os.path.join(scratch_dir, "compacted")
-    monitor.compacted_monitor_windows(first).write.parquet(compacted_path)
-    _stage(os.path.join(parts, "part2"), "b", live)
-    run()
-    merged = monitor.current_from_compacted(spark, spark.read.parquet(compacted_path), ledger, last_batch)
-    full = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
-    assert sorted(merged.collect()) == sorted(full.collect())
+def test_compaction_restarts_and_repeated_batches_change_no_metric(spark, scratch_dir):
+    t0 = dt.datetime(2024, 1, 1)
+    day = 86_400
+    batches = [[0, 1, 4], [2 * day, 2 * day + 1], [1, 3, 3], [2 * day] * 20, [day, 2]]
+    stream = _made_up_topic(spark, scratch_dir, batches, t0)
+    ledger, seen = os.path.join(scratch_dir, "ledger"), []
+    for compact_every in (1, 2, 100):
+        checkpoint = os.path.join(scratch_dir, f"run-{compact_every}")
+        run = lambda: service.run_monitor(stream(), ledger, checkpoint, feed_path=os.path.join(scratch_dir, "feed"),
+                                          available_now=True, compact_every=compact_every)
+        run()
+        # A batch whose commit is lost, as after a crash, runs again.
+        os.remove(os.path.join(checkpoint, "commits", "4"))
+        for name in (".4.crc",):
+            path = os.path.join(checkpoint, "commits", name)
+            os.path.exists(path) and os.remove(path)
+        run()
+        run_id = window_ledger.run_of(spark, checkpoint)
+        seen.append(tuple(service.running_metrics(spark, ledger, run_id).first()))
+        window_ledger.compact(spark, ledger, run_id, before_batch=5)
+        seen.append(tuple(service.running_metrics(spark, ledger, run_id).first()))
+    assert set(seen) == {(30, 1, 4.4, "00:00:00 - 00:00:05", 2)}
+    windows = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger))
+    assert windows.select("run_id").distinct().count() == 3 and windows.agg(F.sum("request_count")).first()[0] == 3 * 30
+    # The stored ledger serves the metrics jobs, and the feed the dashboard.
+    snapshots = metrics.metrics_snapshot(ledger_rows.current_windows(monitor.read_window_ledger(spark, ledger))).collect()
+    assert [(r.total_messages, r.spikes_detected, r.flood_404) for r in snapshots] == [(30, 1, 2)] * 3
+    J.prepare_feed_session(spark)
+    labels = feed.dashboard_labels(feed.latest_snapshots(read_metrics_feed(spark, os.path.join(scratch_dir, "feed")), order=["seq"])).collect()
+    assert len(labels) == 3 and all("30" in r.total_label for r in labels)
+
+
+def test_processing_time_counts_arrivals(spark, scratch_dir):
+    t0 = dt.datetime(2024, 1, 1)
+    stream = _made_up_topic(spark, scratch_dir, [[0, 100, 200], [300]], t0)
+    ledger = os.path.join(scratch_dir, "arrivals")
+    monitor.start_window_monitor(stream(), ledger, os.path.join(scratch_dir, "c"), processing_time=True, available_now=True).awaitTermination()
+    windows = monitor.current_monitor_windows(monitor.read_window_ledger(spark, ledger)).collect()
+    assert sum(w.request_count for w in windows) == 4 and len(windows) <= 2
+    assert all(w.window_start > dt.datetime(2025, 1, 1) for w in windows)
 
 
 def test_stream_publishing_to_a_folder(spark, small_dir, scratch_dir):
