@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import episodes, ledger, metrics, reports
+from logpulse.operators import episodes, ledger, metrics, reports, thresholds
 from logpulse.session import use_utc
 from logpulse.sources import read_table
 
@@ -113,3 +113,8 @@ def monitor_restart_audit(spark: SparkSession, folder: str) -> DataFrame:
 def window_update_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per window: seconds from its end to the first and to the final write."""
     return ledger.window_final_latency(_ledger(spark, folder))
+
+
+def alert_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many spike and flood alerts each possible threshold would have raised."""
+    return thresholds.threshold_backtest(_current(spark, folder))

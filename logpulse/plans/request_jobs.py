@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import errors, requests as R, sketches
-from logpulse.session import use_utc
+from logpulse.operators import anonymise, causes, errors, requests as R, sketches
+from logpulse.session import job_dir, use_utc
+from logpulse.sinks.writers import write_table
 from logpulse.sources import read_table
 
+#: Names the setting that holds the secret of exported stand-ins; Spark hides settings named so.
+EXPORT_SECRET = "spark.logpulse.exportSecret"
+
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
@@ -125,3 +131,20 @@ def client_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def endpoint_error_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Failures and 404s per endpoint and hour, with the change since the previous hour."""
     return R.endpoint_error_trend(_requests(spark, folder))
+
+
+def failure_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What failing requests have in common."""
+    return causes.failure_drivers(_requests(spark, folder))
+
+
+def anonymised_log_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log without addresses, names and query strings, as written to the export table.
+
+    The secret comes from the setting ``spark.logpulse.exportSecret``.  Without
+    it a random one is drawn, and the stand-ins hold for this export only.
+    """
+    secret = spark.conf.get(EXPORT_SECRET, None) or secrets.token_hex(32)
+    path = f"{job_dir(spark, 'anonymised_log_export')}/requests"
+    write_table(anonymise.anonymised_requests(_requests(spark, folder), secret.encode()), path)
+    return spark.read.parquet(path)

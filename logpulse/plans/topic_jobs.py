@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import errors, topic, traffic
+from logpulse.operators import causes, errors, patterns, topic, traffic
 from logpulse.session import use_utc
 from logpulse.sources import read_table
 
@@ -103,3 +103,13 @@ def client_flood_offenders(spark: SparkSession, folder: str) -> DataFrame:
 def retry_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Delays of repeated payloads after their first copy, bucketed."""
     return traffic.retry_delay_profile(_records(spark, folder))
+
+
+def error_burst_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The client addresses and endpoints behind each 404 flood."""
+    return causes.error_burst_sources(_parsed(spark, folder))
+
+
+def unknown_line_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Patterns of the lines that the parser cannot read."""
+    return patterns.unknown_line_patterns(_parsed(spark, folder, "log_line", "payload", "decode_failure", "parse_failure"))

@@ -24,6 +24,7 @@ EXACT = [
     "ledger_batch_gaps",
     "monitor_restart_audit",
     "window_update_latency",
+    "alert_threshold_backtest",
 ]
 
 

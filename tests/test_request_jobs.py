@@ -27,6 +27,7 @@ EXACT = [
     "request_window_flags",
     "redirect_chain_resolution",
     "endpoint_error_trend",
+    "failure_drivers",
 ]
 
 

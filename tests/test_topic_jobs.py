@@ -27,6 +27,7 @@ EXACT = [
     "top_clients_per_window",
     "client_flood_offenders",
     "retry_delay_profile",
+    "error_burst_sources",
 ]
 
 
