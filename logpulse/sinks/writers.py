@@ -31,16 +31,16 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def compact_windows(windows: DataFrame, path: str, closed_before=None) -> None:
-    """Store current windows in a table partitioned by UTC date of the window.
+    """Store current windows in a table partitioned by UTC date of the window and run.
 
     With ``closed_before`` (a timestamp, typically the newest broker time
     minus the watermark delay), only windows that ended by then are written:
-    they can no longer change.  Rewriting a day replaces it whole, so
-    compaction can rerun as windows close.
+    they can no longer change.  Rewriting a run's day replaces it whole, so
+    compaction can rerun as windows close, and runs never replace each other's.
     """
     if closed_before is not None:
         windows = windows.filter(F.col("window_end") <= F.lit(closed_before))
-    write_table(windows.withColumn("log_date", F.to_date("window_start")), path, ["log_date"])
+    write_table(windows.withColumn("log_date", F.to_date("window_start")), path, ["log_date", "run_id"])
 
 
 def write_report_text(reports: DataFrame, path: str, columns=("report", "alert")) -> None:
@@ -121,7 +121,7 @@ def publish_payloads(payloads: DataFrame, format: str = "kafka", path: str | Non
             writer = writer.option(k, v)
         writer.save()
     else:
-        values.write.mode("overwrite").format(format).save(path)
+        values.write.mode("append").format(format).save(path)
 
 
 def split_write(df: DataFrame, good_path: str, bad_path: str, is_bad: Column,

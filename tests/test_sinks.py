@@ -167,3 +167,11 @@ def test_feed_folder_read_as_a_stream(spark, small_dir, scratch_dir):
     got = {r.feed_id: r.total_label for r in dashboard.current_dashboard(spark, out).collect()}
     snap = L.running_metrics_snapshot(spark, small_dir).collect()
     assert got == {r.run_id: f"Total logs: {r.total_messages}" for r in snap}
+
+
+def test_runs_compacted_one_by_one_keep_all_windows(spark, small_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "by-run")
+    windows = L.current_window_counts(spark, small_dir)
+    for run in windows.select("run_id").distinct().collect():
+        W.compact_windows(windows.filter(F.col("run_id") == run.run_id), path)
+    assert _rows(spark.read.parquet(path).select(*windows.columns)) == _rows(windows)
