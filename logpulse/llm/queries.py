@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key from the session's settings, or a random one, whose pseudonyms nobody can reverse."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -71,11 +77,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Texts with e-mail addresses, numbers, dates and secrets under pseudonyms.
 
-    The key comes from the session setting ``spark.logpulse.pseudonymKey``; a
-    fixed one, good for trials only, stands in for it.
+    The key comes from the session setting ``spark.logpulse.pseudonymKey``;
+    without it, pseudonyms hold for this run only.
     """
-    key = spark.conf.get(KEY_SETTING, "trial key")
-    return pseudonymise(_read(spark, folder, "documents").select("doc_id", "text"), key)
+    return pseudonymise(_read(spark, folder, "documents").select("doc_id", "text"), pseudonym_key(spark))
 
 
 def shared_passage_list(spark: SparkSession, folder: str) -> DataFrame:
