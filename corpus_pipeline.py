@@ -17,7 +17,7 @@ from logpulse.llm.mixing import mix_sources
 from logpulse.llm.near_duplicates import near_duplicates
 from logpulse.llm.pseudonyms import pseudonymise
 from logpulse.llm.quality_model import fit_rules, labelled, score_quality
-from logpulse.llm.queries import KEY_SETTING, held_out
+from logpulse.llm.queries import held_out, pseudonym_key
 from logpulse.session import job_dir
 
 
@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data under pseudonyms."""
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "trial key")).select(*docs.columns)
+    return pseudonymise(docs, pseudonym_key(spark)).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
