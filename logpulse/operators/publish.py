@@ -43,3 +43,15 @@ def log_lines_for_topic(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     lines = access.unionByName(errors)
     return lines.select("request_id", "kind", "log_line", encode_line(c("log_line")).alias("payload"))
+
+
+def delivery_audit(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Lines that the topic holds less or more often than they were sent: ``log_line, expected, received``.
+
+    Both tables have a ``log_line``.  They are counted in one grouping, partly in each task, not joined.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = sent.select("log_line", one.alias("expected"), none.alias("received")).unionByName(
+        received.select("log_line", none.alias("expected"), one.alias("received")))
+    counts = both.groupBy("log_line").agg(F.sum("expected").alias("expected"), F.sum("received").alias("received"))
+    return counts.filter("expected <> received")

@@ -256,3 +256,23 @@ def endpoint_error_trend(requests: DataFrame) -> DataFrame:
         (F.col("failed") - F.coalesce("prev_failed", F.lit(0))).alias("failed_change"),
         (F.col("not_found") - F.coalesce("prev_not_found", F.lit(0))).alias("not_found_change"),
     )
+
+
+def vanished_pages(requests: DataFrame) -> DataFrame:
+    """Pages that once answered and have given only 404 since, per referrer that still leads there.
+
+    One grouping finds each page's last answer and last other result; only the
+    requests of vanished pages are then looked at again.
+    """
+    reqs = distinct_requests(requests, "ts", "endpoint", "status_code", "referrer")
+    place = F.struct("ts", "request_id")
+    found, missing = F.col("status_code").between(200, 399), F.col("status_code") == 404
+    pages = reqs.groupBy("endpoint").agg(
+        F.max(F.when(found, place)).alias("found"), F.max(F.when(missing, place)).alias("missing"),
+        F.max(F.when(~found & ~missing, place)).alias("other"))
+    gone = pages.filter((F.col("missing") > F.col("found")) & (F.col("other").isNull() | (F.col("other") < F.col("found")))).select("endpoint", "found")
+    dead = reqs.filter(missing).join(gone, "endpoint").filter(place > F.col("found")).groupBy(
+        "endpoint", F.coalesce("referrer", F.lit("-")).alias("referrer")).agg(
+        F.max("found.ts").alias("last_found"), F.min("ts").alias("first"), F.count(F.lit(1)).alias("dead_requests"))
+    since = dead.groupBy("endpoint").agg(F.min("first").alias("first_missing"))
+    return dead.join(since, "endpoint").select("endpoint", "referrer", "last_found", "first_missing", "dead_requests")

@@ -7,7 +7,9 @@ percentiles), so memory per group is bounded whatever the group's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions import windows as W
@@ -30,6 +32,42 @@ def distinct_clients_per_window(requests: DataFrame, seconds: int = W.WINDOW_SEC
     ).select("window_start", "requests", F.hll_sketch_estimate("_sketch").alias("est_clients"))
 
 
+def window_summaries(requests: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataFrame:
+    """What any range of windows needs to count its clients: ``window_start, requests, clients`` (a sketch).
+
+    ``requests`` hold each request once, with ``ts`` and ``ip``.
+    """
+    return requests.groupBy(W.window_start(F.col("ts"), seconds).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg("ip", HLL_LG_K).alias("clients"))
+
+
+def merge_summaries(summaries: DataFrame, *keys: str | Column) -> DataFrame:
+    """Join summaries that agree in ``keys``: a client in several of them counts once."""
+    return summaries.groupBy(*keys).agg(F.sum("requests").alias("requests"), F.hll_union_agg("clients").alias("clients"))
+
+
+def clients_between(summaries: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Requests and estimated clients of the windows in ``[start, end)``, as one row; both 0 if there are none."""
+    inside = merge_summaries(summaries.filter((F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))))
+    return inside.select(F.coalesce("requests", F.lit(0)).alias("requests"),
+                         F.coalesce(F.hll_sketch_estimate("clients"), F.lit(0)).alias("est_clients"))
+
+
+def clients_per_range(summaries: DataFrame, minutes: int = 60, step_minutes: int = 5) -> DataFrame:
+    """Requests and estimated clients of every range of ``minutes`` that ends on a multiple of ``step_minutes``.
+
+    Windows are first joined per step, and each step then goes into the few
+    ranges that hold it.  ``minutes`` must be a multiple of ``step_minutes``.
+    """
+    step = step_minutes * 60
+    steps = merge_summaries(summaries, F.floor(F.unix_seconds("window_start") / step).alias("step"))
+    ends = F.explode(F.sequence(F.col("step") + 1, F.col("step") + minutes // step_minutes))
+    ranges = merge_summaries(steps.select(ends.alias("end"), "requests", "clients"), "end")
+    return ranges.select(F.timestamp_seconds(F.col("end") * step - minutes * 60).alias("range_start"),
+                         F.timestamp_seconds(F.col("end") * step).alias("range_end"),
+                         "requests", F.hll_sketch_estimate("clients").alias("est_clients"))
+
+
 def bytes_percentiles_per_endpoint(requests: DataFrame) -> DataFrame:
     """Exact request count and approximate p50, p95, p99 of bytes per endpoint."""
     reqs = distinct_requests(requests, "endpoint", "bytes_sent")

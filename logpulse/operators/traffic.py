@@ -99,6 +99,37 @@ def event_flags(counts: DataFrame, seconds: int = W.WINDOW_SECONDS) -> DataFrame
     )
 
 
+def missed_alerts(parsed: DataFrame, seconds: int = W.WINDOW_SECONDS,
+                  after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Spikes and floods that show only once late lines are counted too.
+
+    One pass counts each window with and without its late lines.
+    """
+    lines = parsed.filter(F.col("kind").isin("access", "error"))
+    missing = (F.col("kind") == "access") & (F.col("status_code") == 404)
+    in_time = ~is_late(after_seconds)
+    counts = lines.groupBy(W.window_start(F.col("event_ts"), seconds).alias("window_start")).agg(
+        F.count_if(in_time).alias("lines_seen"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(in_time & missing).alias("missing_seen"), F.count_if(missing).alias("missing"))
+    kind = lambda name, seen, all_, flag: F.struct(
+        F.lit(name).alias("kind"), F.col(seen).alias("monitor_count"), F.col(all_).alias("complete_count"),
+        (flag(F.col(all_)) & ~flag(F.col(seen))).alias("missed"))
+    kinds = F.inline(F.array(kind("spike", "lines_seen", "lines", lambda n: W.is_spike(n, seconds)),
+                             kind("flood", "missing_seen", "missing", W.is_flood)))
+    return counts.select("window_start", W.window_end(F.col("window_start"), seconds).alias("window_end"), kinds).filter("missed").drop("missed")
+
+
+def backlog_spikes(parsed: DataFrame, seconds: int = W.WINDOW_SECONDS, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Spikes on broker time, each with its late lines and whether it is one only because of them."""
+    late = F.coalesce(F.col("kind").isin("access", "error") & is_late(after_seconds), F.lit(False))
+    counts = parsed.groupBy(W.window_start(F.col("broker_ts"), seconds).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("request_count"), F.count_if(late).alias("late_lines"),
+        F.min(F.when(late, F.col("event_ts"))).alias("oldest_event_ts"))
+    return counts.filter(W.is_spike(F.col("request_count"), seconds)).select(
+        "window_start", W.window_end(F.col("window_start"), seconds).alias("window_end"), "request_count", "late_lines",
+        (~W.is_spike(F.col("request_count") - F.col("late_lines"), seconds)).alias("is_backlog"), "oldest_event_ts")
+
+
 def access_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("kind") == "access")
 

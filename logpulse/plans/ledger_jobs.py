@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import episodes, ledger, metrics, reports, thresholds
+from logpulse.operators import episodes, ledger, metrics, reports, rises, thresholds
 from logpulse.session import use_utc
 from logpulse.sources import read_table
 
@@ -118,3 +118,8 @@ def window_update_latency(spark: SparkSession, folder: str) -> DataFrame:
 def alert_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How many spike and flood alerts each possible threshold would have raised."""
     return thresholds.threshold_backtest(_current(spark, folder))
+
+
+def slow_traffic_rises(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting rises in traffic that stay below the spike limit."""
+    return rises.slow_traffic_rises(_current(spark, folder))

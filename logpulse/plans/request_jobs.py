@@ -6,8 +6,9 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import anonymise, causes, errors, requests as R, sketches
+from logpulse.operators import anonymise, causes, errors, requests as R, sketches, spans
 from logpulse.session import job_dir, use_utc
+from logpulse.sinks import client_summaries
 from logpulse.sinks.writers import write_table
 from logpulse.sources import read_table
 
@@ -148,3 +149,20 @@ def anonymised_log_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{job_dir(spark, 'anonymised_log_export')}/requests"
     write_table(anonymise.anonymised_requests(_requests(spark, folder), secret.encode()), path)
     return spark.read.parquet(path)
+
+
+def client_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's requests, split into visits by pauses of over 30 minutes."""
+    return spans.client_visits(_requests(spark, folder))
+
+
+def vanished_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that used to answer and now give only 404, with the referrers that still lead there."""
+    return R.vanished_pages(_requests(spark, folder))
+
+
+def active_clients_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and estimated clients of the last hour, every 5 minutes, from stored window summaries."""
+    path = job_dir(spark, "client_summaries")
+    client_summaries.add_requests(_requests(spark, folder), path, 0)
+    return sketches.clients_per_range(client_summaries.read_summaries(spark, path))

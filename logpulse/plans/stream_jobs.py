@@ -15,7 +15,7 @@ from logpulse.schemas import METRIC_FEED, TOPIC_RECORDS
 from logpulse.session import job_dir, use_utc
 from logpulse.sinks.writers import write_table
 from logpulse.sources import read_table, stream_table
-from logpulse.streaming import dashboard, dedup, enrichment, monitor
+from logpulse.streaming import dashboard, dedup, enrichment, monitor, silence
 from logpulse.streaming.service import run_monitor, running_metrics
 from logpulse.streaming.window_ledger import run_of
 
@@ -111,3 +111,10 @@ def dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     _run(dashboard.start_dashboard(feed_lines, f"{root}/labels", f"{root}/checkpoint", available_now=True,
                                    state_partitions=_replay_partitions(spark)))
     return dashboard.current_dashboard(spark, root + "/labels")
+
+
+def partition_silence_alarm(spark: SparkSession, folder: str) -> DataFrame:
+    """One alarm for each time that a topic partition was silent for over 10 seconds."""
+    root = job_dir(spark, "partition_silence_alarm")
+    _run(silence.start_silence_alarm(_topic_stream(spark, folder), f"{root}/alarms", f"{root}/checkpoint", available_now=True))
+    return silence.current_alarms(spark, f"{root}/alarms")

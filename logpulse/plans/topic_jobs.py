@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import causes, errors, patterns, topic, traffic
+from logpulse.operators import causes, errors, patterns, publish, topic, traffic
 from logpulse.session import use_utc
 from logpulse.sources import read_table
 
@@ -113,3 +113,19 @@ def error_burst_sources(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_line_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Patterns of the lines that the parser cannot read."""
     return patterns.unknown_line_patterns(_parsed(spark, folder, "log_line", "payload", "decode_failure", "parse_failure"))
+
+
+def missed_alert_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes and 404 floods that the event-time monitor missed, since it sets late lines aside."""
+    return traffic.missed_alerts(_parsed(spark, folder))
+
+
+def backlog_spike_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Spikes of the topic, told apart from backlogs of old lines that arrive at once."""
+    return traffic.backlog_spikes(_parsed(spark, folder))
+
+
+def topic_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of stored requests that the topic lacks or repeats, and lines that no request explains."""
+    sent = publish.log_lines_for_topic(read_table(spark, folder, "access_requests"), read_table(spark, folder, "status_catalog"))
+    return publish.delivery_audit(sent, topic_replay(spark, folder).filter("decoded"))
