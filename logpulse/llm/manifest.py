@@ -33,6 +33,12 @@ ABOVE = 32
 #: many rows climb through each; at most a few times as many nodes can be that large.
 LARGE_PART = 1 / 10_000
 
+_CLIMB_SETTINGS = {
+    "spark.sql.cteRecursionRowLimit": "-1",  # it guards against endless queries; this one ends at the root
+    # Each step deals its rows out evenly, so there is no skew to split.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false",
+}
+
 _CLIMB = """
 WITH RECURSIVE climb(row, step, parent, slot, high, folded, siblings) AS (
   SELECT row, step, parent, slot, high, folded, CAST('' AS BINARY) FROM {starts}
@@ -183,13 +189,14 @@ def build_manifest(documents: DataFrame, fields: tuple[str, ...] = FIELDS) -> Ma
 def _climb(spark: SparkSession, starts: DataFrame, nodes: DataFrame, high: bool, path: str) -> DataFrame:
     """Every step of every row up through ``nodes``, by a recursive query."""
     query = _CLIMB.replace("HINT", "BROADCAST(n)" if high else "MERGE(n)").replace("HIGH", str(high))
-    limit = "spark.sql.cteRecursionRowLimit"  # it guards against endless queries; this one ends at the root
-    before = spark.conf.get(limit, None)
-    spark.conf.set(limit, "-1")
+    before = {name: spark.conf.get(name, None) for name in _CLIMB_SETTINGS}
+    for name, value in _CLIMB_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return _stored(spark.sql(query, starts=starts, nodes=nodes), path)
     finally:
-        spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def verify_documents(manifest: Manifest, documents: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
@@ -213,13 +220,13 @@ def verify_documents(manifest: Manifest, documents: DataFrame, fields: tuple[str
     rows = _stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "now", "leaf.*"), f"{folder}/rows")
 
     most = manifest.size * LARGE_PART
-    large = manifest.nodes.where(F.col("leaves") > most)
-    marks = F.broadcast(large.select(F.col("id").alias("_large")))
+    marks = F.broadcast(manifest.nodes.where(F.col("leaves") > most).select(F.col("id").alias("_large")))
     marked = lambda table: table.join(marks, F.col("parent") == F.col("_large"), "left").withColumn("high", F.col("_large").isNotNull()).drop("_large")
     starts = marked(rows.where("parent is not null")).select("row", F.lit(0).alias("step"), "parent", "slot", "high", F.col("now").alias("folded"))
-    small = marked(manifest.nodes.where(F.col("leaves") <= most))
-    low = _climb(spark, starts, small, False, f"{folder}/low")
-    high = _climb(spark, low.where("high").drop("siblings"), marked(large), True, f"{folder}/high")
+    # Every step of the climb reads the nodes again, so they are stored as they are joined.
+    nodes = _stored(marked(manifest.nodes), f"{folder}/nodes")
+    low = _climb(spark, starts, nodes.where(F.col("leaves") <= most), False, f"{folder}/low")
+    high = _climb(spark, low.where("high").drop("siblings"), nodes.where(F.col("leaves") > most), True, f"{folder}/high")
 
     proofs = low.unionByName(high).where("siblings <> X''").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("step", "siblings"))).alias("steps"))
     ends = low.unionByName(high).where("parent is null").select("row", F.lower(F.hex("folded")).alias("folded_root"))
