@@ -33,18 +33,27 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Each row whole, as ``row``, with what tells it apart, so that no column of its own can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of each that is repeated."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    """One document of each group of near duplicates, and one row of each that is repeated.
+
+    Texts that are missing or without words have no near duplicates and stay.
+    """
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = _with_key(docs).join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return rows.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a noticeable share of benchmark passages."""
+    """Documents without a noticeable share of benchmark passages; missing and empty texts stay."""
     found = find_contamination(docs, _table(spark, sf_dir, "benchmark")).where("contaminated")
-    found = found.select(F.col("doc_id").alias("_id"), "text_key").distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key")), "left_anti")
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    clean = _with_key(docs).join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key")), "left_anti")
+    return clean.select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
