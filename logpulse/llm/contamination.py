@@ -74,19 +74,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     runs = reduce(DataFrame.union, [
         items.where(F.col("size") == n).select("item", F.explode(F.array_distinct(_pieces("_words", n))).alias("run"), F.lit(n).alias("size"))
         for n in [*short, window]])
-    small = prints.count() <= MOST_BROADCAST
-    held = F.broadcast if small else (lambda df: df)
+    held = lambda table, rows: F.broadcast(table) if rows <= MOST_BROADCAST else table
+    n_words = items.agg(F.sum(F.size("_words"))).first()[0] or 0  # no item has more runs than words
 
     texts = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.xxhash64("text").alias("_key"), "text")
     split = evaluate_once(texts, _words=item_words(F.col("text")))
     printed = _fingerprints(split, window, gram, short).select(
         "_id", "_key", F.size("_words").cast("long").alias("n_words"), "_prints").checkpoint()
     marked = (printed.select("_id", "_key", F.explode("_prints").alias("print"))
-              .join(held(prints), "print", "left_semi").select("_id", "_key").distinct())
+              .join(held(prints, prints.count()), "print", "left_semi").select("_id", "_key").distinct())
     again = evaluate_once(texts.join(marked, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]), _words=item_words(F.col("text")))
     places = reduce(DataFrame.union, [
         again.select("_id", "_key", F.posexplode(_pieces("_words", n)).alias("place", "run"), F.lit(n).alias("size")) for n in [*short, window]])
-    hits = places.join(held(runs), ["run", "size"]).groupBy("_id", "_key").agg(
+    hits = places.join(held(runs, n_words), ["run", "size"]).groupBy("_id", "_key").agg(
         F.sort_array(F.collect_set(F.struct("place", "size"))).alias("_hits"), F.sort_array(F.collect_set("item")).alias("items"))
     # Words covered so far reach up to the furthest end of the runs before.
     reach = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))

@@ -39,12 +39,17 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "date": r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./\-]\d\d[./\-](?:19|20)\d\d)(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ \-])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ \-]\d{6}[ \-]\d{5})(?!\d)",
+    "card": r"(?<!\d)(?<!\d[.,\-])(?:\d{14,16}|\d{4}(?P<gap>[ \-])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5})(?!\d)(?!-\d)",
     "social": r"(?<![\w\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w\-])",
     "french": r"(?<![\w+])(?:(?:\+|00)33[ .\-]?(?:\(0\)[ .\-]?)?|0)[1-9](?P<pair>[ .\-])\d\d(?:(?P=pair)\d\d){3}(?!\d)",
-    "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{2,4}\)[ .\-]?|\d{2,4}[ .\-])\d{3,4}[ .\-]?\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
+    "american": r"(?<![\w+])(?<!\d[.\-])(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .\-])[2-9]\d\d[ .\-]\d{4}(?!\d)(?!-\d)",
+    "phone": r"(?<![\d\w])(?:\+\d{1,3}[ .\-]?(?:\(\d{2,4}\)[ .\-]?|\d{2,4}[ .\-])|\(0\d{1,3}\)[ .\-]?|0\d{1,3}[ .\-])\d{3,4}[ .\-]?\d{3,4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
+#: First digits and length of the card numbers that issuers give out.
+ISSUED = re.compile(r"(?:4|5[1-5]|2(?:22[1-9]|2[3-9]|[3-6]|7[01]|720)|6(?:011|2|4[4-9]|5)|35(?:2[89]|[3-8]))\d*(?<=^.{16})|3[47]\d{13}|3(?:0[0-5]|[689])\d*(?<=^.{14})")
+#: Digits of a card number that name its issuer and stay.
+ISSUER_DIGITS = 4
 _HAS_SIGN = re.compile(r"[0-9@]|[a-f]{32}|[A-F]{32}")
 
 
@@ -128,13 +133,14 @@ def _ip(cipher: Feistel, text: str) -> str | None:
     return ".".join(map(str, n.to_bytes(4, "big")))
 
 
-def _card(cipher: Feistel, text: str) -> str:
+def _card(cipher: Feistel, text: str) -> str | None:
+    """Card numbers with a right check digit; the issuer's digits stay."""
     digits = re.sub(r"\D", "", text)
-    body, last = digits[:-1], digits[-1]
-    # The last digit keeps its distance from the check digit, so valid numbers stay valid.
-    off = int(last) - int(_check_digit(body))
-    new = f"{cipher.permute('card', int(body), 10 ** len(body)):0{len(body)}d}"
-    return _refill(text, new + str((int(_check_digit(new)) + off) % 10))
+    issuer, own = digits[:ISSUER_DIGITS], digits[ISSUER_DIGITS:-1]
+    if not ISSUED.fullmatch(digits) or _check_digit(digits[:-1]) != digits[-1]:
+        return None
+    new = issuer + f"{cipher.permute('card' + issuer, int(own), 10 ** len(own)):0{len(own)}d}"
+    return _refill(text, new + _check_digit(new))
 
 
 def _social(cipher: Feistel, text: str) -> str:
@@ -153,15 +159,24 @@ def _french(cipher: Feistel, text: str) -> str:
     return text[:-13] + _refill(own, str(n))
 
 
+def _american(cipher: Feistel, text: str) -> str:
+    """North American phone numbers: neither the area nor the exchange starts with 0 or 1."""
+    digits = re.sub(r"\D", "", text)
+    n = ((int(digits[:3]) - 200) * 800 + int(digits[3:6]) - 200) * 10 ** 4 + int(digits[6:])
+    n, line = divmod(cipher.permute("american", n, 800 * 800 * 10 ** 4), 10 ** 4)
+    area, exchange = divmod(n, 800)
+    return _refill(text, f"{area + 200}{exchange + 200}{line:04d}")
+
+
 def _phone(cipher: Feistel, text: str) -> str:
-    country = re.match(r"\+\d{1,3}(?=[ .\-(])", text)
-    kept = country[0] if country else ""
+    """Phone numbers after a country code or the 0 that starts a national number; both stay."""
+    kept = re.match(r"\+\d{1,3}(?=[ .\-(])|\(?0|", text)[0]
     digits = re.sub(r"\D", "", text[len(kept):])
     return kept + _refill(text[len(kept):], f"{cipher.permute('phone', int(digits), 10 ** len(digits)):0{len(digits)}d}")
 
 
 REPLACE: dict[str, Callable] = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "card": _card,
-                                "social": _social, "french": _french, "phone": _phone}
+                                "social": _social, "french": _french, "american": _american, "phone": _phone}
 
 
 def replace_values(text: str | None, cipher: Feistel) -> tuple[str | None, int]:

@@ -9,14 +9,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_poor_texts
+from corpus_pipeline import drop_contaminated, drop_near_duplicates, drop_poor_texts
 from logpulse.llm import queries
 from logpulse.llm.contamination import find_contamination
 from logpulse.llm.graph import components
 from logpulse.llm.licences import MIT_TERMS, scan_licences
 from logpulse.llm.mixing import mix_sources, plan_blocks
 from logpulse.llm.near_duplicates import near_duplicates
-from logpulse.llm.pseudonyms import Feistel, pseudonymise, replace_values
+from logpulse.llm.pseudonyms import Feistel, _check_digit, pseudonymise, replace_values
 from logpulse.llm.quality_model import fit_rules, score_quality
 from logpulse.llm.quality_rules import judge_quality
 from logpulse.llm.repeated_windows import remove_repeats
@@ -156,6 +156,26 @@ def test_pseudonyms_for_more_spellings():
     assert replace_values("31/31/1999 666-12-1234", there)[1] == 0
 
 
+def test_ordinary_numbers_stay():
+    for text in ("10 000 000 habitants", "1990-1995 2000", "ISBN 9781234567897", "ts 1700000000000", "4111111111111112", "9111111111111111", "see 100 200 3000"):
+        assert replace_values(text, Feistel(b"k")) == (text, 0)
+
+
+def test_cards_and_phones_stay_valid():
+    # All personal data is made up.
+    rng = random.Random(6)
+    there, back = Feistel(b"k"), Feistel(b"k", back=True)
+    shapes = ["(2##) 3##-####", "5##-9##-####", "020 7### ####", "(030) ### ####", "+44 20 7### ####", "+4930#######", "+1 (555) 555-01##"]
+    texts = [re.sub("#", lambda _: str(rng.randrange(10)), shape) for shape in shapes for _ in range(50)]
+    for start, length in (("4", 16), ("55", 16), ("2720", 16), ("2221", 16), ("6011", 16), ("3528", 16), ("37", 15), ("305", 14)):
+        body = start + "".join(str(rng.randrange(10)) for _ in range(length - 1 - len(start)))
+        texts.append(body + _check_digit(body))
+    texts.append("4111-1111-1111-1111")
+    for text in texts:
+        new, found = replace_values(text, there)
+        assert found == 1 and new != text and replace_values(new, back) == (text, 1), text
+
+
 def test_licences_in_any_spelling(spark):
     changed = "The MIT Licence (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n" + MIT_TERMS.upper().replace(",", " ,").replace("SUBLICENSE", "sub-licence")
     rows = [(1, changed.replace("sub-licence", "sub-license")), (2, "text\nReleased under the MIT License!"), (3, None), (4, MIT_TERMS[:-30])]
@@ -250,3 +270,18 @@ def test_near_copies_take_a_few_comparisons_each(spark, monkeypatch):
         found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
         assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
         assert pairs[-1] <= 5 * size
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    """Copies, a benchmark passage and odd rows, all made up, in a table whose columns bear working names."""
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (2, " ".join(words)), (3, " ".join(f"b{i}" for i in range(20))), (4, None), (5, ""), (6, "a short text")]
+    clashes = ["_id", "_key", "_kept", "text_key", "row", "id", "key", "kept_id", "found_id", "found_key", "class"]
+    docs = spark.createDataFrame([(*r, *clashes) for r in rows], ["doc_id", "text", *clashes])
+    spark.createDataFrame([("q", " ".join(f"B{i}" for i in range(20)))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for stage, left in ((drop_near_duplicates, [1, 3, 4, 5, 6]), (drop_contaminated, [1, 2, 2, 4, 5, 6])):
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns
+        assert sorted(r.doc_id for r in kept.collect()) == left
+        assert all(tuple(r)[2:] == tuple(clashes) for r in kept.collect())
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0
