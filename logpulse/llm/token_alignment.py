@@ -9,8 +9,9 @@ one to the last token of its group.
 Neither tokenizer joins a letter to a blank after it, so texts are cut there,
 and each distinct piece (a word, mostly) is encoded and aligned once per task.
 How often two token ids are linked is counted over all documents: a task hands
-on one row per batch of texts, with the pairs of ids that occur in it, and gets
-back the counts of just these.  So no table of all pairs is held anywhere.
+on one row per group of texts, with the pairs of ids that occur in it, and gets
+back the counts of just these.  So no table of all pairs is held anywhere, and
+what a task holds does not depend on how much text it reads.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from logpulse.session import checkpoint_root, job_dir
 
 #: Pieces that a task remembers before it starts anew.
 REMEMBERED = 400_000
+#: Texts are encoded and counted in groups of about this many bytes; only a longer text makes a larger group.
+TOGETHER = 2_000_000
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _CHUNK = ("chunk long, doc_id array<long>, " + ", ".join(f"{c} array<long>" for c in _COUNTS)
@@ -104,7 +108,7 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndar
     over = np.searchsorted(ends_a, ends_b)
     # Tokens of the second side stand behind those of the first; the last one of a group points to itself.
     step = np.concatenate((n + last, np.where(ends_a[over] > ends_b, over, n + np.arange(len(ends_b)))))
-    while (further := step[step]).tolist() != step.tolist():
+    while not np.array_equal(further := step[step], step):
         step = further
     return step[:n] - n, step[n:] - n, first, last
 
@@ -122,6 +126,10 @@ class _Pieces:
         self.counts = np.zeros((0, 4), np.int64)
         self.links, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in side], np.int64) for side in (pair.bytes_a, pair.bytes_b))
+        # Each id as text, followed by a comma or by what ends its side of a group.
+        self.signs_a = [f"{i}{sign}" for i in range(len(self.sizes_a)) for sign in ",|"]
+        self.signs = self.signs_a + [f"{i}{sign}" for i in range(len(self.sizes_b)) for sign in ",;"]
+        self.sign_sizes = np.array([len(t) for t in self.signs], np.int64)
 
     def add(self, pieces: list[str]) -> None:
         spelled, a, b, altered = self.pair.encode(pieces)
@@ -139,19 +147,26 @@ class _Pieces:
         links = np.repeat(a, width) * len(self.sizes_b) + b[_spread(first, width)]
         link_end = np.append(0, np.cumsum(width))[end_a]
         closes = np.append(0, np.cumsum(group_b == np.arange(len(b))))[end_b]
-        self.groups += self._texts(a, b, group_a, group_b, closes)
+        self.groups += self._texts(a, b, group_a, group_b, end_a, end_b)
         self.counts = np.vstack((self.counts, np.stack((per_a, per_b, np.diff(closes), np.diff(link_end)), axis=1)))
         self.first = np.append(self.first, self.first[-1] + link_end[1:])
         self.links = np.append(self.links, links)
         self.place.update(zip(pieces, range(len(self.place), len(self.place) + len(pieces))))
 
-    @staticmethod
-    def _texts(a, b, group_a, group_b, closes) -> list[str]:
-        """The groups of each piece as ``a1,a2|b1;a3|b2``."""
-        cut = lambda ids, group: [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(ids)]
-        a_at, b_at, a, b = cut(a, group_a), cut(b, group_b), list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
-        return [";".join(groups[i:j]) for i, j in zip(closes[:-1].tolist(), closes[1:].tolist())]
+    def _texts(self, a, b, group_a, group_b, end_a, end_b) -> list[str]:
+        """The groups of each piece as ``a1,a2|b1;a3|b2``.
+
+        Every token is written with the sign that follows it, all in one text, which is then cut into pieces.
+        """
+        ends = lambda group: np.diff(group, append=-1) != 0
+        at_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
+        at_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")
+        written = np.empty(len(a) + len(b), np.int64)
+        written[at_a] = 2 * a + ends(group_a)
+        written[at_b] = len(self.signs_a) + 2 * b + ends(group_b)
+        text = "".join(map(self.signs.__getitem__, written.tolist()))
+        cuts = np.append(0, np.cumsum(self.sign_sizes[written]))[end_a + end_b].tolist()
+        return [text[i:j - 1] if j > i else "" for i, j in zip(cuts, cuts[1:])]
 
 
 def _chunk_row(chunk: int, ids: pa.Array, texts: list[str | None], known: _Pieces, digest: bool) -> pa.RecordBatch:
@@ -186,14 +201,21 @@ def _chunk_row(chunk: int, ids: pa.Array, texts: list[str | None], known: _Piece
     return pa.RecordBatch.from_arrays(values, names=[f.split()[0] for f in _CHUNK.split(", ")])
 
 
+def _small_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of ids and texts where its texts pass a multiple of ``TOGETHER`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    group = np.maximum(np.cumsum(sizes) - 1, 0) // TOGETHER
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
+
+
 def _aligned(files, digest: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _Pair(*files.value)
         known, chunk = _Pieces(pair), TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if batch.num_rows:
-                yield _chunk_row(chunk, batch.column(0), batch.column(1).to_pylist(), known, digest)
-                chunk += 1
+        for batch in chain.from_iterable(map(_small_groups, batches)):
+            yield _chunk_row(chunk, batch.column(0), batch.column(1).to_pylist(), known, digest)
+            chunk += 1
             if len(known.place) > REMEMBERED:
                 known = _Pieces(pair)
 
@@ -239,7 +261,8 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str, digest: boo
     files = spark.sparkContext.broadcast(contents)
     folder = job_dir(spark, "token-alignment")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(_aligned(files, digest), _CHUNK).write.parquet(f"{folder}/chunks")
+    # Readers take many rows of a file at once, and these rows are large.
+    texts.mapInArrow(_aligned(files, digest), _CHUNK).write.option("maxRecordsPerFile", 16).parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
 
     found = chunks.select("chunk", F.inline(F.arrays_zip("pair", "documents")))

@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -74,5 +75,14 @@ def test_groups_end_where_both_sides_end(a, b):
     assert {np.cumsum(b)[g] for g in group_a} == both
 
 
+def test_large_batches_are_handled_in_small_groups():
+    """A task's memory follows the size of a group, not that of the batches Spark hands it."""
+    texts = ["word " * n for n in (300_000, 90_000, 10_000, 300_000, 1_000_000, 1)] + [None, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    groups = [g.column(0).to_pylist() for g in token_alignment._small_groups(batch)]
+    assert groups == [[0, 1, 2], [3], [4, 5, 6, 7]]
+    assert list(token_alignment._small_groups(batch.slice(0, 0))) == []
+
+
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
