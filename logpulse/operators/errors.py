@@ -148,7 +148,7 @@ def match_errors_to_access(parsed: DataFrame) -> DataFrame:
 def resolve_redirect_chains(requests: DataFrame) -> DataFrame:
     """Root and depth of every follow-up request, by pointer jumping.
 
-    Each request links to the stored request named by its ``follows_id``; a
+    Each follow-up links to the stored request named by its ``follows_id``; a
     request whose ``follows_id`` is NULL or names no stored request is a root.
     Every round replaces each unfinished request's jump by its jump composed
     with the jump of the request it reaches, doubling the distance covered, so
@@ -156,32 +156,23 @@ def resolve_redirect_chains(requests: DataFrame) -> DataFrame:
     Along a chain every distance occurs, so a round that finishes nothing new
     proves the rest lead into cycles; those get NULL results.
 
-    Roots and finished requests never change again: they are checkpointed
-    once, and each round rewrites only the unfinished rows, to the shared
-    checkpoint folder, which also cuts the lineage.
+    Only follow-ups take part in the rounds: a jump that lands on none of them
+    has reached a root.  Finished requests never change again, and each round
+    rewrites only the unfinished rows, to the shared checkpoint folder, which
+    also cuts the lineage.
     """
     checkpoint_root(requests.sparkSession)
     reqs = distinct_requests(requests, "follows_id", "status_code")
-    nodes = reqs.select(
-        F.col("request_id").alias("id"), "follows_id",
-        F.coalesce(is_redirect(F.col("status_code")), F.lit(False)).alias("redirect"),
+    stored = reqs.select(
+        F.col("request_id").alias("target"),
+        F.coalesce(is_redirect(F.col("status_code")), F.lit(False)).alias("all_redirects"),
     )
-    parents = nodes.select(F.col("id").alias("follows_id"), F.col("redirect").alias("parent_redirect"))
-    linked = nodes.join(parents, "follows_id", "left")
-    stored_parent = F.col("parent_redirect").isNotNull()
+    followups = reqs.filter("follows_id is not null").select(F.col("request_id").alias("id"), F.col("follows_id").alias("target"))
     # target: where the jump from id lands; depth: links followed; done: target is a root.
-    start = linked.select(
-        "id",
-        F.when(stored_parent, F.col("follows_id")).otherwise(F.col("id")).alias("target"),
-        F.when(stored_parent, F.lit(1)).otherwise(F.lit(0)).alias("depth"),
-        F.coalesce(F.col("parent_redirect"), F.lit(True)).alias("all_redirects"),
-        (~stored_parent).alias("is_root"),
-        F.lit(False).alias("done"),
-        F.col("follows_id").isNotNull().alias("is_followup"),
-        (F.col("follows_id").isNotNull() & ~stored_parent).alias("dangling"),
-    ).checkpoint()
-    settled = [start.filter("is_root")]
-    active = start.filter("not is_root")
+    start = followups.join(stored, "target", "left").select(
+        "id", "target", F.lit(1).alias("depth"), "all_redirects", F.lit(False).alias("done")).checkpoint()
+    dangling = start.filter("all_redirects is null")
+    active, settled = start.filter("all_redirects is not null"), []
     pending_before = None
     while True:
         pending = active.count()
@@ -196,28 +187,20 @@ def resolve_redirect_chains(requests: DataFrame) -> DataFrame:
             F.col("target").alias("h_target"),
             F.col("depth").alias("h_depth"),
             F.col("all_redirects").alias("h_redirects"),
-            (F.col("is_root") | F.col("done")).alias("h_finishes"),
-            F.col("is_root").alias("h_root"),
+            F.col("done").alias("h_done"),
         )
         moved = active.join(hop, "target", "left").select(
             "id",
-            F.when(F.col("h_root"), F.col("target")).otherwise(F.col("h_target")).alias("target"),
-            (F.col("depth") + F.when(F.col("h_root"), F.lit(0)).otherwise(F.col("h_depth"))).alias("depth"),
-            (F.col("all_redirects") & (F.col("h_root") | F.col("h_redirects"))).alias("all_redirects"),
-            "is_root",
-            F.col("h_finishes").alias("done"),
-            "is_followup", "dangling",
+            F.coalesce("h_target", "target").alias("target"),
+            (F.col("depth") + F.coalesce("h_depth", F.lit(0))).alias("depth"),
+            (F.col("all_redirects") & F.coalesce("h_redirects", F.lit(True))).alias("all_redirects"),
+            F.coalesce("h_done", F.lit(True)).alias("done"),
         ).checkpoint()
         settled.append(moved.filter("done"))
         active = moved.filter("not done")
-    final = active
-    for part in settled:
-        final = final.unionByName(part)
-    final = final.filter("is_followup")
-    resolved = F.col("done")
-    return final.select(
-        F.col("id").alias("request_id"),
-        F.when(F.col("dangling"), F.lit(None).cast("long")).when(resolved, F.col("target")).alias("root_id"),
-        F.when(F.col("dangling"), F.lit(0)).when(resolved, F.col("depth")).cast("int").alias("depth"),
-        F.when(F.col("dangling"), F.lit(None).cast("boolean")).when(resolved, F.col("all_redirects")).alias("all_redirects"),
-    )
+    none = lambda kind: F.lit(None).cast(kind)
+    final = dangling.select("id", none("long").alias("root_id"), F.lit(0).alias("depth"), none("boolean").alias("all_redirects"))
+    for part in [active, *settled]:
+        final = final.unionByName(part.select("id", *[F.when(F.col("done"), F.col(c)).alias(name) for c, name in (
+            ("target", "root_id"), ("depth", "depth"), ("all_redirects", "all_redirects"))]))
+    return final.withColumnRenamed("id", "request_id")

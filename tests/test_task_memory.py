@@ -27,3 +27,17 @@ def requests(spark):
 def test_client_features_are_exact(requests):
     row = client_features(requests.union(requests)).first()
     assert (row.requests, row.per_minute, row.path_spread, row.agents) == (3000, 1.0, 1.0, 3000.0)
+
+
+def _kept_rows(monkeypatch, df, method):
+    """Record the rows of each table that is kept with ``method``."""
+    kept, original = [], getattr(type(df), method)
+    monkeypatch.setattr(type(df), method, lambda self, *args: kept.append(self.collect()) or original(self, *args))
+    return kept
+
+
+def test_redirect_rounds_keep_follow_ups_only(requests, monkeypatch):
+    kept = _kept_rows(monkeypatch, requests, "checkpoint")
+    chains = resolve_redirect_chains(requests)
+    assert {len(rows) for rows in kept} == {30}
+    assert {(r.request_id - r.root_id, r.depth, r.all_redirects) for r in chains.collect()} == {(1, 1, True)}
