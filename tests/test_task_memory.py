@@ -24,6 +24,11 @@ def requests(spark):
         F.concat(F.lit("/"), n).alias("endpoint"), F.concat(F.lit("agent "), n).alias("user_agent"), F.when(n % 100 == 99, n - 1).alias("follows_id"))
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(requests):
+    plan = distinct_requests(requests)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_client_features_are_exact(requests):
     row = client_features(requests.union(requests)).first()
     assert (row.requests, row.per_minute, row.path_spread, row.agents) == (3000, 1.0, 1.0, 3000.0)
