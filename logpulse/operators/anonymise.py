@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.requests import distinct_requests
 
+_UNCHANGED = ["ts", "method", "protocol", "status_code", "bytes_sent", "user_agent"]
 _BLOCK = 64  # bytes that SHA-256 takes at a time, to which HMAC pads its key
 
 
@@ -35,7 +36,7 @@ def anonymised_requests(requests: DataFrame, secret: bytes) -> DataFrame:
     key = (hashlib.sha256(secret).digest() if len(secret) > _BLOCK else secret).ljust(_BLOCK, b"\0")
     pads = [bytearray(b ^ mask for b in key) for mask in (0x36, 0x5C)]
     keys = requests.sparkSession.createDataFrame([(1, *pads)], "_key_no int, _inner binary, _outer binary")
-    rows = distinct_requests(requests).withColumn("_key_no", F.lit(1))
+    rows = distinct_requests(requests, "ip", "user_name", *_UNCHANGED, "endpoint", "referrer").withColumn("_key_no", F.lit(1))
     rows = rows.join(F.broadcast(keys), "_key_no")
     named = F.col("user_name").isNotNull() & (F.col("user_name") != "-")
     cut = lambda c: F.regexp_replace(c, "(?s)[?#].*", "").alias(c)

@@ -46,3 +46,13 @@ def test_redirect_rounds_keep_follow_ups_only(requests, monkeypatch):
     chains = resolve_redirect_chains(requests)
     assert {len(rows) for rows in kept} == {30}
     assert {(r.request_id - r.root_id, r.depth, r.all_redirects) for r in chains.collect()} == {(1, 1, True)}
+
+
+def _all_columns(requests):
+    text = {c: F.concat(F.lit(c), F.col("request_id")) for c in ("user_name", "ident", "method", "protocol", "referrer", "log_format")}
+    return requests.withColumns({**text, "bytes_sent": F.col("request_id")})
+
+
+def test_export_leaves_unused_columns_behind(requests):
+    plan = anonymised_requests(_all_columns(requests), b"made up for this test")._jdf.queryExecution().executedPlan().toString()
+    assert "user_name" in plan and "log_format" not in plan
