@@ -185,10 +185,11 @@ def _event_batch_writer(ledger_path: str, late_path: str, quarantine_path: str,
                         seconds: int, after_seconds: int):
     def write(records: DataFrame, batch_id: int) -> None:
         parsed = T.parse_records(records, extra=("log_line", "payload", "decode_failure", "parse_failure"))
-        # Cache only what the three outputs read, not every parsed field.
+        # Cache only what the three outputs read, not every parsed field, and texts only of lines set aside.
         batch = parsed.select(
             "kafka_partition", "kafka_offset", "broker_ts", "kind", "event_ts", "status_code",
-            "log_line", F.when(F.col("kind") == "malformed", F.col("payload")).alias("payload"),
+            F.when(traffic.is_late(after_seconds), F.col("log_line")).alias("log_line"),
+            F.when(F.col("kind") == "malformed", F.col("payload")).alias("payload"),
             "decode_failure", "parse_failure",
         )
         batch.persist()

@@ -48,6 +48,17 @@ def test_redirect_rounds_keep_follow_ups_only(requests, monkeypatch):
     assert {(r.request_id - r.root_id, r.depth, r.all_redirects) for r in chains.collect()} == {(1, 1, True)}
 
 
+def test_event_monitor_keeps_texts_of_late_lines_only(spark, monkeypatch, tmp_path):
+    line = '"192.0.2.1 - - [04/May/2026/08/00/00] \\"GET / HTTP/1.1\\" 200 5 \\"-\\" \\"agent\\""'
+    records = spark.createDataFrame(
+        [(0, k, datetime(2026, 5, 4, 8, minute), "topic", None, bytearray(line, "utf-8")) for k, minute in enumerate([0, 0, 30])],
+        "kafka_partition int, kafka_offset long, broker_ts timestamp, topic_name string, msg_key binary, payload binary")
+    kept = _kept_rows(monkeypatch, records, "persist")
+    monitor._event_batch_writer(*(f"{tmp_path}/{name}" for name in ("ledger", "late", "quarantine")), 5, 10)(records, 0)
+    assert sorted((r.kafka_offset, r.log_line is None) for r in kept[0]) == [(0, True), (1, True), (2, False)]
+    assert [r.log_line for r in spark.read.parquet(f"{tmp_path}/late").collect()] == [line[1:-1].replace("\\", "")]
+
+
 def _all_columns(requests):
     text = {c: F.concat(F.lit(c), F.col("request_id")) for c in ("user_name", "ident", "method", "protocol", "referrer", "log_format")}
     return requests.withColumns({**text, "bytes_sent": F.col("request_id")})
