@@ -19,7 +19,8 @@ def log_lines_for_topic(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     with status 300-399) gets no error line: it is an unrelated request sent
     after the redirect.  Rows are (request_id, kind, log_line, payload).
     """
-    reqs = distinct_requests(requests)
+    error_fields = ["ip", "user_name", "ts", "status_code", "referrer", "user_agent", "endpoint"]
+    reqs = distinct_requests(requests, *error_fields, "ident", "method", "protocol", "bytes_sent")
     c = F.col
     access = reqs.select(
         "request_id",
@@ -31,7 +32,7 @@ def log_lines_for_topic(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     # Copies need no removal on the right side of an anti join.
     redirects = requests.filter(is_redirect(c("status_code"))).select(c("request_id").alias("follows_id"))
-    failed = distinct_requests(requests.filter(is_failure(c("status_code"))))
+    failed = distinct_requests(requests.filter(is_failure(c("status_code"))), *error_fields, "follows_id")
     not_followups = failed.join(redirects, "follows_id", "left_anti")
     errors = not_followups.join(catalog_lookup(catalog), "status_code", "inner").select(
         "request_id",

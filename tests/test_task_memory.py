@@ -67,3 +67,9 @@ def _all_columns(requests):
 def test_export_leaves_unused_columns_behind(requests):
     plan = anonymised_requests(_all_columns(requests), b"made up for this test")._jdf.queryExecution().executedPlan().toString()
     assert "user_name" in plan and "log_format" not in plan
+
+
+def test_publisher_leaves_unused_columns_behind(spark, requests):
+    catalog = spark.createDataFrame([(404, "made up", "made up")], "status_code int, error_type string, error_message string")
+    plan = log_lines_for_topic(_all_columns(requests), catalog)._jdf.queryExecution().executedPlan().toString()
+    assert "user_name" in plan and "log_format" not in plan
