@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +90,9 @@ def test_shared_passages_are_found_whole(texts):
     assert not set(found) & set(range(30)) and {305, 306} <= set(found)
 
 
-def test_shared_passages_match_brute_force_around_common_lines(spark):
+@pytest.mark.parametrize("most", [20_000, 3])
+def test_shared_passages_match_brute_force_around_common_lines(spark, monkeypatch, most):
+    monkeypatch.setattr("logpulse.llm.shared_passages.MOST", most)
     rng = random.Random(8)
     some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
     lines = [some(12) for _ in range(10)]
@@ -116,6 +119,20 @@ def test_shared_passages_match_brute_force_around_common_lines(spark):
     assert all(r.other_doc_id == r.doc_id ^ 1 for r in found if r.doc_id < 300)
 
 
+def test_shared_passages_shuffle_a_few_times_the_texts(spark):
+    rng = random.Random(4)
+    some = lambda n: [f"{rng.randrange(10**7):x}" for _ in range(n)]
+    texts = [some(400) for _ in range(1000)]  # made up; each second text is the one before with every 80th word changed
+    for a, b in zip(texts[::2], texts[1::2]):
+        b[:] = [w if i % 80 else b[i] for i, w in enumerate(a)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {f: f.stat().st_size for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    before = files()
+    assert shared_passages(docs).count() == 5000
+    assert sum(size for f, size in files().items() if f not in before) < 4 * sum(len(" ".join(w)) for w in texts)
+
+
 def test_contamination_counts_hit_words(spark, texts):
     passage = _words(dict((r[0], r[1]) for r in made_up_texts())[100])[30:90]
     items = [(1, " ".join(passage[:25])), (2, " ".join(passage[20:40]).upper()), (3, "one"), (4, None), (5, "not there at all")]
