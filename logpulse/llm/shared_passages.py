@@ -192,8 +192,7 @@ def shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     marks = texts.mapInArrow(_minimisers(least_words), MARKS).checkpoint()
     marks = marks.select("_id", "_key", F.inline(F.arrays_zip("place", "before", "after", "gram", "context")))
     repeated = marks.groupBy("gram").agg(F.min("_id").alias("low"), F.max("_id").alias("high"), (F.min("context") != F.max("context")).alias("differs")).where("low <> high")
-    # Dealt out anew, since Spark splits frequent keys only in joins that read both sides from a shuffle.
-    places = marks.join(repeated.select("gram", "differs").repartition("gram"), "gram").checkpoint()
+    places = marks.join(repeated.select("gram", "differs"), "gram").checkpoint()
 
     same = places.where("not differs").groupBy("context").agg(
         F.min("before").alias("before"), F.min("after").alias("after"), F.min("_id").alias("low"), F.max("_id").alias("high"))
