@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions import loglines as L
@@ -12,38 +12,38 @@ from logpulse.operators.errors import catalog_lookup
 from logpulse.operators.requests import distinct_requests
 
 
+def _lines(requests: DataFrame, fields: list[str], line: Column) -> DataFrame:
+    """Each request's line, with what the line hides: fractions of a second, and which fields are NULL and not ``-``."""
+    nulls = F.concat_ws(" ", *[F.when(F.col(f).isNull(), F.lit(f)) for f in fields])
+    fraction = F.unix_micros("ts") % 1_000_000
+    return requests.select("request_id", fraction.alias("_fraction"), nulls.alias("_nulls"), line.alias("log_line"), "follows_id")
+
+
 def log_lines_for_topic(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """One access line per request, plus an error line per catalogued failure.
 
     A failed follow-up of a redirect (its follows_id names a stored request
     with status 300-399) gets no error line: it is an unrelated request sent
     after the redirect.  Rows are (request_id, kind, log_line, payload).
+
+    Lines are written before copies are removed: one text takes far less room
+    in the shuffle than its many fields.
     """
-    error_fields = ["ip", "user_name", "ts", "status_code", "referrer", "user_agent", "endpoint"]
-    reqs = distinct_requests(requests, *error_fields, "ident", "method", "protocol", "bytes_sent")
     c = F.col
-    access = reqs.select(
-        "request_id",
-        F.lit("access").alias("kind"),
-        L.render_access_line(
-            c("ip"), c("ident"), c("user_name"), c("ts"), c("method"), c("endpoint"), c("protocol"),
-            c("status_code"), c("bytes_sent"), c("referrer"), c("user_agent"),
-        ).alias("log_line"),
-    )
+    access_fields = ["ip", "ident", "user_name", "ts", "method", "endpoint", "protocol", "status_code", "bytes_sent", "referrer", "user_agent"]
+    access = _lines(requests, access_fields, L.render_access_line(*map(c, access_fields)))
+    error_fields = ["ip", "user_name", "ts", "status_code", "referrer", "user_agent", "endpoint"]
+    failed = requests.filter(is_failure(c("status_code"))).join(catalog_lookup(catalog), "status_code")
+    failures = _lines(failed, error_fields, L.render_error_line(
+        c("ip"), c("user_name"), c("ts"), c("status_code"), c("referrer"), c("user_agent"),
+        c("error_type"), c("error_message"), c("endpoint")))
     # Copies need no removal on the right side of an anti join.
     redirects = requests.filter(is_redirect(c("status_code"))).select(c("request_id").alias("follows_id"))
-    failed = distinct_requests(requests.filter(is_failure(c("status_code"))), *error_fields, "follows_id")
-    not_followups = failed.join(redirects, "follows_id", "left_anti")
-    errors = not_followups.join(catalog_lookup(catalog), "status_code", "inner").select(
-        "request_id",
-        F.lit("error").alias("kind"),
-        L.render_error_line(
-            c("ip"), c("user_name"), c("ts"), c("status_code"), c("referrer"), c("user_agent"),
-            c("error_type"), c("error_message"), c("endpoint"),
-        ).alias("log_line"),
-    )
-    lines = access.unionByName(errors)
-    return lines.select("request_id", "kind", "log_line", encode_line(c("log_line")).alias("payload"))
+    errors = failures.join(redirects, "follows_id", "left_anti")
+    access, errors = (
+        distinct_requests(rows.drop("follows_id")).select("request_id", F.lit(kind).alias("kind"), "log_line")
+        for kind, rows in (("access", access), ("error", errors)))
+    return access.unionByName(errors).withColumn("payload", encode_line(c("log_line")))
 
 
 def delivery_audit(sent: DataFrame, received: DataFrame) -> DataFrame:

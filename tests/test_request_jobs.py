@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
+from logpulse.operators.publish import log_lines_for_topic
 from logpulse.operators.sketches import heavy_hitters
 from logpulse.plans import request_jobs as J
 from tests.compare import assert_same, duck, sql_text
@@ -121,3 +123,20 @@ def test_heavy_hitters_of_a_small_share_are_all_found(spark):
     found = heavy_hitters(requests, share=0.002)
     assert found.count() == 400
     assert heavy_hitters(requests, share=0.003).isEmpty()
+
+
+def test_lines_of_odd_requests(spark):
+    """Made-up requests: copies count once, but not requests without an id or with a used one that only look alike in their lines."""
+    noon = dt.datetime(2024, 1, 1, 12)
+    row = lambda rid, status=200, follows=None, user="-", micros=0, page="/a": (
+        rid, "192.0.2.1", "-", user, noon.replace(microsecond=micros), "GET", page, "HTTP/1.1", status, 5, "-", "agent", follows)
+    rows = [
+        row(1, 302), row(1, 302), row(2, 404), row(2, 404), row(3, 404, 1), row(3, 404, 1), row(4, 404, 2), row(4, 404, 2), row(5, 404, 99),
+        row(6, 418), row(7, user=None), row(7), row(8, micros=5), row(8), row(9, page="/b"), row(9), row(None), row(None), row(None, micros=7), row(None, 404)]
+    requests = spark.createDataFrame(rows, "request_id long, ip string, ident string, user_name string, ts timestamp, method string, endpoint string, "
+                                           "protocol string, status_code int, bytes_sent long, referrer string, user_agent string, follows_id long")
+    catalog = spark.createDataFrame([(404, "NotFound", "made up"), (302, "Found", "made up")], "status_code int, error_type string, error_message string")
+    got = log_lines_for_topic(requests, catalog).groupBy("request_id", "kind").count().collect()
+    want = {(k, "access"): 2 if k in (7, 8, 9) else 1 for k in range(1, 10)} | {(k, "error"): 1 for k in (2, 4, 5)}
+    assert {(r[0], r[1]): r[2] for r in got} == want | {(None, "access"): 3, (None, "error"): 1}
+    assert log_lines_for_topic(requests.limit(0), catalog).count() == 0

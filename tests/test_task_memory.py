@@ -73,3 +73,22 @@ def test_publisher_leaves_unused_columns_behind(spark, requests):
     catalog = spark.createDataFrame([(404, "made up", "made up")], "status_code int, error_type string, error_message string")
     plan = log_lines_for_topic(_all_columns(requests), catalog)._jdf.queryExecution().executedPlan().toString()
     assert "user_name" in plan and "log_format" not in plan
+
+
+def _shuffled_columns(df):
+    """The columns that each shuffle of the plan carries."""
+    plan, found = df._jdf.queryExecution().executedPlan().inputPlan(), []
+    todo = [plan]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            found.append({node.output().apply(k).name() for k in range(node.output().size())})
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+    return found
+
+
+def test_publisher_shuffles_lines_and_not_their_fields(spark, requests):
+    catalog = spark.createDataFrame([(404, "made up", "made up")], "status_code int, error_type string, error_message string")
+    carried = _shuffled_columns(log_lines_for_topic(_all_columns(requests), catalog))
+    assert any("log_line" in columns for columns in carried)
+    assert not any(columns & {"ip", "user_agent", "endpoint", "error_message"} for columns in carried)
