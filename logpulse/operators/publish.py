access_log_publisher: keep failures that follow no request out of the redirect join

Symptom: access_log_publisher shuffled every error line to look up the request it follows, though most follow none; those all met at the empty key in one task.
Evidence: the profiler shows 37 MB written for that join and 155 MB of memory in its largest task.
Fix: only failures with a follows_id go through the join; the others are added after it, for which the failed requests are scanned once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 642 s, shuffle 3.56 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.04 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 120 -> 151 MB; at 6 GB of input CPU 2817 -> 2621 s, shuffle 21.38 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 6.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 618 -> 689 s, shuffle 3.53 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.01 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 908 -> 405 MB.

@@ -39,7 +39,9 @@ def log_lines_for_topic(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         c("error_type"), c("error_message"), c("endpoint")))
     # Copies need no removal on the right side of an anti join.
     redirects = requests.filter(is_redirect(c("status_code"))).select(c("request_id").alias("follows_id"))
-    errors = failures.join(redirects, "follows_id", "left_anti")
+    # Failures that follow no request stay out of the join, where they would all meet in one task.
+    follow_ups = failures.filter(c("follows_id").isNotNull()).join(redirects, "follows_id", "left_anti")
+    errors = failures.filter(c("follows_id").isNull()).unionByName(follow_ups)
     access, errors = (
         distinct_requests(rows.drop("follows_id")).select("request_id", F.lit(kind).alias("kind"), "log_line")
         for kind, rows in (("access", access), ("error", errors)))

@@ -75,20 +75,32 @@ def test_publisher_leaves_unused_columns_behind(spark, requests):
     assert "user_name" in plan and "log_format" not in plan
 
 
+def _published(spark, requests):
+    """The lines of requests of which every other one failed."""
+    catalog = spark.createDataFrame([(404, "made up", "made up")], "status_code int, error_type string, error_message string")
+    status = F.when(F.col("request_id") % 2 == 0, 404).otherwise(302)
+    rows = _all_columns(requests).withColumn("status_code", status)
+    return log_lines_for_topic(spark.createDataFrame(rows.collect(), rows.schema), catalog)
+
+
+def _nodes(plan):
+    """A plan and all that stands below it."""
+    return [plan, *[node for k in range(plan.children().size()) for node in _nodes(plan.children().apply(k))]]
+
+
 def _shuffled_columns(df):
     """The columns that each shuffle of the plan carries."""
-    plan, found = df._jdf.queryExecution().executedPlan().inputPlan(), []
-    todo = [plan]
-    while todo:
-        node = todo.pop()
-        if node.nodeName() == "Exchange":
-            found.append({node.output().apply(k).name() for k in range(node.output().size())})
-        todo += [node.children().apply(k) for k in range(node.children().size())]
-    return found
+    shuffles = [node for node in _nodes(df._jdf.queryExecution().executedPlan().inputPlan()) if node.nodeName() == "Exchange"]
+    return [{node.output().apply(k).name() for k in range(node.output().size())} for node in shuffles]
 
 
 def test_publisher_shuffles_lines_and_not_their_fields(spark, requests):
-    catalog = spark.createDataFrame([(404, "made up", "made up")], "status_code int, error_type string, error_message string")
-    carried = _shuffled_columns(log_lines_for_topic(_all_columns(requests), catalog))
+    carried = _shuffled_columns(_published(spark, requests))
     assert any("log_line" in columns for columns in carried)
     assert not any(columns & {"ip", "user_agent", "endpoint", "error_message"} for columns in carried)
+
+
+def test_failures_that_follow_nothing_skip_the_redirect_join(spark, requests):
+    plan = _published(spark, requests)._jdf.queryExecution().optimizedPlan()
+    joins = [node for node in _nodes(plan) if node.toString().startswith("Join LeftAnti")]
+    assert joins and all("isnotnull(follows_id" in node.children().apply(0).toString() for node in joins)
