@@ -35,7 +35,7 @@ def _agg(how: str):
 def blocked_prefix(
     df: DataFrame,
     keys: list[str],
-    block: Column,
+    block: Column | str,
     order: list[str],
     prefixes: list[Prefix],
 ) -> DataFrame:
@@ -43,11 +43,14 @@ def blocked_prefix(
 
     ``block`` must not decrease along ``order`` within a group, and ``order``
     must be unique within a group.  Sums of an empty prefix are 0; maxima NULL.
+    If ``block`` names a column of ``df``, the rows stay dealt out by it, and
+    another scan over the same blocks need not shuffle or sort them again.
     """
-    with_block = df.withColumn("_block", block)
+    at = block if isinstance(block, str) else "_block"
+    with_block = df if isinstance(block, str) else df.withColumn(at, block)
     for p in prefixes:
         with_block = with_block.withColumn(f"_v_{p.name}", p.value)
-    inner_w = Window.partitionBy(*keys, "_block").orderBy(*order)
+    inner_w = Window.partitionBy(*keys, at).orderBy(*order)
     inner = with_block.select(
         "*",
         *[
@@ -57,15 +60,15 @@ def blocked_prefix(
             for p in prefixes
         ],
     )
-    totals = with_block.groupBy(*keys, "_block").agg(
+    totals = with_block.groupBy(*keys, at).agg(
         *[_agg(p.how)(f"_v_{p.name}").alias(f"_t_{p.name}") for p in prefixes]
     )
-    carry_w = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry_w = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
-        *keys, "_block",
+        *keys, at,
         *[_agg(p.how)(f"_t_{p.name}").over(carry_w).alias(f"_c_{p.name}") for p in prefixes],
     )
-    joined = inner.join(carry, [*keys, "_block"], "left")
+    joined = inner.join(carry, [*keys, at], "left")
     out = []
     for p in prefixes:
         inn, car = F.col(f"_in_{p.name}"), F.col(f"_c_{p.name}")

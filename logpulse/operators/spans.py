@@ -33,11 +33,10 @@ def join_spans(spans: DataFrame, keys: list[str], gap_seconds: int,
     """
     width = gap_seconds * 1_000_000
     merged = [F.min("first").alias("first"), F.max("last").alias("last"), *[how(c).alias(c) for c, how in (merges or {}).items()]]
-    slots = spans.groupBy(*keys, F.floor(F.unix_micros("first") / width).alias("_slot")).agg(*merged)
-    day = W.utc_day(F.col("first"))
-    reached = blocked_prefix(slots, keys, day, ["_slot"], [Prefix("_reached", F.col("last"), "max", inclusive=False)])
+    slots = spans.groupBy(*keys, F.floor(F.unix_micros("first") / width).alias("_slot")).agg(*merged).withColumn("_day", W.utc_day(F.col("first")))
+    reached = blocked_prefix(slots, keys, "_day", ["_slot"], [Prefix("_reached", F.col("last"), "max", inclusive=False)])
     apart = F.col("_reached").isNull() | (F.unix_micros("first") - F.unix_micros("_reached") > width)
-    marked = blocked_prefix(reached.withColumn("_start", F.when(apart, F.col("_slot"))), keys, day, ["_slot"],
+    marked = blocked_prefix(reached.withColumn("_start", F.when(apart, F.col("_slot"))), keys, "_day", ["_slot"],
                             [Prefix("_span", F.col("_start"), "max")])
     return marked.groupBy(*keys, "_span").agg(*merged).drop("_span")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.rises import slow_traffic_rises
 from logpulse.operators.sketches import clients_between
+from logpulse.operators.spans import client_visits, join_spans
 from logpulse.plans import ledger_jobs, request_jobs, stream_jobs, topic_jobs
 from logpulse.schemas import TOPIC_RECORDS
 from logpulse.sinks.client_summaries import add_requests, read_summaries
@@ -29,6 +30,31 @@ def test_matches_sql(spark, data, job, request):
     assert_same(job(spark, folder), duck(folder), sql_text(job.__name__))
 
 
+def test_spans_are_dealt_out_by_day_once(spark):
+    """The second ordered scan finds the spans where the first has left them."""
+    spans = spark.range(10).select(F.lit("a").alias("who"), F.timestamp_seconds("id").alias("first"), F.timestamp_seconds("id").alias("last"), F.uuid().alias("text"))
+    todo, carrying = [join_spans(spans, ["who"], 1800, {"text": F.min})._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        columns = [node.output().apply(k).name() for k in range(node.output().size())]
+        carrying += node.nodeName() == "Exchange" and "text" in columns
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+    assert carrying == 1
+
+
+def test_visits_across_days_and_odd_rows(spark):
+    """Made-up requests: a visit over midnight, one that starts exactly at the limit, copies, and requests without an address."""
+    at = lambda minute, second=0: dt.datetime(2024, 1, 1, 23) + dt.timedelta(minutes=minute, seconds=second)
+    rows = [(1, "a", at(50)), (1, "a", at(50)), (2, "a", at(75)), (3, "a", at(105)), (4, "a", at(135, 1)), (5, "b", at(0)), (6, "b", at(3000))]
+    rows += [(7, None, at(10))]
+    requests = spark.createDataFrame([(*r, 404, 5, f"/{r[0]}") for r in rows], "request_id long, ip string, ts timestamp, status_code int, bytes_sent long, endpoint string")
+    got = client_visits(requests).select("ip", "visit_start", "visit_end", "requests", "failed", "total_bytes", "entry_endpoint", "exit_endpoint")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("a", at(50), at(105), 3, 3, 15, "/1", "/3"), ("a", at(135, 1), at(135, 1), 1, 1, 5, "/4", "/4"),
+        ("b", at(0), at(0), 1, 1, 5, "/5", "/5"), ("b", at(3000), at(3000), 1, 1, 5, "/6", "/6"), (None, at(10), at(10), 1, 1, 5, "/7", "/7")], key=str)
+    assert client_visits(requests.limit(0)).count() == 0
+
+
 def rises_by_loop(rows, limit=15, allowance=1, alarm=30):
     """Window by window, as the excess is defined."""
     runs, out = defaultdict(list), []
